@@ -2,31 +2,103 @@
 
 ``data_dir`` is a folder of parquet tables (``outcome_feed.parquet``,
 ``animal_registry.parquet``, ...). Each job reads the tables it needs from there
-and returns a lazy DataFrame; jobs that store results write below the session's
-checkpoint folder (see ``corral.session``) and return what they stored, read back.
+and returns a lazy DataFrame. Jobs that store results write below the session's
+checkpoint folder (see ``corral.session``), in a folder derived from ``data_dir``
+so that a rerun replaces the previous run's output, and return what they stored,
+read back.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from corral.plans import reports
-from corral.plans.cleaning import clean_outcomes as _clean
-from corral.plans.warehouse import Warehouse, build_warehouse
-from corral.sources.feed import read_table
+from corral.plans import activity, approximate, feed_quality, registry, reports, specimens
+from corral.plans import cleaning, refresh, warehouse
+from corral.session import checkpoint_root
+from corral.sources import delimited, feed as feed_source, tables
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "outcome_feed")
+    return feed_source.read_table(spark, data_dir, "outcome_feed")
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return feed_source.read_table(spark, data_dir, name)
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_outcomes(_feed(spark, data_dir))
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
+    return warehouse.build_warehouse(_clean(spark, data_dir))
+
 
+def output_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """Where a storing job keeps its output for this input folder."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/corral/{purpose}/{tag}"
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return build_warehouse(_clean(_feed(spark, data_dir)))
 
+# --- cleaning and staging -------------------------------------------------------------------
 
 def clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(_feed(spark, data_dir))
+    return _clean(spark, data_dir)
+
+
+def ingest_outcome_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_source.stage_outcome_feed(_feed(spark, data_dir), output_dir(spark, "staging", data_dir))
+
+
+# --- warehouse tables ---------------------------------------------------------------------
+
+def dim_animal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_animal(_clean(spark, data_dir))
+
+
+def dim_outcome_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_outcome_type(_clean(spark, data_dir))
+
 
+def dim_outcome_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_outcome_date(_clean(spark, data_dir))
+
+
+def dim_rp_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_rp_status(_clean(spark, data_dir))
+
+
+def dim_age_at_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_age_at_outcome(_clean(spark, data_dir))
+
+
+def fct_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _warehouse(spark, data_dir).fct_outcome
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.refresh_warehouse(_feed(spark, data_dir), output_dir(spark, "warehouse", data_dir))
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's question over the seven tables: outcomes per animal type, year and outcome type."""
+    wh = _warehouse(spark, data_dir)
+    return warehouse.query(
+        wh,
+        """
+        SELECT d.outcome_year, a.animal_type, t.outcome_type, count(*) AS outcome_count
+        FROM fct_outcome f
+        JOIN dim_outcome_date d ON f.outcome_date_id = d.outcome_date_id
+        JOIN dim_outcome_type t ON f.outcome_type_id = t.outcome_type_id
+        JOIN dim_age_at_outcome a ON f.age_id = a.age_id
+        GROUP BY d.outcome_year, a.animal_type, t.outcome_type
+        """,
+    )
+
+
+# --- reports over the warehouse -------------------------------------------------------------
 
 def animals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.animals_by_type(_warehouse(spark, data_dir))
@@ -46,3 +118,214 @@ def adopted_cats_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cumulative_outcomes(_warehouse(spark, data_dir))
+
+
+def adopted_cat_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.adopted_cat_age_shares(_warehouse(spark, data_dir))
+
+
+def adopted_cats_by_age_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.adopted_cats_by_age_and_year(_warehouse(spark, data_dir))
+
+
+def outcome_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.outcome_count_histogram(_warehouse(spark, data_dir))
+
+
+def quarterly_cumulative_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quarterly_cumulative_outcomes(_warehouse(spark, data_dir))
+
+
+def rolling_28_day_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rolling_28_day_outcomes(_warehouse(spark, data_dir))
+
+
+def yearly_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.yearly_running_totals(_warehouse(spark, data_dir))
+
+
+def denormalized_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.denormalized_outcomes(_warehouse(spark, data_dir))
+
+
+def top_names_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_names_by_type(_warehouse(spark, data_dir))
+
+
+# --- reports over cleaned rows ---------------------------------------------------------------
+
+def adoption_rate_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.adoption_rate_by_status(_clean(spark, data_dir))
+
+
+def outcomes_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.outcomes_by_age(_clean(spark, data_dir))
+
+
+def outcome_mix_by_animal_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.outcome_mix_by_animal_type(_clean(spark, data_dir))
+
+
+def subtype_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.subtype_breakdown(_clean(spark, data_dir))
+
+
+def monthly_outcomes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_outcomes_by_type(_clean(spark, data_dir))
+
+
+def monthly_outcomes_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_outcomes_yoy(_clean(spark, data_dir))
+
+
+def busiest_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.busiest_weekdays(_clean(spark, data_dir))
+
+
+def top_breeds_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_breeds_by_type(_clean(spark, data_dir))
+
+
+def negative_age_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.negative_age_outcomes(_clean(spark, data_dir))
+
+
+def days_between_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.days_between_outcomes(_clean(spark, data_dir))
+
+
+def outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.outcome_transitions(_clean(spark, data_dir))
+
+
+def outcome_after_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.outcome_after_adoption(_clean(spark, data_dir))
+
+
+def animal_outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.animal_outcome_history(_clean(spark, data_dir))
+
+
+def conflicting_animal_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.conflicting_animal_attributes(_clean(spark, data_dir))
+
+
+def standardized_age_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.standardized_age_by_type(_clean(spark, data_dir))
+
+
+# --- feed checks ------------------------------------------------------------------------------
+
+def audit_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.audit_primary_key(_clean(spark, data_dir))
+
+
+def audit_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.audit_foreign_key(_clean(spark, data_dir), _table(spark, data_dir, "animal_registry"))
+
+
+def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.audit_not_null(_clean(spark, data_dir))
+
+
+def duplicate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.duplicate_feed_lines(_feed(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.late_arrival_report(_feed(spark, data_dir))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.column_null_profile(_feed(spark, data_dir))
+
+
+def reconcile_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.reconcile_feed_batches(_table(spark, data_dir, "feed_batches"), _feed(spark, data_dir))
+
+
+def validate_outcome_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine unusable lines into their own table; the rest go on to the warehouse staging."""
+    passed, quarantined = feed_quality.validate_outcome_feed(_feed(spark, data_dir))
+    base = output_dir(spark, "validated", data_dir)
+    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
+    passed.write.mode("overwrite").parquet(f"{base}/accepted")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+# --- registry -------------------------------------------------------------------------------
+
+def registry_animals_without_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_animals_without_outcomes(
+        _table(spark, data_dir, "animal_registry"), _feed(spark, data_dir)
+    )
+
+
+def upsert_animal_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the registry and store the merged registry as a new table."""
+    merged = registry.upsert_animal_registry(_table(spark, data_dir, "animal_registry"), _feed(spark, data_dir))
+    return tables.replace_table(merged, output_dir(spark, "registry", data_dir))
+
+
+def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    reg = _table(spark, data_dir, "animal_registry")
+    return registry.registry_changes(reg, registry.upsert_animal_registry(reg, _feed(spark, data_dir)))
+
+
+# --- specimens ------------------------------------------------------------------------------
+
+def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return specimens.specimen_moments(_table(spark, data_dir, "specimen_measures"))
+
+
+def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return specimens.standardize_measures(_table(spark, data_dir, "specimen_measures"))
+
+
+def standardize_within_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    return specimens.standardize_within_species(_table(spark, data_dir, "specimen_measures"))
+
+
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return specimens.infer_column_types(_table(spark, data_dir, "specimen_sheet"))
+
+
+def standardize_specimen_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, "standardized_sheet", data_dir)
+    return specimens.standardize_specimen_sheet(spark, _table(spark, data_dir, "specimen_sheet"), out)
+
+
+# --- approximate reports --------------------------------------------------------------------
+
+def approx_distinct_animals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_animals_by_type(_clean(spark, data_dir))
+
+
+def approx_monthly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_monthly_distinct(_clean(spark, data_dir))
+
+
+def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_age_quantiles(_clean(spark, data_dir))
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_arrival_delay_quantiles(_feed(spark, data_dir))
+
+
+def approx_top_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_breeds(_clean(spark, data_dir))
+
+
+# --- exports --------------------------------------------------------------------------------
+
+def export_outcomes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir)
+    out = output_dir(spark, "outcomes_csv", data_dir)
+    delimited.write_csv(clean, out)
+    return delimited.read_csv(spark, out, schema=clean.schema)
+
+
+def write_outcomes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, "outcomes_by_year", data_dir)
+    return tables.write_outcomes_by_year(_clean(spark, data_dir), out)

@@ -1,0 +1,17 @@
+"""Materializing small derived tables before they are shipped to every task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from corral.session import cut_lineage
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Store a derived table (per-group statistics, key lists) and broadcast it if it is small.
+
+    Storing first means the count that decides the strategy does not recompute the
+    table, and the join reads the stored rows; above ``max_rows`` the join shuffles.
+    """
+    return broadcast_if_small(cut_lineage(df), max_rows)

@@ -59,6 +59,14 @@ def clean_outcomes(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 # --- The same cleaning stated in DuckDB SQL, used to test the Spark plan. -------------------
 
+def sql_null_token_value(col: str) -> str:
+    """DuckDB expression: ``col`` with exact missing tokens as NULL."""
+    from corral.functions.tokens import MISSING_TOKENS
+
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {col} IN ({listed}) THEN NULL ELSE {col} END"
+
+
 def _sql_tokens(col: str) -> str:
     from corral.functions.tokens import MISSING_TOKENS
 
@@ -66,6 +74,11 @@ def _sql_tokens(col: str) -> str:
     return f"CASE WHEN {col} IN ({listed}) THEN NULL ELSE {col} END AS {col}"
 
 
+def sql_written_date(col: str) -> str:
+    """DuckDB expression: the calendar date written in ``col`` (same rules as parse_written_date)."""
+    return _sql_date(col)
+
+
 def _sql_date(col: str) -> str:
     from corral.functions.dates import ISO_DATE, SLASH_DATE
 

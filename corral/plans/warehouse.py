@@ -232,3 +232,11 @@ DIM_OUTCOME_DATE_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM dim_outcome_da
 DIM_RP_STATUS_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM dim_rp_status"
 DIM_AGE_AT_OUTCOME_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM dim_age_at_outcome"
 FCT_OUTCOME_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM fct_outcome"
+
+
+def query(wh: Warehouse, sql: str) -> DataFrame:
+    """Run an analyst's SQL with the seven tables visible under their own names."""
+    spark = wh.outcomes.sparkSession
+    for name, df in wh.tables().items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
