@@ -7,7 +7,7 @@ does not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TIME_24H = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?"
@@ -20,25 +20,23 @@ ISO_DATE = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:[T ]{_TIME_24H}{_OFFSET}?)?$"
 SLASH_DATE = rf"^(\d{{1,2}})/(\d{{1,2}})/(\d{{4}})(?: (?:{_TIME_12H}|{_TIME_24H}))?$"
 
 
-def _valid_date(text: Column) -> Column:
-    # try_to_date is NULL for impossible dates such as 2021-2-30 instead of raising.
-    return F.try_to_date(text, "y-M-d")
-
-
 def parse_written_date(col: Column | str) -> Column:
     """Calendar date written in mixed-format text, or NULL.
 
     Accepted: ISO ``YYYY-MM-DD`` with an optional ``T``/space time and offset;
     ``M/D/YYYY`` with an optional ``h:mm[:ss] AM/PM`` or ``H:mm[:ss]`` time, read
     month first and, when that is no valid date, day first. Anything else is NULL.
+
+    One regular expression checks the shape of the whole text; the date part is
+    then parsed on its own, so a time or offset can never move the date.
     """
     c = F.col(col) if isinstance(col, str) else col
-    iso = _valid_date(F.regexp_replace(c, ISO_DATE, "$1-$2-$3"))
-    month_first = _valid_date(F.regexp_replace(c, SLASH_DATE, "$3-$1-$2"))
-    day_first = _valid_date(F.regexp_replace(c, SLASH_DATE, "$3-$2-$1"))
+    iso = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    day_text = F.substring_index(c, " ", 1)
+    slash = F.coalesce(F.try_to_date(day_text, "M/d/yyyy"), F.try_to_date(day_text, "d/M/yyyy"))
     return (
-        F.when(c.rlike(ISO_DATE), iso)
-        .when(c.rlike(SLASH_DATE), F.coalesce(month_first, day_first))
+        F.when((F.substring(c, 5, 1) == "-") & c.rlike(ISO_DATE), iso)
+        .when(c.rlike(SLASH_DATE), slash)
         .otherwise(F.lit(None).cast("date"))
     )
 
@@ -64,3 +62,62 @@ def weekday_name(col: Column | str) -> Column:
 
 def weekday_name_padded(col: Column | str, width: int = 9) -> Column:
     return F.rpad(weekday_name(col), width, " ")
+
+
+def with_written_dates(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Add one date column per ``{output: text column}``, parsed as ``parse_written_date`` does.
+
+    The same rules written as a few narrow projections: the shape is checked once
+    with one regular expression, the year, month and day are cut out once, and
+    the date is built with ``make_date`` after checking the day against the
+    month's length, so no value goes through a text parser that fails by raising.
+    Intermediate columns start with ``__`` and are dropped at the end.
+    """
+    tmp: list[str] = []
+
+    def col_name(out: str, part: str) -> str:
+        name = f"__{out}_{part}"
+        tmp.append(name)
+        return name
+
+    kinds = {}
+    for out, src in targets.items():
+        c = F.col(src)
+        kinds[out] = (
+            F.when((F.substring(c, 5, 1) == "-") & c.rlike(ISO_DATE), F.lit(1))
+            .when(c.rlike(SLASH_DATE), F.lit(2))
+        )
+    staged = df.withColumns({col_name(o, "kind"): k for o, k in kinds.items()})
+
+    parts = {}
+    for out, src in targets.items():
+        c, kind = F.col(src), F.col(f"__{out}_kind")
+        day_text = F.substring_index(c, " ", 1)
+        first = F.substring_index(day_text, "/", 1)
+        middle = F.substring_index(F.substring_index(day_text, "/", 2), "/", -1)
+        last = F.substring_index(day_text, "/", -1)
+        parts[col_name(out, "y")] = F.when(kind == 1, F.substring(c, 1, 4)).when(kind == 2, last).cast("int")
+        parts[col_name(out, "a")] = F.when(kind == 1, F.substring(c, 6, 2)).when(kind == 2, first).cast("int")
+        parts[col_name(out, "b")] = F.when(kind == 1, F.substring(c, 9, 2)).when(kind == 2, middle).cast("int")
+    staged = staged.withColumns(parts)
+
+    lengths = {}
+    for out in targets:
+        y, a, b = (F.col(f"__{out}_{p}") for p in "yab")
+        for m, name in ((a, "len_a"), (b, "len_b")):
+            first_day = F.make_date(y, F.when(m.between(1, 12), m), F.lit(1))
+            lengths[col_name(out, name)] = F.dayofmonth(F.last_day(first_day))
+    staged = staged.withColumns(lengths)
+
+    dates = {}
+    for out in targets:
+        kind = F.col(f"__{out}_kind")
+        y, a, b = (F.col(f"__{out}_{p}") for p in "yab")
+        len_a, len_b = F.col(f"__{out}_len_a"), F.col(f"__{out}_len_b")
+        a_month = (b >= 1) & (b <= len_a)
+        b_month = (a >= 1) & (a <= len_b)
+        dates[out] = (
+            F.when(a_month, F.make_date(y, a, b))
+            .when((kind == 2) & b_month, F.make_date(y, b, a))
+        )
+    return staged.withColumns(dates).drop(*tmp)

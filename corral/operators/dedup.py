@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 
 @dataclass(frozen=True)
@@ -18,37 +17,20 @@ class Pref:
     descending: bool = False
 
 
-def _rank_fields(df: DataFrame, prefs: Sequence[Pref]) -> list[Column]:
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    fields: list[Column] = []
-    for i, p in enumerate(prefs):
-        c = F.col(p.column)
-        value = c
-        if p.descending:
-            t = types[p.column]
-            if isinstance(t, DateType):
-                value = -F.unix_date(c)
-            elif isinstance(t, (TimestampType, TimestampNTZType)):
-                value = -F.unix_micros(c.cast("timestamp"))
-            elif isinstance(t, NumericType):
-                value = -c
-            else:
-                raise TypeError(f"descending preference needs a date, time or number: {p.column}")
-        fields.append(c.isNull().alias(f"_n{i}"))
-        fields.append(value.alias(f"_v{i}"))
-    return fields
-
-
 def first_per_key(
     df: DataFrame, keys: Sequence[str], prefs: Sequence[Pref], payload: Sequence[str]
 ) -> DataFrame:
-    """One row per key: the row that is first by ``prefs`` (NULLs last), with ``payload`` taken whole.
+    """One row per key: the row that is first by ``prefs`` (NULLs last), ``payload`` taken whole.
 
-    Written as ``min`` over a struct of encoded preferences and the payload, which
-    Spark aggregates partially on the map side. A key holding a large share of the
-    rows is therefore reduced inside every input partition before the shuffle,
-    unlike a ``row_number`` window that sends all of its rows to one task.
+    Written as ``row_number() = 1`` over the key. Spark plans this with a partial
+    group limit before the shuffle: every input partition keeps only its best row
+    per key, so a key that holds a large share of all rows sends one row per
+    partition across the network instead of all of them into one task.
     """
-    ranked = F.struct(*_rank_fields(df, prefs), *[F.col(c).alias(f"_p_{c}") for c in payload])
-    best = df.groupBy(*keys).agg(F.min(ranked).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in payload])
+    order = [F.col(p.column).desc_nulls_last() if p.descending else F.col(p.column).asc_nulls_last() for p in prefs]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        df.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select(*keys, *payload)
+    )

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.operators.audits import foreign_key_violations, null_violations, primary_key_violations
+from corral.operators.audits import null_violations
 from corral.operators.joins import broadcast_if_small
 from corral.plans import reports
 from corral.plans.cleaning import clean_outcomes
@@ -24,10 +24,11 @@ from corral.plans.warehouse import (
     STAR_TABLES,
     WAREHOUSE_TABLES,
     Warehouse,
-    build_dimensions,
+    dim_animal,
     fact_rows,
     number_facts,
     read_warehouse,
+    small_dimensions,
 )
 from corral.session import cut_lineage, table_path
 
@@ -65,22 +66,54 @@ class AuditFailure(RuntimeError):
     """Raised when a star table breaks a key rule; nothing has been overwritten."""
 
 
+def _key_profile(df: DataFrame, natural: list[str] | None, surrogate: str | None) -> DataFrame:
+    """One row of key statistics for a table: rows, distinct keys, NULL keys, key range."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if natural:
+        aggs.append(F.count_distinct(F.struct(*natural)).alias("natural_distinct"))
+        if natural != ["animal_type", "age_years"]:  # NULL type or age is a value of that dimension
+            aggs.append(F.sum(F.greatest(*[F.col(k).isNull().cast("int") for k in natural], F.lit(0))).alias("natural_nulls"))
+    if surrogate:
+        aggs += [
+            F.count_distinct(surrogate).alias("key_distinct"),
+            F.sum(F.col(surrogate).isNull().cast("int")).alias("key_nulls"),
+            F.min(surrogate).alias("key_min"),
+            F.max(surrogate).alias("key_max"),
+        ]
+    return df.agg(*aggs)
+
+
 def audit_star(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Count violations per rule over materialized star tables."""
+    """Violation counts per rule over materialized star tables.
+
+    Every table is profiled by one aggregate. Surrogate keys must be exactly
+    1..n without NULLs or repeats; given that, a fact's foreign key is valid
+    exactly when it lies in its dimension's range, so no join is needed.
+    """
+    prof = {}
+    for name in STAR_TABLES:
+        row = _key_profile(tables[name], NATURAL_KEYS.get(name), SURROGATE_KEYS.get(name)).first().asDict()
+        prof[name] = row
     found: dict[str, int] = {}
-    for name, keys in NATURAL_KEYS.items():
-        bad = primary_key_violations(tables[name], keys)
-        if name != "dim_age_at_outcome":  # NULL type and age are values of that dimension
-            found[f"{name}.natural_key"] = bad.count()
-        else:
-            found[f"{name}.natural_key"] = bad.where(F.col("row_count") > 1).count()
-    for name, key in SURROGATE_KEYS.items():
-        found[f"{name}.{key}"] = primary_key_violations(tables[name], [key]).count()
+    for name, p in prof.items():
+        if "natural_distinct" in p:
+            found[f"{name}.natural_key_repeats"] = p["rows"] - p["natural_distinct"]
+            found[f"{name}.natural_key_nulls"] = p.get("natural_nulls") or 0
+        if "key_distinct" in p:
+            dense = p["rows"] == 0 or (p["key_min"] == 1 and p["key_max"] == p["rows"])
+            found[f"{name}.{SURROGATE_KEYS[name]}_repeats"] = p["rows"] - p["key_distinct"]
+            found[f"{name}.{SURROGATE_KEYS[name]}_nulls"] = p["key_nulls"] or 0
+            found[f"{name}.{SURROGATE_KEYS[name]}_not_dense"] = 0 if dense else 1
     fct = tables["fct_outcome"]
-    for dim, key in FACT_FOREIGN_KEYS.items():
-        found[f"fct_outcome.{key}->{dim}"] = foreign_key_violations(fct, tables[dim], [key]).count()
-        found[f"fct_outcome.{key}.not_null"] = null_violations(fct, [key]).count()
-    found["fct_outcome.animal_id.not_null"] = null_violations(fct, ["animal_id"]).count()
+    bounds = fct.agg(
+        F.sum(F.col("animal_id").isNull().cast("int")).alias("animal_id"),
+        *[
+            F.sum((F.col(k).isNull() | (F.col(k) < 1) | (F.col(k) > F.lit(prof[d]["rows"]))).cast("int")).alias(k)
+            for d, k in FACT_FOREIGN_KEYS.items()
+        ],
+    ).first().asDict()
+    for k, v in bounds.items():
+        found[f"fct_outcome.{k}_unmatched"] = v or 0
     return found
 
 
@@ -91,8 +124,9 @@ def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
     clean_outcomes(feed).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 
-    dims = {n: cut_lineage(d) for n, d in build_dimensions(staged).items()}
-    shipped = {n: broadcast_if_small(d) for n, d in dims.items() if n != "dim_animal"}
+    keyed = {n: cut_lineage(d) for n, d in small_dimensions(staged).items()}
+    dims = {"dim_animal": cut_lineage(dim_animal(staged)), **keyed}
+    shipped = {n: broadcast_if_small(d) for n, d in keyed.items()}
     fct = number_facts(fact_rows(staged, shipped))
     star = {**dims, "fct_outcome": fct}
 

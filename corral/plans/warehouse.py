@@ -152,19 +152,40 @@ def build_dimensions(outcomes: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# Natural-key columns of the four small dimensions, reduced together in one pass.
+SMALL_DIMENSION_COLUMNS: tuple[str, ...] = (
+    "outcome_type", "outcome_subtype", "rp_status", "sex", "animal_type", "age_years", "outcome_date",
+)
+
+
+def small_dimensions(outcomes: DataFrame) -> dict[str, DataFrame]:
+    """The four keyed dimensions, computed from one stored pre-aggregate of their columns.
+
+    The combinations of the seven natural-key columns are reduced on the map side
+    and stored once; each dimension is then a distinct over that small table, so
+    counting and broadcasting a dimension never rescans the outcome rows.
+    """
+    combos = cut_lineage(outcomes.select(*SMALL_DIMENSION_COLUMNS).distinct())
+    return {
+        "dim_outcome_type": dim_outcome_type(combos),
+        "dim_outcome_date": dim_outcome_date(combos),
+        "dim_rp_status": dim_rp_status(combos),
+        "dim_age_at_outcome": dim_age_at_outcome(combos),
+    }
+
+
 def build_warehouse(outcomes: DataFrame) -> Warehouse:
     """Warehouse tables computed from cleaned outcomes without storing them.
 
-    Cleaned rows and the four keyed dimensions are materialized once in the
-    checkpoint folder, so the feed is parsed a single time and every dimension's
-    size is known before it is broadcast into the fact join.
+    Cleaned rows are materialized once in the checkpoint folder, so the feed is
+    parsed a single time; each keyed dimension's size is counted before it is
+    broadcast into the fact join.
     """
     staged = cut_lineage(outcomes)
-    dims = build_dimensions(staged)
-    keyed = {n: cut_lineage(d) for n, d in dims.items() if n != "dim_animal"}
+    keyed = small_dimensions(staged)
     shipped = {n: broadcast_if_small(d) for n, d in keyed.items()}
     facts = fact_rows(staged, shipped)
-    return Warehouse(staged, {"dim_animal": dims["dim_animal"], **keyed}, facts)
+    return Warehouse(staged, {"dim_animal": dim_animal(staged), **keyed}, facts)
 
 
 def read_warehouse(spark: SparkSession, location: str) -> Warehouse:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,15 +39,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/corral/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialize ``df`` in the reliable checkpoint folder and return the re-read plan.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table under the checkpoint folder and return it re-read.
 
-    Used where a later step must see exactly the same rows and partitions as an
-    earlier one (dense key numbering) and so that a lost executor does not force
-    recomputation from the raw feed.
+    Used where several later steps read the same intermediate rows (cleaned
+    outcomes, dimensions) or must see exactly the rows and partition positions an
+    earlier step produced (dense key numbering). The re-read plan starts at stored
+    files, so a lost executor never forces recomputation from the raw feed, and
+    later scans prune columns and push filters into the files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(location: str, name: str) -> str:
