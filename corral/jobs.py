@@ -18,6 +18,7 @@ from corral.plans import activity, approximate, feed_quality, registry, reports,
 from corral.plans import cleaning, refresh, warehouse
 from corral.session import checkpoint_root
 from corral.sources import delimited, feed as feed_source, tables
+from corral.streaming import feed_stream
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,3 +330,62 @@ def export_outcomes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_outcomes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "outcomes_by_year", data_dir)
     return tables.write_outcomes_by_year(_clean(spark, data_dir), out)
+
+
+# --- streaming ------------------------------------------------------------------------------
+# Each job streams the feed file through its query until everything available is
+# processed. Its checkpoint sits next to its output, so running the job again
+# resumes there: lines already processed are neither lost nor counted twice.
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.read_feed_stream(spark, f"{data_dir.rstrip('/')}/outcome_feed.parquet")
+
+
+def stream_clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = output_dir(spark, "stream_clean_outcomes", data_dir)
+    feed_stream.run_to_end(
+        feed_stream.stream_clean_outcomes(_feed_stream(spark, data_dir), f"{base}/outcomes", f"{base}/checkpoint")
+    )
+    return spark.read.parquet(f"{base}/outcomes")
+
+
+def stream_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = output_dir(spark, "stream_daily_outcomes", data_dir)
+    paths = (f"{base}/closed_days", f"{base}/late_lines", f"{base}/checkpoint")
+    feed_stream.run_to_end(*feed_stream.stream_daily_outcomes(_feed_stream(spark, data_dir), *paths))
+    return feed_stream.daily_outcomes_snapshot(spark, *paths)
+
+
+def stream_first_seen_animals(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = output_dir(spark, "stream_first_seen_animals", data_dir)
+    feed_stream.run_to_end(
+        feed_stream.stream_first_seen_animals(_feed_stream(spark, data_dir), f"{base}/animals", f"{base}/checkpoint")
+    )
+    return spark.read.parquet(f"{base}/animals")
+
+
+def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = output_dir(spark, "stream_repeat_alerts", data_dir)
+    feed_stream.run_to_end(
+        feed_stream.stream_repeat_alerts(_feed_stream(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint")
+    )
+    return spark.read.parquet(f"{base}/alerts")
+
+
+def stream_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = output_dir(spark, "stream_type_counts", data_dir)
+    feed_stream.run_to_end(
+        feed_stream.stream_type_counts(_feed_stream(spark, data_dir), f"{base}/counts", f"{base}/checkpoint")
+    )
+    return spark.read.parquet(f"{base}/counts")
+
+
+def stream_upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = output_dir(spark, "stream_upsert_registry", data_dir)
+    registry_table = _table(spark, data_dir, "animal_registry")
+    feed_stream.run_to_end(
+        feed_stream.stream_upsert_registry(
+            _feed_stream(spark, data_dir), registry_table, f"{base}/registry", f"{base}/checkpoint"
+        )
+    )
+    return spark.read.parquet(f"{base}/registry")
