@@ -76,9 +76,18 @@ def stream_clean_outcomes(feed: DataFrame, sink: str, checkpoint: str, available
 # --- daily counts closed 30 days after the day ----------------------------------------------
 
 def _daily_lines(feed: DataFrame) -> DataFrame:
+    """Dated lines with their arrival time and their day's close time on one clock.
+
+    Both are wall-clock values read in the session time zone, the same reading
+    the watermark uses, so the close timer fires at midnight starting day d + 31.
+    """
     lines = clean_outcomes(feed, keep=("received_at",)).where(F.col("outcome_date").isNotNull())
-    close_at = F.date_add("outcome_date", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
-    return lines.select("outcome_date", "received_at", (F.col("received_at") >= close_at).alias("late"))
+    return lines.select(
+        "outcome_date",
+        "received_at",
+        F.col("received_at").cast("timestamp").alias("arrived"),
+        F.date_add("outcome_date", CLOSE_AFTER_DAYS + 1).cast("timestamp").alias("close_at"),
+    )
 
 
 def stream_daily_outcomes(
@@ -92,15 +101,17 @@ def stream_daily_outcomes(
     and drops the state. Late lines are appended to ``late_path``.
     """
     lines = _daily_lines(feed)
-    late = lines.where(F.col("late")).select("outcome_date", "received_at")
+    late = lines.where(F.col("arrived") >= F.col("close_at")).select("outcome_date", "received_at")
     late_q = _start(
         late.writeStream.format("parquet").option("path", late_path).outputMode("append"),
         f"{checkpoint}/late", available_now,
     )
+    # Every line moves the arrival clock. The on-time test refers to the clock column
+    # itself, so it stays above the watermark and late lines still advance it.
     on_time = (
-        lines.where(~F.col("late"))
-        .select("outcome_date", F.col("received_at").cast("timestamp").alias("arrived"))
-        .withWatermark("arrived", ARRIVAL_SLACK)
+        lines.withWatermark("arrived", ARRIVAL_SLACK)
+        .where(F.col("arrived") < F.col("close_at"))
+        .select("outcome_date", "arrived", F.unix_millis("close_at").alias("close_ms"))
         .groupBy("outcome_date")
         .applyInPandasWithState(
             state_functions.count_until_closed, "outcome_date date, outcome_count long", "outcome_count long",

@@ -17,17 +17,24 @@ CLOSE_AFTER_DAYS = 30
 
 
 def count_until_closed(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per outcome date: add on-time lines; when the arrival clock passes the close time, emit once."""
+    """Per outcome date: add on-time lines; when the arrival clock passes the close time, emit once.
+
+    Each input row carries ``close_ms``, the day's close time in the watermark's clock.
+    """
     if state.hasTimedOut:
         (count,) = state.get
         state.remove()
         yield pd.DataFrame({"outcome_date": [key[0]], "outcome_count": [count]})
         return
-    n = sum(len(b) for b in batches)
+    n, close_ms = 0, None
+    for b in batches:
+        n += len(b)
+        if len(b):
+            close_ms = int(b["close_ms"].iloc[0])
     count = (state.get[0] if state.exists else 0) + n
     state.update((count,))
-    close = pd.Timestamp(key[0]) + pd.Timedelta(days=CLOSE_AFTER_DAYS + 1)
-    state.setTimeoutTimestamp(int(close.value // 1_000_000))
+    if close_ms is not None:
+        state.setTimeoutTimestamp(close_ms)
 
 
 def second_counting_line(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
