@@ -13,9 +13,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corral.plans import activity, approximate, feed_quality, registry, reports, specimens
-from corral.plans import cleaning, refresh, warehouse
+from corral.plans import cleaning, incremental, refresh, warehouse
 from corral.session import checkpoint_root
 from corral.sources import delimited, feed as feed_source, tables
 from corral.streaming import feed_stream
@@ -83,6 +84,21 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(_feed(spark, data_dir), output_dir(spark, "warehouse", data_dir))
 
 
+def refresh_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed's delivery files in three runs, as if they arrived over time.
+
+    Each run takes every batch id up to its cutoff that is not loaded yet. The
+    warehouse lives next to its batch log, so running the job again finds every
+    batch loaded and changes nothing.
+    """
+    feed = _feed(spark, data_dir)
+    location = output_dir(spark, "incremental_warehouse", data_dir)
+    bounds = feed.agg(F.percentile_approx("batch_id", [1 / 3, 2 / 3, 1.0]).alias("q")).first()["q"]
+    for cutoff in bounds:
+        incremental.load_new_batches(feed.where(F.col("batch_id") <= cutoff), location)
+    return incremental.incremental_table_counts(spark, location)
+
+
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's question over the seven tables: outcomes per animal type, year and outcome type."""
     wh = _warehouse(spark, data_dir)
