@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.plans import activity, approximate, feed_quality, registry, reports, specimens
+from corral.plans import activity, approximate, feed_quality, linkage, registry, reports, specimens
 from corral.plans import cleaning, incremental, refresh, warehouse
 from corral.session import checkpoint_root
 from corral.sources import delimited, feed as feed_source, tables
@@ -231,6 +231,10 @@ def standardized_age_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.standardized_age_by_type(_clean(spark, data_dir))
 
 
+def link_reentered_animals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linkage.link_reentered_animals(_clean(spark, data_dir))
+
+
 # --- feed checks ------------------------------------------------------------------------------
 
 def audit_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
