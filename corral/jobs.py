@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.plans import activity, approximate, feed_quality, linkage, registry, reports, specimens
+from corral.plans import activity, approximate, feed_quality, linkage, models, registry, reports, specimens
 from corral.plans import cleaning, incremental, refresh, warehouse
 from corral.session import checkpoint_root
 from corral.sources import delimited, feed as feed_source, tables
@@ -316,6 +316,14 @@ def standardize_specimen_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return specimens.standardize_specimen_sheet(spark, _table(spark, data_dir, "specimen_sheet"), out)
 
 
+def cluster_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cluster_specimens(_table(spark, data_dir, "specimen_measures"))
+
+
+def adoption_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.adoption_classifier(_clean(spark, data_dir))
+
+
 # --- approximate reports --------------------------------------------------------------------
 
 def approx_distinct_animals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
