@@ -149,17 +149,13 @@ def outcome_transitions(clean: DataFrame) -> DataFrame:
         _count().alias("m")
     )
     w = Window.partitionBy("animal_id").orderBy("outcome_date", "outcome_type", "outcome_subtype")
-    with_next = groups.withColumn("to_type", F.lead("outcome_type").over(w))
-    within = with_next.where(F.col("m") > 1).select(
-        F.col("outcome_type").alias("from_type"), F.col("outcome_type").alias("to_type"),
-        (F.col("m") - 1).alias("k"),
-    )
-    between = with_next.where(F.col("to_type").isNotNull()).select(
-        F.col("outcome_type").alias("from_type"), "to_type", F.lit(1).cast("long").alias("k")
-    )
-    return within.unionByName(between).groupBy("from_type", "to_type").agg(
-        F.sum("k").alias("transition_count")
-    )
+    with_next = groups.select("outcome_type", "m", F.lead("outcome_type").over(w).alias("next_type"))
+    # Each group row yields its repeats (type to itself, m - 1 times) and its step to the next group.
+    pairs = with_next.selectExpr(
+        "stack(2, outcome_type, outcome_type, m - 1, outcome_type, next_type, "
+        "CASE WHEN next_type IS NULL THEN 0L ELSE 1L END) AS (from_type, to_type, k)"
+    ).where(F.col("k") > 0)
+    return pairs.groupBy("from_type", "to_type").agg(F.sum("k").alias("transition_count"))
 
 
 def outcome_after_adoption(clean: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corral.functions.dates import age_in_years, with_written_dates
+from corral.functions.dates import age_in_years, parse_written_date
 from corral.functions.text import split_token
 from corral.sources.feed import ingest_outcome_feed
 
@@ -33,7 +33,11 @@ def clean_outcomes(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     t = ingest_outcome_feed(feed)
     sex_text = F.col("sex_upon_outcome")
-    dated = with_written_dates(t, {"_outcome_date": "date_time", "_birth_date": "birth_date"})
+    dated = t.select(
+        "*",
+        parse_written_date("date_time").alias("_outcome_date"),
+        parse_written_date("birth_date").alias("_birth_date"),
+    )
     return dated.select(
         F.col("animal_id"),
         F.col("name"),

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corral.operators.audits import null_violations
-from corral.operators.joins import broadcast_if_small
 from corral.plans import reports
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import (
@@ -28,6 +27,7 @@ from corral.plans.warehouse import (
     fact_rows,
     number_facts,
     read_warehouse,
+    ship_dimensions,
     small_dimensions,
 )
 from corral.session import cut_lineage, table_path
@@ -124,10 +124,9 @@ def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
     clean_outcomes(feed).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 
-    keyed = {n: cut_lineage(d) for n, d in small_dimensions(staged).items()}
+    keyed, bound = small_dimensions(staged)
     dims = {"dim_animal": cut_lineage(dim_animal(staged)), **keyed}
-    shipped = {n: broadcast_if_small(d) for n, d in keyed.items()}
-    fct = number_facts(fact_rows(staged, shipped))
+    fct = number_facts(fact_rows(staged, ship_dimensions(keyed, bound)))
     star = {**dims, "fct_outcome": fct}
 
     problems = {k: v for k, v in audit_star(star).items() if v}

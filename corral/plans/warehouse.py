@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corral.functions.dates import month_name_padded, weekday_name_padded
 from corral.operators.dedup import Pref, first_per_key
-from corral.operators.joins import broadcast_if_small
+from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from corral.operators.keys import number_large, number_small
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES
 from corral.session import cut_lineage
@@ -158,33 +158,42 @@ SMALL_DIMENSION_COLUMNS: tuple[str, ...] = (
 )
 
 
-def small_dimensions(outcomes: DataFrame) -> dict[str, DataFrame]:
+def small_dimensions(outcomes: DataFrame) -> tuple[dict[str, DataFrame], int]:
     """The four keyed dimensions, computed from one stored pre-aggregate of their columns.
 
     The combinations of the seven natural-key columns are reduced on the map side
     and stored once; each dimension is then a distinct over that small table, so
-    counting and broadcasting a dimension never rescans the outcome rows.
+    building, counting or broadcasting a dimension never rescans the outcome rows.
+    Also returns the number of stored combinations, an upper bound on every
+    dimension's size.
     """
     combos = cut_lineage(outcomes.select(*SMALL_DIMENSION_COLUMNS).distinct())
-    return {
+    dims = {
         "dim_outcome_type": dim_outcome_type(combos),
         "dim_outcome_date": dim_outcome_date(combos),
         "dim_rp_status": dim_rp_status(combos),
         "dim_age_at_outcome": dim_age_at_outcome(combos),
     }
+    return dims, combos.count()
+
+
+def ship_dimensions(dims: dict[str, DataFrame], bound: int) -> dict[str, DataFrame]:
+    """Broadcast-hinted dimensions when their shared size bound allows; else check each one."""
+    if bound <= BROADCAST_MAX_ROWS:
+        return {n: F.broadcast(d) for n, d in dims.items()}
+    return {n: broadcast_if_small(d) for n, d in dims.items()}
 
 
 def build_warehouse(outcomes: DataFrame) -> Warehouse:
     """Warehouse tables computed from cleaned outcomes without storing them.
 
     Cleaned rows are materialized once in the checkpoint folder, so the feed is
-    parsed a single time; each keyed dimension's size is counted before it is
-    broadcast into the fact join.
+    parsed a single time; the keyed dimensions are broadcast into the fact join
+    only within a checked size.
     """
     staged = cut_lineage(outcomes)
-    keyed = small_dimensions(staged)
-    shipped = {n: broadcast_if_small(d) for n, d in keyed.items()}
-    facts = fact_rows(staged, shipped)
+    keyed, bound = small_dimensions(staged)
+    facts = fact_rows(staged, ship_dimensions(keyed, bound))
     return Warehouse(staged, {"dim_animal": dim_animal(staged), **keyed}, facts)
 
 

@@ -51,7 +51,7 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_path(location: str, name: str) -> str:
