@@ -17,3 +17,9 @@ def null_tokens(col: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) ->
     """The column with every exact missing token replaced by NULL; other text untouched."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+
+
+def sql_null_token_value(col: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """The same rule as an SQL expression (used for DuckDB statements in tests)."""
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
+    return f"CASE WHEN {col} IN ({listed}) THEN NULL ELSE {col} END"

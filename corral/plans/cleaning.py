@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corral.functions.dates import age_in_years, parse_written_date
 from corral.functions.text import split_token
+from corral.functions.tokens import sql_null_token_value
 from corral.sources.feed import ingest_outcome_feed
 
 # Column order of cleaned outcome rows (the staged ``outcomes`` table).
@@ -57,19 +58,8 @@ def clean_outcomes(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 # --- The same cleaning stated in DuckDB SQL, used to test the Spark plan. -------------------
 
-def sql_null_token_value(col: str) -> str:
-    """DuckDB expression: ``col`` with exact missing tokens as NULL."""
-    from corral.functions.tokens import MISSING_TOKENS
-
-    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-    return f"CASE WHEN {col} IN ({listed}) THEN NULL ELSE {col} END"
-
-
 def _sql_tokens(col: str) -> str:
-    from corral.functions.tokens import MISSING_TOKENS
-
-    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-    return f"CASE WHEN {col} IN ({listed}) THEN NULL ELSE {col} END AS {col}"
+    return f"{sql_null_token_value(col)} AS {col}"
 
 
 def sql_written_date(col: str) -> str:

@@ -158,3 +158,17 @@ def table_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def stored_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return read_warehouse(spark, location)
+
+
+def _counts_sql() -> str:
+    from corral.plans.warehouse import WAREHOUSE_SQL_CTES
+
+    names = {"outcomes": "clean_rows"}
+    parts = "\nUNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {names.get(n, n)}" for n in WAREHOUSE_TABLES
+    )
+    return f"WITH {WAREHOUSE_SQL_CTES}\n{parts}"
+
+
+# Row counts of the seven warehouse tables, in DuckDB SQL.
+REFRESH_WAREHOUSE_SQL = _counts_sql()

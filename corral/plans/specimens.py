@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from corral.functions.tokens import MISSING_TOKENS, null_tokens
+from corral.functions.tokens import MISSING_TOKENS, null_tokens, sql_null_token_value
 from corral.operators.stats import column_moments, standardize, standardize_within
 from corral.sources.delimited import read_csv, write_csv
 
@@ -143,8 +143,6 @@ SHEET_COLUMNS: tuple[str, ...] = (
 
 
 def _sql_infer(c: str, i: int) -> str:
-    from corral.plans.cleaning import sql_null_token_value
-
     v = sql_null_token_value(c)
     booleans = ", ".join(f"'{b}'" for b in BOOLEAN_TEXT)
     return f"""SELECT '{c}' AS column_name, {i} AS position,

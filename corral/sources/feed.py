@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.functions.tokens import null_tokens
+from corral.functions.tokens import null_tokens, sql_null_token_value
 from corral.operators.columns import require_columns
 
 # The twelve business columns every delivered feed line must carry, in order.
@@ -42,3 +42,12 @@ def stage_outcome_feed(feed: DataFrame, location: str) -> DataFrame:
     staged = ingest_outcome_feed(feed)
     staged.write.mode("overwrite").parquet(location)
     return feed.sparkSession.read.parquet(location)
+
+
+def _ingest_sql() -> str:
+    cols = ", ".join(f"{sql_null_token_value(c)} AS {c}" for c in FEED_COLUMNS)
+    return f"SELECT {cols}, batch_id, received_at FROM outcome_feed"
+
+
+# The staged feed in DuckDB SQL: exact missing tokens as NULL, delivery columns copied.
+INGEST_OUTCOME_FEED_SQL = _ingest_sql()

@@ -31,3 +31,13 @@ def write_outcomes_by_year(clean: DataFrame, location: str) -> DataFrame:
     replace_partitions(with_year, location, "outcome_year")
     back = clean.sparkSession.read.parquet(location)
     return back.select(*clean.columns, F.col("outcome_year").cast("int"))
+
+
+def _by_year_sql() -> str:
+    from corral.plans.cleaning import CLEAN_OUTCOMES_SQL
+
+    return f"SELECT *, CAST(year(outcome_date) AS INTEGER) AS outcome_year FROM ({CLEAN_OUTCOMES_SQL})"
+
+
+# Cleaned outcomes with their outcome year, as the partitioned table holds them, in DuckDB SQL.
+WRITE_OUTCOMES_BY_YEAR_SQL = _by_year_sql()

@@ -5,7 +5,10 @@ import os
 import pytest
 
 from corral import jobs
-from corral.plans import activity, cleaning, feed_quality, registry, reports, specimens, warehouse
+from corral.plans import activity, cleaning, feed_quality, linkage, refresh, registry, reports, specimens, warehouse
+from corral.sources import feed as feed_source
+from corral.sources import tables
+from corral.streaming import feed_stream
 from tests.oracle import assert_same
 
 CASES = {
@@ -61,6 +64,16 @@ CASES = {
     "standardize_measures": (jobs.standardize_measures, specimens.STANDARDIZE_MEASURES_SQL),
     "standardize_within_species": (jobs.standardize_within_species, specimens.STANDARDIZE_WITHIN_SPECIES_SQL),
     "infer_column_types": (jobs.infer_column_types, specimens.INFER_COLUMN_TYPES_SQL),
+    "ingest_outcome_feed": (jobs.ingest_outcome_feed, feed_source.INGEST_OUTCOME_FEED_SQL),
+    "write_outcomes_by_year": (jobs.write_outcomes_by_year, tables.WRITE_OUTCOMES_BY_YEAR_SQL),
+    "refresh_warehouse": (jobs.refresh_warehouse, refresh.REFRESH_WAREHOUSE_SQL),
+    "link_reentered_animals": (jobs.link_reentered_animals, linkage.LINK_REENTERED_ANIMALS_SQL),
+    "stream_clean_outcomes": (jobs.stream_clean_outcomes, feed_stream.STREAM_CLEAN_OUTCOMES_SQL),
+    "stream_daily_outcomes": (jobs.stream_daily_outcomes, feed_stream.STREAM_DAILY_OUTCOMES_SQL),
+    "stream_first_seen_animals": (jobs.stream_first_seen_animals, feed_stream.STREAM_FIRST_SEEN_ANIMALS_SQL),
+    "stream_repeat_alerts": (jobs.stream_repeat_alerts, feed_stream.STREAM_REPEAT_ALERTS_SQL),
+    "stream_type_counts": (jobs.stream_type_counts, feed_stream.STREAM_TYPE_COUNTS_SQL),
+    "stream_upsert_registry": (jobs.stream_upsert_registry, feed_stream.STREAM_UPSERT_REGISTRY_SQL),
 }
 
 
