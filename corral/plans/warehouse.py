@@ -187,14 +187,15 @@ def ship_dimensions(dims: dict[str, DataFrame], bound: int) -> dict[str, DataFra
 def build_warehouse(outcomes: DataFrame) -> Warehouse:
     """Warehouse tables computed from cleaned outcomes without storing them.
 
-    Cleaned rows are materialized once in the checkpoint folder, so the feed is
-    parsed a single time; the keyed dimensions are broadcast into the fact join
-    only within a checked size.
+    Only the small table of natural-key combinations is stored; cleaned rows stay
+    a lazy plan that each report reads with just the columns it needs, so a
+    report never copies the whole feed. The keyed dimensions are broadcast into
+    the fact join only within a checked size. ``refresh_warehouse`` is the job
+    that stores all seven tables.
     """
-    staged = cut_lineage(outcomes)
-    keyed, bound = small_dimensions(staged)
-    facts = fact_rows(staged, ship_dimensions(keyed, bound))
-    return Warehouse(staged, {"dim_animal": dim_animal(staged), **keyed}, facts)
+    keyed, bound = small_dimensions(outcomes)
+    facts = fact_rows(outcomes, ship_dimensions(keyed, bound))
+    return Warehouse(outcomes, {"dim_animal": dim_animal(outcomes), **keyed}, facts)
 
 
 def read_warehouse(spark: SparkSession, location: str) -> Warehouse:
