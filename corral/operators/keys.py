@@ -45,8 +45,11 @@ def number_large(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_by)
+    # Range partitioning reads its input twice (to sample split points, then to
+    # shuffle), so the input is stored first and both passes read stored rows.
+    source = cut_lineage(df, "numbering-input")
     positioned = (
-        df.repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

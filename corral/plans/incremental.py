@@ -90,9 +90,8 @@ def read_incremental_warehouse(spark: SparkSession, location: str) -> Warehouse:
     last = _last_run(spark, location)
     t = {n: _committed(spark, location, n, last) for n in WAREHOUSE_TABLES if n != "dim_animal"}
     animals = spark.read.parquet(table_path(location, "dim_animal")).where(F.col("run") == last)
-    dims = {n: t[n] for n in DIMENSION_KEYS}
-    dims["dim_animal"] = animals.select(*ANIMAL_COLUMNS)
-    return Warehouse(t["outcomes"], dims, t["fct_outcome"], _numbered=t["fct_outcome"])
+    t["dim_animal"] = animals.select(*ANIMAL_COLUMNS)
+    return Warehouse(t["outcomes"], stored=t)
 
 
 def _extend_dimension(existing: DataFrame | None, incoming: DataFrame, key: str, natural: list[str]) -> DataFrame:

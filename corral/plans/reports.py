@@ -11,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corral.operators.joins import broadcast_if_small
 from corral.plans.cleaning import NO_OUTCOME
-from corral.plans.warehouse import WAREHOUSE_SQL_CTES, Warehouse
+from corral.functions.dates import month_name_padded
+from corral.plans.warehouse import WAREHOUSE_SQL_CTES, Warehouse, age_category
 
 ADOPTION = "Adoption"
 
 
 def counted_facts(wh: Warehouse) -> DataFrame:
-    """Facts with a real outcome (type other than ``-``)."""
-    real = wh.dim_outcome_type.where(F.col("outcome_type") != NO_OUTCOME).select("outcome_type_id")
-    return wh.facts.join(broadcast_if_small(real), "outcome_type_id", "left_semi")
+    """Facts with a real outcome (type other than ``-``), with their natural values."""
+    return wh.fact_attributes.where(F.col("outcome_type") != NO_OUTCOME)
 
 
 def animals_by_type(wh: Warehouse) -> DataFrame:
@@ -50,9 +49,17 @@ def outcome_count_histogram(wh: Warehouse) -> DataFrame:
 
 
 def facts_per_date(wh: Warehouse) -> DataFrame:
-    """Fact counts per outcome date, joined to the date dimension (one row per date with facts)."""
-    per_id = wh.facts.groupBy("outcome_date_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_id.join(broadcast_if_small(wh.dim_outcome_date), "outcome_date_id")
+    """Fact counts per outcome date with the date's calendar attributes (one row per date with facts).
+
+    The attributes are the ones the date dimension holds, derived from the date itself.
+    """
+    per_date = wh.fact_attributes.groupBy("outcome_date").agg(F.count(F.lit(1)).alias("n"))
+    d = F.col("outcome_date")
+    return per_date.select(
+        "outcome_date", "n",
+        month_name_padded(d).alias("outcome_month"),
+        F.year(d).alias("outcome_year"),
+    )
 
 
 def top_months(wh: Warehouse, k: int = 5) -> DataFrame:
@@ -62,21 +69,15 @@ def top_months(wh: Warehouse, k: int = 5) -> DataFrame:
 
 
 def _cat_adoptions(wh: Warehouse) -> DataFrame:
-    adoption = wh.dim_outcome_type.where(F.col("outcome_type") == ADOPTION).select("outcome_type_id")
-    cats = wh.dim_age_at_outcome.where(F.col("animal_type") == "Cat").select("age_id", "age_category")
-    adopted = wh.facts.join(broadcast_if_small(adoption), "outcome_type_id", "left_semi")
-    return adopted, broadcast_if_small(cats)
+    """Adoption facts of cats with their age band."""
+    f = wh.fact_attributes
+    adopted = f.where((F.col("outcome_type") == ADOPTION) & (F.col("animal_type") == "Cat"))
+    return adopted.withColumn("age_category", age_category(F.col("animal_type"), F.col("age_years")))
 
 
 def adopted_cats_by_age(wh: Warehouse) -> DataFrame:
     """Adoption facts of cats per age band; counts events, not distinct cats."""
-    adopted, cats = _cat_adoptions(wh)
-    per_age = adopted.groupBy("age_id").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_age.join(cats, "age_id")
-        .groupBy("age_category")
-        .agg(F.sum("n").alias("outcome_count"))
-    )
+    return _cat_adoptions(wh).groupBy("age_category").agg(F.count("age_category").alias("outcome_count"))
 
 
 def adopted_cat_age_shares(wh: Warehouse) -> DataFrame:
@@ -90,14 +91,10 @@ def adopted_cat_age_shares(wh: Warehouse) -> DataFrame:
 
 
 def adopted_cats_by_age_and_year(wh: Warehouse) -> DataFrame:
-    adopted, cats = _cat_adoptions(wh)
-    per_key = adopted.groupBy("age_id", "outcome_date_id").agg(F.count(F.lit(1)).alias("n"))
-    years = broadcast_if_small(wh.dim_outcome_date.select("outcome_date_id", "outcome_year"))
     return (
-        per_key.join(cats, "age_id")
-        .join(years, "outcome_date_id")
-        .groupBy("outcome_year", "age_category")
-        .agg(F.sum("n").alias("outcome_count"))
+        _cat_adoptions(wh)
+        .groupBy(F.year("outcome_date").alias("outcome_year"), "age_category")
+        .agg(F.count(F.lit(1)).alias("outcome_count"))
     )
 
 
@@ -159,10 +156,11 @@ def denormalized_outcomes(wh: Warehouse) -> DataFrame:
     """One wide row per fact with its dimension attributes joined back in."""
     f = wh.fct_outcome
     animals = wh.dim_animal.select("animal_id", "name", "animal_type")
-    dates = broadcast_if_small(wh.dim_outcome_date.select("outcome_date_id", "outcome_date", "outcome_month", "outcome_weekday"))
-    types = broadcast_if_small(wh.dim_outcome_type)
-    ages = broadcast_if_small(wh.dim_age_at_outcome.select("age_id", "age_years", "age_category"))
-    status = broadcast_if_small(wh.dim_rp_status)
+    d = wh.shipped_dimensions()
+    dates = d["dim_outcome_date"].select("outcome_date_id", "outcome_date", "outcome_month", "outcome_weekday")
+    types = d["dim_outcome_type"]
+    ages = d["dim_age_at_outcome"].select("age_id", "age_years", "age_category")
+    status = d["dim_rp_status"]
     return (
         f.join(dates, "outcome_date_id")
         .join(types, "outcome_type_id")

@@ -9,7 +9,6 @@ an unknown animal type) stays in staging but has no fact row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,31 +112,77 @@ def number_facts(facts: DataFrame) -> DataFrame:
     return number_large(facts, "outcome_id", list(FACT_ORDER))
 
 
-@dataclass
+# Natural attributes of a fact row: its animal and the values behind its four keys.
+FACT_ATTRIBUTES: tuple[str, ...] = (
+    "animal_id", "outcome_date", "outcome_type", "outcome_subtype", "animal_type", "age_years", "rp_status", "sex",
+)
+
+
 class Warehouse:
-    """The seven warehouse tables as DataFrames.
+    """The seven warehouse tables as DataFrames, either stored or derived from cleaned outcomes.
 
-    ``facts`` is the fact without ``outcome_id`` (what most reports need);
-    ``fct_outcome`` adds the dense outcome key and is computed on first use.
+    ``facts`` is the fact without ``outcome_id``; ``fct_outcome`` adds the dense
+    key; ``fact_attributes`` is one row per fact with its natural values, which
+    is what counting reports need. Every table is computed on first use.
     """
 
-    outcomes: DataFrame
-    dims: dict[str, DataFrame]
-    facts: DataFrame
-    _numbered: DataFrame | None = field(default=None, repr=False)
+    def __init__(self, outcomes: DataFrame, stored: dict[str, DataFrame] | None = None):
+        self.outcomes = outcomes
+        self._stored = stored
 
     @cached_property
-    def fct_outcome(self) -> DataFrame:
-        if self._numbered is not None:
-            return self._numbered
-        return number_facts(self.facts)
+    def _small(self) -> tuple[dict[str, DataFrame], int]:
+        if self._stored is not None:
+            dims = {n: self._stored[n] for n in ("dim_outcome_type", "dim_outcome_date", "dim_rp_status", "dim_age_at_outcome")}
+            return dims, max(d.count() for d in dims.values())
+        return small_dimensions(self.outcomes)
+
+    @cached_property
+    def dims(self) -> dict[str, DataFrame]:
+        animals = self._stored["dim_animal"] if self._stored is not None else dim_animal(self.outcomes)
+        return {"dim_animal": animals, **self._small[0]}
 
     def __getattr__(self, name: str) -> DataFrame:
-        dims = self.__dict__.get("dims", {})
-        if name in dims:
-            return dims[name]
+        if name.startswith("dim_"):
+            return self.dims[name]
         raise AttributeError(name)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        if self._stored is not None:
+            return self._stored["fct_outcome"]
+        return fact_rows(self.outcomes, ship_dimensions(*self._small))
+
+    @cached_property
+    def fct_outcome(self) -> DataFrame:
+        if self._stored is not None:
+            return self._stored["fct_outcome"]
+        return number_facts(self.facts)
+
+    @cached_property
+    def fact_attributes(self) -> DataFrame:
+        """One row per fact with its natural values.
+
+        Built from cleaned outcomes this is the rows whose required columns are all
+        present (each such row matches all four dimensions, which were built from
+        the same rows); from stored tables it joins the keys back to the dimensions.
+        """
+        if self._stored is None:
+            rows = self.outcomes.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_REQUIRED))
+            return rows.select(*FACT_ATTRIBUTES)
+        d = self.shipped_dimensions()
+        joined = (
+            self.facts.join(d["dim_outcome_date"].select("outcome_date_id", "outcome_date"), "outcome_date_id")
+            .join(d["dim_outcome_type"], "outcome_type_id")
+            .join(d["dim_age_at_outcome"].select("age_id", "animal_type", "age_years"), "age_id")
+            .join(d["dim_rp_status"], "rp_status_id")
+        )
+        return joined.select(*FACT_ATTRIBUTES)
+
+    def shipped_dimensions(self) -> dict[str, DataFrame]:
+        """The four keyed dimensions, broadcast-hinted within their checked size bound."""
+        return ship_dimensions(*self._small)
+
     def tables(self) -> dict[str, DataFrame]:
         return {"outcomes": self.outcomes, **self.dims, "fct_outcome": self.fct_outcome}
 
@@ -185,25 +230,20 @@ def ship_dimensions(dims: dict[str, DataFrame], bound: int) -> dict[str, DataFra
 
 
 def build_warehouse(outcomes: DataFrame) -> Warehouse:
-    """Warehouse tables computed from cleaned outcomes without storing them.
+    """Warehouse tables derived from cleaned outcomes, without storing them.
 
-    Only the small table of natural-key combinations is stored; cleaned rows stay
-    a lazy plan that each report reads with just the columns it needs, so a
-    report never copies the whole feed. The keyed dimensions are broadcast into
-    the fact join only within a checked size. ``refresh_warehouse`` is the job
-    that stores all seven tables.
+    Cleaned rows stay a lazy plan that each report reads with just the columns it
+    needs, so a report never copies the feed; the dimensions (from one stored
+    table of natural-key combinations) and the fact keys are computed only when a
+    report uses them. ``refresh_warehouse`` is the job that stores all seven tables.
     """
-    keyed, bound = small_dimensions(outcomes)
-    facts = fact_rows(outcomes, ship_dimensions(keyed, bound))
-    return Warehouse(outcomes, {"dim_animal": dim_animal(outcomes), **keyed}, facts)
+    return Warehouse(outcomes)
 
 
 def read_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """The warehouse stored by ``refresh_warehouse`` at ``location``."""
     t = {n: spark.read.parquet(f"{location.rstrip('/')}/{n}") for n in WAREHOUSE_TABLES}
-    fct = t["fct_outcome"]
-    dims = {n: t[n] for n in STAR_TABLES if n.startswith("dim_")}
-    return Warehouse(t["outcomes"], dims, fct, _numbered=fct)
+    return Warehouse(t["outcomes"], stored=t)
 
 
 # --- The warehouse stated in DuckDB SQL, used to test the Spark plans. ----------------------
