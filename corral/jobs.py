@@ -274,6 +274,10 @@ def validate_outcome_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/quarantine")
 
 
+def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_quality.feed_batch_quality(_feed(spark, data_dir))
+
+
 # --- registry -------------------------------------------------------------------------------
 
 def registry_animals_without_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corral.functions.dates import parse_written_date
@@ -185,3 +185,46 @@ SELECT animal_id, date_time, birth_date, animal_type, batch_id, received_at, pro
       lambda x: x IS NOT NULL)) AS problems
   FROM outcome_feed)
 WHERE len(problems) > 0"""
+
+
+def feed_batch_quality(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per delivery file: lines, and how many are quarantined, repeated or late.
+
+    * quarantined: the line has at least one of the quarantine problems
+    * repeated: the line repeats an event (all twelve business columns equal)
+      already delivered earlier; the first copy by arrival time, then file id, is
+      the original, every other copy counts as repeated in its own file
+    * late: the outcome date is known and the line arrived more than
+      ``late_after_days`` days after it
+
+    Each measure is reduced per file or per (event, file) on the map side, so a
+    file or an event holding many lines never meets in one task.
+    """
+    checked = feed_problems(feed).select(
+        "batch_id", *FEED_COLUMNS, "received_at",
+        (F.size("problems") > 0).cast("long").alias("quarantined"),
+        F.datediff(F.to_date("received_at"), parse_written_date(null_tokens("date_time"))).alias("delay"),
+    )
+    per_file = checked.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quarantined").alias("quarantined_lines"),
+        F.sum((F.col("delay") > late_after_days).cast("long")).alias("late_lines"),
+    )
+    per_event_file = checked.groupBy(*FEED_COLUMNS, "batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_here")
+    )
+    # One row per (event, file): the window over an event spans only the files that hold it.
+    first = Window.partitionBy(*FEED_COLUMNS)
+    ranked = per_event_file.withColumn(
+        "is_first_file",
+        F.struct("first_here", "batch_id") == F.min(F.struct("first_here", "batch_id")).over(first),
+    )
+    repeats = ranked.groupBy("batch_id").agg(
+        F.sum(F.col("n") - F.col("is_first_file").cast("long")).alias("repeated_lines")
+    )
+    return per_file.join(repeats, "batch_id").select(
+        "batch_id", "line_count", "quarantined_lines", "repeated_lines",
+        F.coalesce("late_lines", F.lit(0)).alias("late_lines"),
+        (F.col("quarantined_lines") / F.col("line_count")).alias("quarantined_share"),
+        (F.col("repeated_lines") / F.col("line_count")).alias("repeated_share"),
+    )
