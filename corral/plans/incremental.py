@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corral.operators.dedup import Pref, first_per_key
-from corral.operators.joins import broadcast_if_small
+from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from corral.operators.keys import number_large
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import (
@@ -114,10 +114,12 @@ def load_new_batches(feed: DataFrame, location: str) -> int:
     last = _last_run(spark, location)
     loaded = committed_runs(spark, location).select("batch_id")
     new_ids = cut_lineage(feed.select("batch_id").distinct().join(loaded, "batch_id", "left_anti"))
-    if new_ids.count() == 0:
+    new_count = new_ids.count()
+    if new_count == 0:
         return 0
     run = last + 1
-    fresh = cut_lineage(clean_outcomes(feed.join(F.broadcast(new_ids), "batch_id", "left_semi")))
+    ids = F.broadcast(new_ids) if new_count <= BROADCAST_MAX_ROWS else new_ids
+    fresh = cut_lineage(clean_outcomes(feed.join(ids, "batch_id", "left_semi")))
     _write_run(fresh, location, "outcomes", run)
 
     dims = {}

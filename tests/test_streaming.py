@@ -106,3 +106,25 @@ def test_state_jobs_match_batch(spark, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.where("animal_id = 'A1'").first().name == "Old"  # the registry row is newer
     assert got.where(F.col("animal_id") == "A2").first().name is None  # the feed row wins
+
+
+def test_alerts_are_raised_once_across_restarts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    rows = edge_rows()
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    alerts, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = fs.read_feed_stream(spark, landing + "/*", max_files_per_trigger=1, schema=schema)
+        fs.run_to_end(fs.stream_repeat_alerts(stream, alerts, ckpt))
+        return sorted((r.animal_id, r.alert_received_at) for r in spark.read.parquet(alerts).collect())
+
+    land(spark, landing, shifted(rows[:1], 0, 1), "f1")  # A1's first real outcome
+    land(spark, landing, shifted(rows[2:9], 0, 1), "f2")  # A7's two lines arrive together
+    first = run()
+    assert [a for a, _ in first] == ["A7"]
+    land(spark, landing, shifted(rows[1:2], 3, 2), "f3")  # A1's second real outcome, later
+    land(spark, landing, shifted(rows[8:9], 4, 3), "f4")  # a third A7 line: no new alert
+    second = run()
+    assert [a for a, _ in second] == ["A1", "A7"]
+    assert dict(second)["A1"] == rows[1][13] + dt.timedelta(days=3)
