@@ -3,9 +3,10 @@
 ``data_dir`` is a folder of parquet tables (``outcome_feed.parquet``,
 ``animal_registry.parquet``, ...). Each job reads the tables it needs from there
 and returns a lazy DataFrame. Jobs that store results write below the session's
-checkpoint folder (see ``corral.session``), in a folder derived from ``data_dir``
-so that a rerun replaces the previous run's output, and return what they stored,
-read back.
+checkpoint folder (see ``corral.session``) and return what they stored, read
+back: jobs that overwrite their output use a folder derived from ``data_dir``,
+so a rerun replaces the previous output; streams, incremental loads and
+partition-wise writes start from a new, empty folder on every call.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from corral.plans import activity, approximate, feed_quality, linkage, models, registry, reports, specimens
 from corral.plans import cleaning, incremental, refresh, warehouse
-from corral.session import checkpoint_root
+from corral.session import checkpoint_root, scratch_path
 from corral.sources import delimited, feed as feed_source, tables
 from corral.streaming import feed_stream
 
@@ -87,12 +88,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed's delivery files in three runs, as if they arrived over time.
 
-    Each run takes every batch id up to its cutoff that is not loaded yet. The
-    warehouse lives next to its batch log, so running the job again finds every
-    batch loaded and changes nothing.
+    Each run takes every batch id up to its cutoff that is not loaded yet; the
+    last run finds the earlier batches in the batch log and loads only the rest.
     """
     feed = _feed(spark, data_dir)
-    location = output_dir(spark, "incremental_warehouse", data_dir)
+    location = scratch_path(spark, "incremental_warehouse")
     bounds = feed.agg(F.percentile_approx("batch_id", [1 / 3, 2 / 3, 1.0]).alias("q")).first()["q"]
     for cutoff in bounds:
         incremental.load_new_batches(feed.where(F.col("batch_id") <= cutoff), location)
@@ -360,21 +360,22 @@ def export_outcomes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_outcomes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "outcomes_by_year", data_dir)
+    out = scratch_path(spark, "outcomes_by_year")
     return tables.write_outcomes_by_year(_clean(spark, data_dir), out)
 
 
 # --- streaming ------------------------------------------------------------------------------
 # Each job streams the feed file through its query until everything available is
-# processed. Its checkpoint sits next to its output, so running the job again
-# resumes there: lines already processed are neither lost nor counted twice.
+# processed, with its checkpoint next to its output in a new folder per call. The
+# library functions take explicit locations; given the same checkpoint again they
+# resume where they stopped, neither losing nor doubling a line.
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.read_feed_stream(spark, f"{data_dir.rstrip('/')}/outcome_feed.parquet")
 
 
 def stream_clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = output_dir(spark, "stream_clean_outcomes", data_dir)
+    base = scratch_path(spark, "stream_clean_outcomes")
     feed_stream.run_to_end(
         feed_stream.stream_clean_outcomes(_feed_stream(spark, data_dir), f"{base}/outcomes", f"{base}/checkpoint")
     )
@@ -382,14 +383,14 @@ def stream_clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = output_dir(spark, "stream_daily_outcomes", data_dir)
+    base = scratch_path(spark, "stream_daily_outcomes")
     paths = (f"{base}/closed_days", f"{base}/late_lines", f"{base}/checkpoint")
     feed_stream.run_to_end(*feed_stream.stream_daily_outcomes(_feed_stream(spark, data_dir), *paths))
     return feed_stream.daily_outcomes_snapshot(spark, *paths)
 
 
 def stream_first_seen_animals(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = output_dir(spark, "stream_first_seen_animals", data_dir)
+    base = scratch_path(spark, "stream_first_seen_animals")
     feed_stream.run_to_end(
         feed_stream.stream_first_seen_animals(_feed_stream(spark, data_dir), f"{base}/animals", f"{base}/checkpoint")
     )
@@ -397,7 +398,7 @@ def stream_first_seen_animals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = output_dir(spark, "stream_repeat_alerts", data_dir)
+    base = scratch_path(spark, "stream_repeat_alerts")
     feed_stream.run_to_end(
         feed_stream.stream_repeat_alerts(_feed_stream(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint")
     )
@@ -405,7 +406,7 @@ def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = output_dir(spark, "stream_type_counts", data_dir)
+    base = scratch_path(spark, "stream_type_counts")
     feed_stream.run_to_end(
         feed_stream.stream_type_counts(_feed_stream(spark, data_dir), f"{base}/counts", f"{base}/checkpoint")
     )
@@ -413,7 +414,7 @@ def stream_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = output_dir(spark, "stream_upsert_registry", data_dir)
+    base = scratch_path(spark, "stream_upsert_registry")
     registry_table = _table(spark, data_dir, "animal_registry")
     feed_stream.run_to_end(
         feed_stream.stream_upsert_registry(

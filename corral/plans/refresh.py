@@ -30,7 +30,7 @@ from corral.plans.warehouse import (
     ship_dimensions,
     small_dimensions,
 )
-from corral.session import cut_lineage, table_path
+from corral.session import cut_lineage, run_together, table_path
 
 # Natural and surrogate keys each star table must hold unique (and, for surrogate keys, non-NULL).
 NATURAL_KEYS = {
@@ -90,10 +90,11 @@ def audit_star(tables: dict[str, DataFrame]) -> dict[str, int]:
     1..n without NULLs or repeats; given that, a fact's foreign key is valid
     exactly when it lies in its dimension's range, so no join is needed.
     """
-    prof = {}
-    for name in STAR_TABLES:
-        row = _key_profile(tables[name], NATURAL_KEYS.get(name), SURROGATE_KEYS.get(name)).first().asDict()
-        prof[name] = row
+    profiles = run_together([
+        (lambda n=name: _key_profile(tables[n], NATURAL_KEYS.get(n), SURROGATE_KEYS.get(n)).first().asDict())
+        for name in STAR_TABLES
+    ])
+    prof = dict(zip(STAR_TABLES, profiles))
     found: dict[str, int] = {}
     for name, p in prof.items():
         if "natural_distinct" in p:
@@ -132,17 +133,19 @@ def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
     problems = {k: v for k, v in audit_star(star).items() if v}
     if problems:
         raise AuditFailure(f"star tables not written, audit failures: {problems}")
-    required_nulls = null_violations(staged, FACT_REQUIRED).count()
 
-    for name in STAR_TABLES:
-        star[name].write.mode("overwrite").parquet(table_path(location, name))
+    run_together([
+        (lambda n=name: star[n].write.mode("overwrite").parquet(table_path(location, n)))
+        for name in STAR_TABLES
+    ])
 
     wh = read_warehouse(spark, location)
-    for name, report in FIVE_REPORTS.items():
-        report(wh).write.mode("overwrite").parquet(table_path(location, f"reports/{name}"))
-    spark.createDataFrame([(required_nulls,)], "staged_rows_outside_fact long").write.mode("overwrite").parquet(
-        table_path(location, "reports/staged_rows_outside_fact")
-    )
+    outside = null_violations(staged, FACT_REQUIRED).agg(F.count(F.lit(1)).alias("staged_rows_outside_fact"))
+    outputs = {**{n: report(wh) for n, report in FIVE_REPORTS.items()}, "staged_rows_outside_fact": outside}
+    run_together([
+        (lambda n=name, df=df: df.write.mode("overwrite").parquet(table_path(location, f"reports/{n}")))
+        for name, df in outputs.items()
+    ])
     return table_counts(spark, location)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,5 +57,21 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+T = TypeVar("T")
+
+
+def run_together(actions: Sequence[Callable[[], T]], max_parallel: int = 8) -> list[T]:
+    """Run independent Spark actions from several driver threads and return their results in order.
+
+    Each action is its own Spark job; submitted together, small jobs share the
+    executors instead of each leaving most of them idle.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def table_path(location: str, name: str) -> str:
     return os.path.join(location, name) if "://" not in location else f"{location.rstrip('/')}/{name}"
