@@ -30,3 +30,22 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     text = plan_text(df)
     assert "ReadSchema" in df._jdf.queryExecution().toString() or "FileScan" in text
     assert "age_upon_outcome" not in text.split("ReadSchema")[-1]
+
+
+def test_fact_keys_come_from_broadcast_dimensions(spark, data_root):
+    from corral.plans.cleaning import clean_outcomes
+    from corral.plans.warehouse import build_warehouse
+    from corral.sources.feed import read_table
+
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "outcome_feed")
+    facts = build_warehouse(clean_outcomes(feed)).facts
+    text = facts._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("BroadcastHashJoin") == 4
+    assert "SortMergeJoin" not in text
+
+
+def test_reports_read_only_needed_columns(spark, data_root):
+    df = jobs.top_months(spark, os.path.join(data_root, "sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    assert scans and all("breed" not in line and "color" not in line for line in scans)
