@@ -125,8 +125,11 @@ def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
     clean_outcomes(feed).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 
-    keyed, bound = small_dimensions(staged)
-    dims = {"dim_animal": cut_lineage(dim_animal(staged)), **keyed}
+    (keyed, bound), animals = run_together([
+        lambda: small_dimensions(staged),
+        lambda: cut_lineage(dim_animal(staged)),
+    ])
+    dims = {"dim_animal": animals, **keyed}
     fct = number_facts(fact_rows(staged, ship_dimensions(keyed, bound)))
     star = {**dims, "fct_outcome": fct}
 
