@@ -33,6 +33,7 @@ def union_find_groups(rows):
 
 def test_groups_follow_links_transitively(spark):
     d = dt.date(2020, 1, 1)
+    # made-up animals and signatures
     rows = [
         ("A1", "Rex", d, "Beagle"), ("A2", "Rex", d, "Beagle"),  # A1-A2 share a signature
         ("A2", "Max", d, "Pug"), ("A3", "Max", d, "Pug"),  # A2-A3 share another: A1, A2, A3 one group
