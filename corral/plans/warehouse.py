@@ -52,20 +52,20 @@ def dim_animal(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def dim_outcome_type(outcomes: DataFrame) -> DataFrame:
+def dim_outcome_type(outcomes: DataFrame, number=number_small) -> DataFrame:
     pairs = outcomes.select("outcome_type", "outcome_subtype").distinct()
-    return number_small(pairs, "outcome_type_id", ["outcome_type", "outcome_subtype"])
+    return number(pairs, "outcome_type_id", ["outcome_type", "outcome_subtype"])
 
 
-def dim_rp_status(outcomes: DataFrame) -> DataFrame:
+def dim_rp_status(outcomes: DataFrame, number=number_small) -> DataFrame:
     pairs = outcomes.select("rp_status", "sex").distinct()
-    return number_small(pairs, "rp_status_id", ["rp_status", "sex"])
+    return number(pairs, "rp_status_id", ["rp_status", "sex"])
 
 
-def dim_outcome_date(outcomes: DataFrame) -> DataFrame:
+def dim_outcome_date(outcomes: DataFrame, number=number_small) -> DataFrame:
     """Observed outcome dates only; calendar gaps are not filled."""
     dates = outcomes.where(F.col("outcome_date").isNotNull()).select("outcome_date").distinct()
-    keyed = number_small(dates, "outcome_date_id", ["outcome_date"])
+    keyed = number(dates, "outcome_date_id", ["outcome_date"])
     d = F.col("outcome_date")
     return keyed.select(
         "outcome_date_id",
@@ -87,9 +87,9 @@ def age_category(animal_type, age_years, kitten_max: int = KITTEN_MAX_AGE, senio
     )
 
 
-def dim_age_at_outcome(outcomes: DataFrame) -> DataFrame:
+def dim_age_at_outcome(outcomes: DataFrame, number=number_small) -> DataFrame:
     pairs = outcomes.select("animal_type", "age_years").distinct()
-    keyed = number_small(pairs, "age_id", ["animal_type", "age_years"])
+    keyed = number(pairs, "age_id", ["animal_type", "age_years"])
     return keyed.withColumn("age_category", age_category(F.col("animal_type"), F.col("age_years")))
 
 
@@ -197,6 +197,8 @@ def build_dimensions(outcomes: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# Largest table numbered by a single-task window; larger ones use range partitions.
+SINGLE_TASK_NUMBERING_MAX_ROWS = 5_000_000
 # Natural-key columns of the four small dimensions, reduced together in one pass.
 SMALL_DIMENSION_COLUMNS: tuple[str, ...] = (
     "outcome_type", "outcome_subtype", "rp_status", "sex", "animal_type", "age_years", "outcome_date",
@@ -213,13 +215,16 @@ def small_dimensions(outcomes: DataFrame) -> tuple[dict[str, DataFrame], int]:
     dimension's size.
     """
     combos = cut_lineage(outcomes.select(*SMALL_DIMENSION_COLUMNS).distinct())
+    bound = combos.count()
+    # A single-task window numbers a dimension only while its size bound is small.
+    number = number_small if bound <= SINGLE_TASK_NUMBERING_MAX_ROWS else number_large
     dims = {
-        "dim_outcome_type": dim_outcome_type(combos),
-        "dim_outcome_date": dim_outcome_date(combos),
-        "dim_rp_status": dim_rp_status(combos),
-        "dim_age_at_outcome": dim_age_at_outcome(combos),
+        "dim_outcome_type": dim_outcome_type(combos, number),
+        "dim_outcome_date": dim_outcome_date(combos, number),
+        "dim_rp_status": dim_rp_status(combos, number),
+        "dim_age_at_outcome": dim_age_at_outcome(combos, number),
     }
-    return dims, combos.count()
+    return dims, bound
 
 
 def ship_dimensions(dims: dict[str, DataFrame], bound: int) -> dict[str, DataFrame]:

@@ -117,3 +117,14 @@ def test_refresh_stops_before_writing_on_audit_failure(spark, scratch, monkeypat
     import os
 
     assert not os.path.exists(os.path.join(scratch, "fct_outcome"))
+
+
+def test_large_dimension_bound_switches_numbering(spark, monkeypatch):
+    import corral.plans.warehouse as wmod
+
+    monkeypatch.setattr(wmod, "SINGLE_TASK_NUMBERING_MAX_ROWS", 0)
+    dims, bound = wmod.small_dimensions(clean_outcomes(edge_feed(spark)))
+    monkeypatch.undo()
+    small, _ = wmod.small_dimensions(clean_outcomes(edge_feed(spark)))
+    for name in dims:
+        assert sorted(map(tuple, dims[name].collect()), key=str) == sorted(map(tuple, small[name].collect()), key=str)
