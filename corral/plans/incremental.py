@@ -20,15 +20,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corral.operators.dedup import Pref, first_per_key
 from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from corral.operators.keys import number_large
+from corral.operators.keys import number_large, number_small
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import (
     FACT_ORDER,
+    SINGLE_TASK_NUMBERING_MAX_ROWS,
     WAREHOUSE_TABLES,
     Warehouse,
     age_category,
@@ -104,8 +105,10 @@ def _extend_dimension(existing: DataFrame | None, incoming: DataFrame, key: str,
         start = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     else:
         start = 0
-    order = [F.col(c).asc_nulls_last() for c in natural]
-    return candidates.select((F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("long").alias(key), *natural)
+    candidates = cut_lineage(candidates, "new-dimension-rows")
+    number = number_small if candidates.count() <= SINGLE_TASK_NUMBERING_MAX_ROWS else number_large
+    numbered = number(candidates, key, natural)
+    return numbered.withColumn(key, F.col(key) + F.lit(start))
 
 
 def load_new_batches(feed: DataFrame, location: str) -> int:
