@@ -23,13 +23,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.operators.dedup import Pref, first_per_key
+from corral.operators.dedup import first_per_key
 from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from corral.operators.keys import number_large, number_small
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import (
     FACT_ORDER,
     SINGLE_TASK_NUMBERING_MAX_ROWS,
+    SURVIVOR_PREFS,
     WAREHOUSE_TABLES,
     Warehouse,
     age_category,
@@ -45,9 +46,6 @@ DIMENSION_KEYS = {
     "dim_rp_status": ("rp_status_id", ["rp_status", "sex"]),
     "dim_age_at_outcome": ("age_id", ["animal_type", "age_years"]),
 }
-SURVIVOR_PREFS = [Pref("outcome_date", descending=True)] + [
-    Pref(c) for c in ("name", "birth_date", "animal_type", "breed", "color")
-]
 ANIMAL_COLUMNS = ["animal_id", "name", "birth_date", "animal_type", "breed", "color"]
 
 

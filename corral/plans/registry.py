@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corral.plans.cleaning import clean_outcomes
-from corral.plans.warehouse import WAREHOUSE_SQL_CTES, dim_animal
+from corral.operators.dedup import preference_struct
+from corral.plans.warehouse import SURVIVOR_PREFS, WAREHOUSE_SQL_CTES
 
 REGISTRY_COLUMNS: tuple[str, ...] = (
     "animal_id", "name", "birth_date", "animal_type", "breed", "color", "updated_at",
@@ -21,13 +22,17 @@ def registry_animals_without_outcomes(registry: DataFrame, feed: DataFrame) -> D
 
 
 def feed_animals(feed: DataFrame) -> DataFrame:
-    """Each feed animal's surviving attributes with ``updated_at`` = its latest arrival time."""
-    clean = clean_outcomes(feed, keep=("received_at",))
-    survivors = dim_animal(clean)
-    arrival = clean.where(F.col("animal_id").isNotNull()).groupBy("animal_id").agg(
-        F.max("received_at").alias("updated_at")
+    """Each feed animal's surviving attributes with ``updated_at`` = its latest arrival time.
+
+    One aggregation per animal yields both (the survivor as the minimum of a
+    preference struct), reduced on the map side before the shuffle.
+    """
+    clean = clean_outcomes(feed, keep=("received_at",)).where(F.col("animal_id").isNotNull())
+    per_animal = clean.groupBy("animal_id").agg(
+        F.min(preference_struct(SURVIVOR_PREFS, ATTRIBUTES)).alias("best"),
+        F.max("received_at").alias("updated_at"),
     )
-    return survivors.join(arrival, "animal_id").select(*REGISTRY_COLUMNS)
+    return per_animal.select("animal_id", *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES], "updated_at")
 
 
 def merge_registry(registry: DataFrame, incoming: DataFrame) -> DataFrame:

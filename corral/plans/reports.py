@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from corral.plans.cleaning import NO_OUTCOME
 from corral.functions.dates import month_name_padded
-from corral.plans.warehouse import WAREHOUSE_SQL_CTES, Warehouse, age_category
+from corral.operators.dedup import preference_struct
+from corral.plans.warehouse import FACT_REQUIRED, SURVIVOR_PREFS, WAREHOUSE_SQL_CTES, Warehouse, age_category
 
 ADOPTION = "Adoption"
 
@@ -24,10 +25,28 @@ def counted_facts(wh: Warehouse) -> DataFrame:
 
 
 def animals_by_type(wh: Warehouse) -> DataFrame:
-    """Distinct animals with a real outcome per ``dim_animal`` type; a NULL type shows 0."""
+    """Distinct animals with a real outcome per ``dim_animal`` type; a NULL type shows 0.
+
+    Over stored tables: the animals of counted facts, semi-joined to ``dim_animal``.
+    Built from cleaned outcomes: one aggregation per animal carries both its
+    surviving row and whether any of its rows is a counted fact, so the feed is
+    read once and no two animal-sized tables are joined.
+    """
+    if not wh.is_stored:
+        counted = F.lit(True)
+        for c in FACT_REQUIRED:
+            counted = counted & F.col(c).isNotNull()
+        counted = (counted & (F.col("outcome_type") != NO_OUTCOME)).cast("int")
+        per_animal = (
+            wh.outcomes.where(F.col("animal_id").isNotNull())
+            .groupBy("animal_id")
+            .agg(F.min(preference_struct(SURVIVOR_PREFS, ("animal_type",))).alias("best"), F.max(counted).alias("counted"))
+        )
+        survivors = per_animal.where(F.col("counted") == 1).select(F.col("best.animal_type").alias("animal_type"))
+        return survivors.groupBy("animal_type").agg(F.count("animal_type").alias("animal_count"))
     animals = counted_facts(wh).select("animal_id").distinct()
-    counted = wh.dim_animal.join(animals, "animal_id", "left_semi")
-    return counted.groupBy("animal_type").agg(F.count("animal_type").alias("animal_count"))
+    counted_animals = wh.dim_animal.join(animals, "animal_id", "left_semi")
+    return counted_animals.groupBy("animal_type").agg(F.count("animal_type").alias("animal_count"))
 
 
 def facts_per_animal(wh: Warehouse) -> DataFrame:

@@ -35,19 +35,22 @@ SENIOR_MIN_AGE = 11
 FACT_REQUIRED: tuple[str, ...] = ("animal_id", "outcome_date", "animal_type", "age_years")
 
 
+# An animal's surviving row: its latest outcome, ties broken by the attributes ascending.
+SURVIVOR_PREFS = [Pref("outcome_date", descending=True)] + [
+    Pref(c) for c in ("name", "birth_date", "animal_type", "breed", "color")
+]
+
+
 def dim_animal(outcomes: DataFrame) -> DataFrame:
     """One row per animal: the attributes of its latest outcome row.
 
     Ties on the date are broken by name, birth date, type, breed and color
     ascending with NULLs last, so the survivor is repeatable.
     """
-    prefs = [Pref("outcome_date", descending=True)] + [
-        Pref(c) for c in ("name", "birth_date", "animal_type", "breed", "color")
-    ]
     return first_per_key(
         outcomes.where(F.col("animal_id").isNotNull()),
         ["animal_id"],
-        prefs,
+        SURVIVOR_PREFS,
         ["name", "birth_date", "animal_type", "breed", "color"],
     )
 
@@ -130,6 +133,10 @@ class Warehouse:
         self.outcomes = outcomes
         self._stored = stored
 
+    @property
+    def is_stored(self) -> bool:
+        return self._stored is not None
+
     @cached_property
     def _small(self) -> tuple[dict[str, DataFrame], int]:
         if self._stored is not None:

@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from corral.functions.tokens import null_tokens
-from corral.operators.dedup import Pref
+from corral.operators.dedup import preference_struct
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES, NO_OUTCOME, clean_outcomes, sql_null_token_value
 from corral.plans.registry import REGISTRY_COLUMNS, UPSERT_ANIMAL_REGISTRY_SQL, merge_registry
 from corral.plans.reports import ANIMALS_BY_TYPE_SQL
-from corral.plans.warehouse import FACT_REQUIRED
+from corral.plans.warehouse import FACT_REQUIRED, SURVIVOR_PREFS
 from corral.streaming import state_functions
 
 cloudpickle.register_pickle_by_value(state_functions)
@@ -180,17 +180,9 @@ def _replace_with(path: str):
     return write
 
 
-def _survivor_struct() -> F.Column:
+def _survivor_struct():
     """Struct whose minimum is an animal's surviving row: latest date, then attributes ascending."""
-    prefs = [Pref("outcome_date", descending=True)] + [
-        Pref(c) for c in ("name", "birth_date", "animal_type", "breed", "color")
-    ]
-    fields = []
-    for i, p in enumerate(prefs):
-        c = F.col(p.column)
-        fields.append(c.isNull().alias(f"n{i}"))
-        fields.append((-F.unix_date(c) if p.descending else c).alias(p.column if not p.descending else f"v{i}"))
-    return F.struct(*fields)
+    return preference_struct(SURVIVOR_PREFS, ("name", "birth_date", "animal_type", "breed", "color"))
 
 
 def stream_type_counts(feed: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
