@@ -31,3 +31,45 @@ def test_batch_quality_matches_brute_force(spark, data_root):
         assert r.quarantined_lines == int(g["bad"].sum())
         assert r.late_lines == int((g["delay"] > 7).sum())
         assert r.repeated_lines == int(g["repeat"].sum())
+
+
+def test_reconcile_statuses(spark):
+    import datetime as dt
+
+    from corral.plans.feed_quality import reconcile_feed_batches
+    from tests.edge_feed import FEED_SCHEMA, edge_rows
+
+    rows = edge_rows()
+    feed = spark.createDataFrame(
+        [r[:12] + (1, r[13]) for r in rows[:3]] + [r[:12] + (2, r[13]) for r in rows[3:5]] + [rows[5][:12] + (4, rows[5][13])],
+        FEED_SCHEMA,
+    )
+    when = dt.datetime(2022, 1, 1)
+    batches = spark.createDataFrame(
+        [(1, "a.csv", when, 3), (2, "b.csv", when, 5), (3, "c.csv", when, 1)],
+        "batch_id long, file_name string, delivered_at timestamp_ntz, declared_rows long",
+    )
+    got = {r.batch_id: (r.declared_rows, r.received_rows, r.status) for r in reconcile_feed_batches(batches, feed).collect()}
+    assert got == {1: (3, 3, "ok"), 2: (5, 2, "count_mismatch"), 3: (1, 0, "missing_file"), 4: (None, 1, "missing_manifest")}
+
+
+def test_late_lines_start_after_seven_days(spark):
+    import datetime as dt
+
+    from corral.plans.feed_quality import late_arrival_report
+    from tests.edge_feed import FEED_SCHEMA, edge_rows
+
+    base = edge_rows()[0]  # outcome 2021-05-01
+    arrivals = [dt.datetime(2021, 5, 8, 23, 59), dt.datetime(2021, 5, 9, 0, 0), dt.datetime(2021, 5, 1, 20, 0)]
+    rows = [base[:12] + (7, a) for a in arrivals] + [base[:2] + ("not recorded",) + base[3:12] + (7, arrivals[0])]
+    r = late_arrival_report(spark.createDataFrame(rows, FEED_SCHEMA)).first()
+    assert (r.line_count, r.dated_lines, r.late_lines, r.max_delay_days) == (4, 3, 1, 8)
+
+
+def test_not_null_audit_lists_all_four_columns(spark):
+    from corral.plans.cleaning import clean_outcomes
+    from corral.plans.feed_quality import audit_not_null
+    from tests.edge_feed import edge_feed
+
+    got = {r.column_name: r.null_rows for r in audit_not_null(clean_outcomes(edge_feed(spark))).collect()}
+    assert got == {"animal_id": 0, "outcome_date": 0, "animal_type": 0, "age_years": 0}

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from corral.plans import registry as registry_plans
@@ -44,7 +46,17 @@ def test_clean_lines_exactly_once_across_restarts(spark, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_daily_counts_close_and_set_late_lines_aside(spark, scratch):
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
+def test_daily_counts_close_and_set_late_lines_aside(spark, scratch, zone):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _daily_counts_case(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def _daily_counts_case(spark, scratch):
     landing = os.path.join(scratch, "landing")
     base = edge_rows()[0]  # outcome 2021-05-01
     day = dt.datetime(2021, 5, 1)
