@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corral.functions.dates import age_in_years, parse_written_date
 from corral.functions.text import split_token
 from corral.functions.tokens import sql_null_token_value
+from corral.operators.columns import drop_columns, fill_nulls, replace_columns
 from corral.sources.feed import ingest_outcome_feed
 
 # Column order of cleaned outcome rows (the staged ``outcomes`` table).
@@ -34,26 +35,18 @@ def clean_outcomes(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     t = ingest_outcome_feed(feed)
     sex_text = F.col("sex_upon_outcome")
-    dated = t.select(
-        "*",
-        parse_written_date("date_time").alias("_outcome_date"),
-        parse_written_date("birth_date").alias("_birth_date"),
-    )
-    return dated.select(
-        F.col("animal_id"),
-        F.col("name"),
-        F.col("_outcome_date").alias("outcome_date"),
-        F.col("_birth_date").alias("birth_date"),
-        F.coalesce(F.col("outcome_type"), F.lit(NO_OUTCOME)).alias("outcome_type"),
-        F.coalesce(F.col("outcome_subtype"), F.lit(NO_OUTCOME)).alias("outcome_subtype"),
-        F.col("animal_type"),
-        F.coalesce(split_token(sex_text, 1), F.lit(UNKNOWN)).alias("sex"),
-        age_in_years("_outcome_date", "_birth_date").alias("age_years"),
-        F.coalesce(split_token(sex_text, 0), F.lit(UNKNOWN)).alias("rp_status"),
-        F.col("breed"),
-        F.col("color"),
-        *[F.col(c) for c in keep],
-    )
+    derived = replace_columns(t, {
+        "outcome_date": parse_written_date("date_time"),
+        "birth_date": parse_written_date("birth_date"),
+        "rp_status": split_token(sex_text, 0),
+        "sex": split_token(sex_text, 1),
+    })
+    derived = replace_columns(derived, {"age_years": age_in_years("outcome_date", "birth_date")})
+    derived = drop_columns(derived, ["date_time", "month_year", "age_upon_outcome", "sex_upon_outcome"])
+    filled = fill_nulls(derived, {
+        "outcome_type": NO_OUTCOME, "outcome_subtype": NO_OUTCOME, "rp_status": UNKNOWN, "sex": UNKNOWN,
+    })
+    return filled.select(*CLEAN_COLUMNS, *keep)
 
 
 # --- The same cleaning stated in DuckDB SQL, used to test the Spark plan. -------------------

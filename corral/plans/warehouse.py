@@ -194,16 +194,6 @@ class Warehouse:
         return {"outcomes": self.outcomes, **self.dims, "fct_outcome": self.fct_outcome}
 
 
-def build_dimensions(outcomes: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "dim_animal": dim_animal(outcomes),
-        "dim_outcome_type": dim_outcome_type(outcomes),
-        "dim_outcome_date": dim_outcome_date(outcomes),
-        "dim_rp_status": dim_rp_status(outcomes),
-        "dim_age_at_outcome": dim_age_at_outcome(outcomes),
-    }
-
-
 # Largest table numbered by a single-task window; larger ones use range partitions.
 SINGLE_TASK_NUMBERING_MAX_ROWS = 5_000_000
 # Natural-key columns of the four small dimensions, reduced together in one pass.
