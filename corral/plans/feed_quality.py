@@ -228,3 +228,29 @@ def feed_batch_quality(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
         (F.col("quarantined_lines") / F.col("line_count")).alias("quarantined_share"),
         (F.col("repeated_lines") / F.col("line_count")).alias("repeated_share"),
     )
+
+
+_KEY = ", ".join(FEED_COLUMNS)
+
+FEED_BATCH_QUALITY_SQL = f"""
+WITH f AS (
+  SELECT batch_id,
+         CASE WHEN ({sql_null_token_value('animal_id')}) IS NULL OR ({sql_null_token_value('animal_type')}) IS NULL
+                   OR {sql_written_date('date_time')} IS NULL OR {sql_written_date('birth_date')} IS NULL
+              THEN 1 ELSE 0 END AS quarantined,
+         datediff('day', {sql_written_date('date_time')}, CAST(received_at AS DATE)) AS delay
+  FROM outcome_feed),
+per_file AS (
+  SELECT batch_id, count(*) AS line_count, CAST(sum(quarantined) AS BIGINT) AS quarantined_lines,
+         count(*) FILTER (WHERE delay > 7) AS late_lines
+  FROM f GROUP BY batch_id),
+pe AS (SELECT {_KEY}, batch_id, count(*) AS n, min(received_at) AS fh FROM outcome_feed GROUP BY ALL),
+flagged AS (
+  SELECT batch_id, n,
+         CASE WHEN {{'t': fh, 'b': batch_id}} = min({{'t': fh, 'b': batch_id}}) OVER (PARTITION BY {_KEY})
+              THEN 1 ELSE 0 END AS is_first
+  FROM pe),
+r AS (SELECT batch_id, CAST(sum(n - is_first) AS BIGINT) AS repeated_lines FROM flagged GROUP BY batch_id)
+SELECT p.batch_id, p.line_count, p.quarantined_lines, r.repeated_lines, p.late_lines,
+       p.quarantined_lines / p.line_count AS quarantined_share, r.repeated_lines / p.line_count AS repeated_share
+FROM per_file p JOIN r ON p.batch_id = r.batch_id"""

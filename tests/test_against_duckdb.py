@@ -56,6 +56,7 @@ CASES = {
     "column_null_profile": (jobs.column_null_profile, feed_quality.COLUMN_NULL_PROFILE_SQL),
     "reconcile_feed_batches": (jobs.reconcile_feed_batches, feed_quality.RECONCILE_FEED_BATCHES_SQL),
     "validate_outcome_feed": (jobs.validate_outcome_feed, feed_quality.VALIDATE_OUTCOME_FEED_SQL),
+    "feed_batch_quality": (jobs.feed_batch_quality, feed_quality.FEED_BATCH_QUALITY_SQL),
     "registry_animals_without_outcomes": (
         jobs.registry_animals_without_outcomes, registry.REGISTRY_ANIMALS_WITHOUT_OUTCOMES_SQL),
     "upsert_animal_registry": (jobs.upsert_animal_registry, registry.UPSERT_ANIMAL_REGISTRY_SQL),
