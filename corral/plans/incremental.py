@@ -37,7 +37,7 @@ from corral.plans.warehouse import (
     dim_outcome_date,
     fact_rows,
 )
-from corral.session import cut_lineage, table_path
+from corral.session import cut_lineage, intermediate_tables, table_path
 
 LOG = "loaded_batches"
 DIMENSION_KEYS = {
@@ -111,6 +111,11 @@ def _extend_dimension(existing: DataFrame | None, incoming: DataFrame, key: str,
 
 def load_new_batches(feed: DataFrame, location: str) -> int:
     """Load the feed's batch ids that no committed run has loaded; returns the run number (0 if none)."""
+    with intermediate_tables(feed.sparkSession):
+        return _load_new_batches(feed, location)
+
+
+def _load_new_batches(feed: DataFrame, location: str) -> int:
     spark = feed.sparkSession
     last = _last_run(spark, location)
     loaded = committed_runs(spark, location).select("batch_id")

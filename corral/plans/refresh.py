@@ -30,7 +30,7 @@ from corral.plans.warehouse import (
     ship_dimensions,
     small_dimensions,
 )
-from corral.session import cut_lineage, run_together, table_path
+from corral.session import cut_lineage, intermediate_tables, run_together, table_path
 
 # Natural and surrogate keys each star table must hold unique (and, for surrogate keys, non-NULL).
 NATURAL_KEYS = {
@@ -120,6 +120,13 @@ def audit_star(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
     """Rebuild all seven tables under ``location``; returns (table_name, row_count) per table."""
+    spark = feed.sparkSession
+    with intermediate_tables(spark):
+        _refresh(feed, location)
+    return table_counts(spark, location)
+
+
+def _refresh(feed: DataFrame, location: str) -> None:
     spark = feed.sparkSession
     staging = table_path(location, "outcomes")
     clean_outcomes(feed).write.mode("overwrite").parquet(staging)
@@ -149,7 +156,6 @@ def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
         (lambda n=name, df=df: df.write.mode("overwrite").parquet(table_path(location, f"reports/{n}")))
         for name, df in outputs.items()
     ])
-    return table_counts(spark, location)
 
 
 def table_counts(spark: SparkSession, location: str) -> DataFrame:

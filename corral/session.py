@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextvars
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +55,37 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    written = _written_here.get()
+    if written is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Lineage-cut tables written inside the innermost ``intermediate_tables`` block.
+_written_here: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("corral_written_here", default=None)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the lineage-cut tables written inside it.
+
+    For jobs whose results do not read those tables (they store their own
+    output); only folders created by ``cut_lineage`` in this block are removed.
+    """
+    written: list[str] = []
+    token = _written_here.set(written)
+    try:
+        yield
+    finally:
+        _written_here.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in written:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 T = TypeVar("T")
 
 
@@ -69,7 +98,8 @@ def run_together(actions: Sequence[Callable[[], T]], max_parallel: int = 8) -> l
     if len(actions) <= 1:
         return [a() for a in actions]
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
-        futures = [pool.submit(a) for a in actions]
+        # Each thread runs in a copy of the caller's context, so scratch tracking follows it.
+        futures = [pool.submit(contextvars.copy_context().run, a) for a in actions]
         return [f.result() for f in futures]
 
 

@@ -128,3 +128,15 @@ def test_large_dimension_bound_switches_numbering(spark, monkeypatch):
     small, _ = wmod.small_dimensions(clean_outcomes(edge_feed(spark)))
     for name in dims:
         assert sorted(map(tuple, dims[name].collect()), key=str) == sorted(map(tuple, small[name].collect()), key=str)
+
+
+def test_refresh_leaves_no_intermediate_tables(spark, scratch):
+    import os
+
+    from corral.session import checkpoint_root
+
+    root = os.path.join(checkpoint_root(spark), "corral")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    refresh_warehouse(edge_feed(spark), scratch)
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert after == before
