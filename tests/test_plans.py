@@ -49,3 +49,15 @@ def test_reports_read_only_needed_columns(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scans and all("breed" not in line and "color" not in line for line in scans)
+
+
+def test_per_animal_aggregations_reduce_before_the_shuffle(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for job in (jobs.animals_by_type, jobs.registry_changes, jobs.outcome_transitions, jobs.days_between_outcomes):
+        text = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+        lines = text.splitlines()
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(animal_id" in line]
+        assert exchanges, job.__name__
+        # rows reach the first exchange on animal_id already reduced: through an aggregate or a group limit
+        below = " ".join(lines[exchanges[0] + 1: exchanges[0] + 3])
+        assert "Aggregate" in below or "WindowGroupLimit" in below, (job.__name__, below)
