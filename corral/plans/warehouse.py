@@ -19,7 +19,7 @@ from corral.operators.dedup import Pref, first_per_key
 from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from corral.operators.keys import number_large, number_small
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES
-from corral.session import cut_lineage
+from corral.session import cut_lineage, run_together
 
 STAR_TABLES: tuple[str, ...] = (
     "dim_animal", "dim_outcome_type", "dim_outcome_date", "dim_rp_status",
@@ -141,7 +141,7 @@ class Warehouse:
     def _small(self) -> tuple[dict[str, DataFrame], int]:
         if self._stored is not None:
             dims = {n: self._stored[n] for n in ("dim_outcome_type", "dim_outcome_date", "dim_rp_status", "dim_age_at_outcome")}
-            return dims, max(d.count() for d in dims.values())
+            return dims, max(run_together([d.count for d in dims.values()]))
         return small_dimensions(self.outcomes)
 
     @cached_property
