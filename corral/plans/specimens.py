@@ -156,3 +156,26 @@ FROM (SELECT {v} AS v FROM specimen_sheet)"""
 
 
 INFER_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(_sql_infer(c, i + 1) for i, c in enumerate(SHEET_COLUMNS))
+
+
+# The standardized sheet for the specimen table's own column types (numeric: legs through lone;
+# boolean: nocturnal; the rest text), in DuckDB SQL.
+_SHEET_NUMERIC = ("legs", "mass_g", "wingspan_cm", "lifespan_years", "constant", "lone")
+
+
+def _standardized_sheet_sql() -> str:
+    values = ", ".join(
+        f"TRY_CAST({sql_null_token_value(c)} AS DOUBLE) AS {c}" if c in _SHEET_NUMERIC
+        else f"CAST(lower({sql_null_token_value(c)}) AS BOOLEAN) AS {c}" if c == "nocturnal"
+        else f"{sql_null_token_value(c)} AS {c}"
+        for c in SHEET_COLUMNS
+    )
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in _SHEET_NUMERIC)
+    out = ", ".join(
+        f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} END AS {c}" if c in _SHEET_NUMERIC else c
+        for c in SHEET_COLUMNS
+    )
+    return f"WITH v AS (SELECT {values} FROM specimen_sheet), s AS (SELECT {stats} FROM v)\nSELECT {out} FROM v, s"
+
+
+STANDARDIZE_SPECIMEN_SHEET_SQL = _standardized_sheet_sql()

@@ -65,6 +65,7 @@ CASES = {
     "standardize_measures": (jobs.standardize_measures, specimens.STANDARDIZE_MEASURES_SQL),
     "standardize_within_species": (jobs.standardize_within_species, specimens.STANDARDIZE_WITHIN_SPECIES_SQL),
     "infer_column_types": (jobs.infer_column_types, specimens.INFER_COLUMN_TYPES_SQL),
+    "standardize_specimen_sheet": (jobs.standardize_specimen_sheet, specimens.STANDARDIZE_SPECIMEN_SHEET_SQL),
     "ingest_outcome_feed": (jobs.ingest_outcome_feed, feed_source.INGEST_OUTCOME_FEED_SQL),
     "write_outcomes_by_year": (jobs.write_outcomes_by_year, tables.WRITE_OUTCOMES_BY_YEAR_SQL),
     "refresh_warehouse": (jobs.refresh_warehouse, refresh.REFRESH_WAREHOUSE_SQL),
