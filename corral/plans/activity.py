@@ -163,7 +163,8 @@ def outcome_after_adoption(clean: DataFrame) -> DataFrame:
     dated = clean.where(F.col("animal_id").isNotNull() & F.col("outcome_date").isNotNull())
     days = dated.groupBy("animal_id", "outcome_date").agg(
         F.max((F.col("outcome_type") == ADOPTION).cast("int")).alias("adopted"),
-        F.min("outcome_type").alias("first_type"),
+        # The few outcome types of one day; a set keeps the aggregation hash-based.
+        F.array_min(F.collect_set("outcome_type")).alias("first_type"),
     )
     w = Window.partitionBy("animal_id").orderBy("outcome_date")
     nxt = days.select(
