@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.llm.text import SPACED_WORD, bind, fresh_names, words
+from corral.llm.text import bind, fresh_names, words
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -85,8 +85,8 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     # Each list is a column of its own, so Spark computes it once for all measures.
     listed = docs.select(
         *kept,
-        words(body, SPACED_WORD).alias(word_list),
-        F.filter(F.split(body, "\n", -1), lambda x: x.rlike(SPACED_WORD)).alias(line_list),
+        words(body).alias(word_list),
+        F.filter(F.split(body, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias(line_list),
         F.regexp_count(body, F.lit(r"[#*$%&|<>]")).alias(symbols),
     ).withColumn(window_list, _window_hashes(word))
     n_words, n_lines = F.size(word).cast("long"), F.size(line).cast("long")

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALNUM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between words: white space, or every ASCII character but letters and digits.
+SPACE = r"[\x20\x09-\x0D]+"
+PUNCTUATION = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def words(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` in the whole text; no words for a NULL text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
+def words(text: Column, between: str = SPACE) -> Column:
+    """The words of the whole text, in order; none for a NULL text."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), between, -1), "")
 
 
 def fold_ascii(word: Column) -> Column:
