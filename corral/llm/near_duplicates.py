@@ -146,12 +146,25 @@ def _verify(pairs: DataFrame, outlines: DataFrame, sets: DataFrame, percent: int
     return both.where(_similar(shared, F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b")
 
 
+def _may_meet(place: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether a similar pair of these sizes can have its first shared n-gram at this place of a set.
+
+    Sets that share x n-grams share one among the first size - x + 1 of each.
+    """
+    return (100 + percent) * (size - place) >= percent * (size + other_size)
+
+
 def _one_each(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pair each set with one other: the first set of a prefix n-gram, that of most of its n-grams."""
-    heads = prefixes.groupBy("gram").agg(F.min(F.struct("size", "set_key")).alias("head"))
+    """Pair each set with one other, the likely centre of its group.
+
+    In a group of near copies what all share comes first in the set that was changed least;
+    of those sets a set gets the one that most of its n-grams name.
+    """
+    heads = prefixes.groupBy("gram").agg(F.min(F.struct("place", "size", "set_key")).alias("head"))
     votes = (
         prefixes.join(heads, "gram")
-        .where((F.col("set_key") != F.col("head.set_key")) & (100 * F.col("head.size") >= percent * F.col("size")))
+        .where(F.col("set_key") != F.col("head.set_key"))
+        .where(_may_meet(F.col("place"), F.col("size"), F.col("head.size"), percent))
         .groupBy(F.col("set_key").alias("a"), F.col("head.set_key").alias("b"))
         .count()
     )
@@ -165,19 +178,17 @@ def _across(prefixes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     )
     mixed = rows.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     rows = cut_lineage(rows.join(mixed.select("gram"), "gram", "left_semi"), "mixed-prefixes")
-    groups = rows.select("gram", "label").distinct()
-    x, y = groups.alias("x"), groups.alias("y")
-    meet = x.join(y, F.col("x.gram") == F.col("y.gram")).where("x.label < y.label")
-    meet = meet.select("x.gram", F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b"))
     side = lambda of: rows.select("gram", *[F.col(c).alias(f"{c}_{of}") for c in ("label", "set_key", "size", "place")])
-    before = F.least("place_a", "place_b")
-    after = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    # b is the smaller set; its first shared n-gram comes early enough for a partner of its own size.
+    smaller = side("b").where(_may_meet(F.col("place_b"), size_b, size_b, percent))
     return (
-        meet.join(side("a"), ["gram", "label_a"])
-        .join(side("b"), ["gram", "label_b"])
-        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .where(_similar(before + after, F.col("size_a"), F.col("size_b"), percent))
-        .select(F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b"))
+        side("a")
+        .join(smaller, "gram")
+        .where("label_a != label_b and (size_b < size_a or size_b = size_a and set_key_b < set_key_a)")
+        .where(100 * size_b >= percent * size_a)
+        .where(_may_meet(F.col("place_a"), size_a, size_b, percent) & _may_meet(F.col("place_b"), size_b, size_a, percent))
+        .select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b"))
         .distinct()
     )
 
