@@ -129,8 +129,8 @@ def _similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Co
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def _verify(pairs: DataFrame, outlines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys that are similar."""
+def _verify(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys that are similar. Only sets still in question are built in full."""
     side = lambda table, of, *columns: table.select(F.col("set_key").alias(of), *[F.col(c).alias(f"{c}_{of}") for c in columns])
     shared_at_most = F.aggregate(
         F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x
@@ -141,6 +141,10 @@ def _verify(pairs: DataFrame, outlines: DataFrame, sets: DataFrame, percent: int
         .where(_similar(shared_at_most, F.col("size_a"), F.col("size_b"), percent))
         .select("a", "b")
     )
+    possible = cut_lineage(possible, "possible-pairs")
+    ends = possible.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    texts = docs.join(outlines.join(ends, "set_key").select("doc_id", "set_key"), "doc_id").select("set_key", "text")
+    sets = cut_lineage(texts.mapInArrow(_full_sets(n), "set_key long, grams array<bigint>"), "full-sets")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     both = possible.join(side(sets, "a", "grams"), "a").join(side(sets, "b", "grams"), "b")
     return both.where(_similar(shared, F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b")
@@ -220,11 +224,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
 
     outlines = members.groupBy("set_key").agg(F.first("size").alias("size"), F.first("parts").alias("parts"), F.min("doc_id").alias("doc_id"))
     outlines = cut_lineage(outlines.join(prefixes.select("set_key"), "set_key", "left_semi"), "set-outlines")
-    texts = docs.join(outlines.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
-    sets = cut_lineage(texts.mapInArrow(_full_sets(n), "set_key long, grams array<bigint>"), "full-sets")
 
-    links = cut_lineage(_verify(_one_each(prefixes, percent), outlines, sets, percent), "first-links")
-    more = _verify(_across(prefixes, smallest_reachable(links), percent), outlines, sets, percent)
+    links = cut_lineage(_verify(_one_each(prefixes, percent), outlines, docs, n, percent), "first-links")
+    more = _verify(_across(prefixes, smallest_reachable(links), percent), outlines, docs, n, percent)
     labels = smallest_reachable(links.unionByName(cut_lineage(more, "more-links")))
 
     labelled = members.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
