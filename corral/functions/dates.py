@@ -15,9 +15,9 @@ _TIME_12H = r"(?:0?\d|1[0-2]):[0-5]\d(?::[0-5]\d)? [AaPp][Mm]"
 _OFFSET = r"(?:Z|[+-]\d{2}:?\d{2})"
 
 # ISO date, optionally followed by a T- or space-separated time and an offset.
-ISO_DATE = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:[T ]{_TIME_24H}{_OFFSET}?)?$"
+ISO_DATE = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:[T ]{_TIME_24H}{_OFFSET}?)?\z"
 # M/D/YYYY or D/M/YYYY with one- or two-digit parts and an optional 12- or 24-hour time.
-SLASH_DATE = rf"^(\d{{1,2}})/(\d{{1,2}})/(\d{{4}})(?: (?:{_TIME_12H}|{_TIME_24H}))?$"
+SLASH_DATE = rf"^(\d{{1,2}})/(\d{{1,2}})/(\d{{4}})(?: (?:{_TIME_12H}|{_TIME_24H}))?\z"
 
 
 def parse_written_date(col: Column | str) -> Column:

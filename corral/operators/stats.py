@@ -7,6 +7,7 @@ come out as NULL, never NaN.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from corral.operators.smalls import small_side
 
 def clean_number(df: DataFrame, name: str) -> Column:
     """The column as double with NaN turned into NULL."""
-    c = F.col(name).cast("double")
+    c = F.col(f"`{name}`").cast("double")
     t = df.schema[name].dataType
     if isinstance(t, (DoubleType, FloatType)):
         return F.when(~F.isnan(c), c)
@@ -55,7 +56,7 @@ def apply_columns(
 
 def zscore(x: Column, s: dict[str, float | None]) -> Column:
     mean, sd = s["mean"], s["sd"]
-    if mean is None or sd is None or sd == 0:
+    if mean is None or sd is None or not 0 < sd < math.inf:
         return F.lit(None).cast("double")
     return ((x - F.lit(mean)) / F.lit(sd)).cast("double")
 
@@ -89,5 +90,5 @@ def standardize_within(df: DataFrame, group: str, columns: Sequence[str], suffix
     out = {}
     for c in columns:
         x, m, s = clean_number(df, c), F.col(f"_m_{c}"), F.col(f"_s_{c}")
-        out[f"{c}{suffix}"] = F.when(s > 0, (x - m) / s)
+        out[f"{c}{suffix}"] = F.when((s > 0) & (s < math.inf), (x - m) / s)  # NaN counts as larger than infinity
     return joined.withColumns(out).drop("_g", *[f"_m_{c}" for c in columns], *[f"_s_{c}" for c in columns])

@@ -5,19 +5,20 @@ Storage layout under ``location`` (all parquet):
 * ``loaded_batches``  batch ids with the run that loaded them; a run's rows here
   are its commit record, written last
 * ``outcomes``, ``fct_outcome`` and the four keyed dimensions: append-only, one
-  ``run=<k>`` partition per run
-* ``dim_animal``: one complete snapshot per run (``run=<k>``), because an
+  ``attempt=<id>`` partition per run
+* ``dim_animal``: one complete snapshot per run (``attempt=<id>``), because an
   animal's surviving row can change when newer lines arrive; it carries the
   survivor's outcome date so the next run can merge without rereading history
 
-Readers see only committed runs. A run that stops part way leaves partitions
-that no reader sees; the next run gets the same run number and replaces exactly
-those partitions, so no batch is lost or loaded twice. Keys already given never
+Every attempt at a run writes partitions of its own, and the log names the attempt
+that finished. What a stopped attempt has left is never read, whatever the next one
+loads, so no batch is lost or loaded twice. Keys already given never
 change: new dimension rows and facts are numbered after the current maximum.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,27 +50,34 @@ DIMENSION_KEYS = {
 ANIMAL_COLUMNS = ["animal_id", "name", "birth_date", "animal_type", "breed", "color"]
 
 
+TABLE_SCHEMAS = {
+    "outcomes": "animal_id string, name string, outcome_date date, birth_date date, outcome_type string, "
+    "outcome_subtype string, animal_type string, sex string, age_years long, rp_status string, breed string, color string",
+    "dim_animal": "animal_id string, name string, birth_date date, animal_type string, breed string, color string, "
+    "survivor_outcome_date date",
+    "dim_outcome_type": "outcome_type_id long, outcome_type string, outcome_subtype string",
+    "dim_outcome_date": "outcome_date_id long, outcome_date date, outcome_day int, outcome_month string, "
+    "outcome_year int, outcome_weekday string",
+    "dim_rp_status": "rp_status_id long, rp_status string, sex string",
+    "dim_age_at_outcome": "age_id long, animal_type string, age_years long, age_category string",
+    "fct_outcome": "outcome_id long, animal_id string, outcome_date_id long, outcome_type_id long, age_id long, rp_status_id long",
+}
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_run(df: DataFrame, location: str, name: str, run: int) -> None:
-    (
-        df.withColumn("run", F.lit(run))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run")
-        .parquet(table_path(location, name))
-    )
+def _write_attempt(df: DataFrame, location: str, name: str, attempt: str) -> None:
+    df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").parquet(table_path(location, name))
 
 
 def committed_runs(spark: SparkSession, location: str) -> DataFrame:
-    path = table_path(location, LOG)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "batch_id long, run int")
-    return spark.read.parquet(path)
+    """The log: batch_id, run, attempt."""
+    path, schema = table_path(location, LOG), "batch_id long, run int, attempt string"
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _last_run(spark: SparkSession, location: str) -> int:
@@ -77,19 +85,20 @@ def _last_run(spark: SparkSession, location: str) -> int:
     return int(last) if last is not None else 0
 
 
-def _committed(spark: SparkSession, location: str, name: str, last_run: int, schema: str | None = None) -> DataFrame:
-    path = table_path(location, name)
-    if last_run == 0 or not _exists(spark, path):
-        return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(path).where(F.col("run") <= last_run).drop("run")
+def _committed(spark: SparkSession, location: str, name: str, run: int | None = None) -> DataFrame:
+    """The table's rows of all committed runs or of one, with its declared columns; empty before the first run."""
+    path, schema = table_path(location, name), TABLE_SCHEMAS[name]
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    attempts = committed_runs(spark, location).where(F.lit(run is None) | (F.col("run") == run)).select("attempt").distinct()
+    return spark.read.schema(f"{schema}, attempt string").parquet(path).join(attempts, "attempt", "left_semi").drop("attempt")
 
 
 def read_incremental_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """The committed state of an incrementally loaded warehouse."""
     last = _last_run(spark, location)
-    t = {n: _committed(spark, location, n, last) for n in WAREHOUSE_TABLES if n != "dim_animal"}
-    animals = spark.read.parquet(table_path(location, "dim_animal")).where(F.col("run") == last)
-    t["dim_animal"] = animals.select(*ANIMAL_COLUMNS)
+    t = {n: _committed(spark, location, n) for n in WAREHOUSE_TABLES if n != "dim_animal"}
+    t["dim_animal"] = _committed(spark, location, "dim_animal", last).select(*ANIMAL_COLUMNS)
     return Warehouse(t["outcomes"], stored=t)
 
 
@@ -123,14 +132,14 @@ def _load_new_batches(feed: DataFrame, location: str) -> int:
     new_count = new_ids.count()
     if new_count == 0:
         return 0
-    run = last + 1
+    run, attempt = last + 1, uuid.uuid4().hex
     ids = F.broadcast(new_ids) if new_count <= BROADCAST_MAX_ROWS else new_ids
     fresh = cut_lineage(clean_outcomes(feed.join(ids, "batch_id", "left_semi")))
-    _write_run(fresh, location, "outcomes", run)
+    _write_attempt(fresh, location, "outcomes", attempt)
 
     dims = {}
     for name, (key, natural) in DIMENSION_KEYS.items():
-        existing = _committed(spark, location, name, last)
+        existing = _committed(spark, location, name)
         source = fresh if name != "dim_outcome_date" else fresh.where(F.col("outcome_date").isNotNull())
         added = _extend_dimension(existing, source, key, natural)
         if name == "dim_outcome_date":
@@ -140,31 +149,31 @@ def _load_new_batches(feed: DataFrame, location: str) -> int:
         if name == "dim_age_at_outcome":
             added = added.withColumn("age_category", age_category(F.col("animal_type"), F.col("age_years")))
         added = cut_lineage(added)
-        _write_run(added, location, name, run)
+        _write_attempt(added, location, name, attempt)
         dims[name] = added if existing is None else existing.unionByName(added)
 
     previous = None
     if last:
-        previous = spark.read.parquet(table_path(location, "dim_animal")).where(F.col("run") == last).drop("run")
+        previous = _committed(spark, location, "dim_animal", last)
     candidates = fresh.where(F.col("animal_id").isNotNull()).select(*ANIMAL_COLUMNS, "outcome_date")
     if previous is not None:
         candidates = candidates.unionByName(
             previous.select(*ANIMAL_COLUMNS, F.col("survivor_outcome_date").alias("outcome_date"))
         )
     survivors = first_per_key(candidates, ["animal_id"], SURVIVOR_PREFS, ANIMAL_COLUMNS[1:] + ["outcome_date"])
-    _write_run(survivors.withColumnRenamed("outcome_date", "survivor_outcome_date"), location, "dim_animal", run)
+    _write_attempt(survivors.withColumnRenamed("outcome_date", "survivor_outcome_date"), location, "dim_animal", attempt)
 
     shipped = {n: broadcast_if_small(d) for n, d in dims.items()}
     new_facts = fact_rows(fresh, shipped)
-    existing_facts = _committed(spark, location, "fct_outcome", last)
+    existing_facts = _committed(spark, location, "fct_outcome")
     start = existing_facts.agg(F.coalesce(F.max("outcome_id"), F.lit(0))).first()[0] if existing_facts is not None else 0
     numbered = number_large(new_facts, "outcome_id", list(FACT_ORDER)).withColumn(
         "outcome_id", F.col("outcome_id") + F.lit(start)
     )
-    _write_run(numbered, location, "fct_outcome", run)
+    _write_attempt(numbered, location, "fct_outcome", attempt)
 
     # Commit: recording the batch ids makes everything written for this run visible.
-    _write_run(new_ids, location, LOG, run)
+    _write_attempt(new_ids.withColumn("run", F.lit(run)), location, LOG, attempt)
     return run
 
 

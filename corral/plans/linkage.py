@@ -2,13 +2,8 @@
 
 Two ids are linked when some clean row of each carries the same signature
 (name, birth date, breed), compared exactly; groups are the transitive closure.
-The closure is computed as connected components of the id-signature graph by
-min-label propagation: every round, each signature takes the smallest label of
-its ids, then each id the smallest label of its signatures. Labels start as the
-ids themselves, so a converged label is the smallest id of its group. Each round
-is two grouped aggregations (reduced on the map side, so a signature shared by
-very many ids costs nothing extra) and its result is stored to cut the lineage.
-No pairs of ids are ever produced.
+Each id is linked to the smallest id of every signature it carries, so no pairs of ids are
+ever produced, and the links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -16,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corral.operators.components import smallest_reachable
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES
 from corral.session import cut_lineage
 
 SIGNATURE: tuple[str, ...] = ("name", "birth_date", "breed")
-MAX_ROUNDS = 200
 
 
 def signature_edges(clean: DataFrame) -> DataFrame:
@@ -30,21 +25,12 @@ def signature_edges(clean: DataFrame) -> DataFrame:
     return clean.where(cond).select("animal_id", *SIGNATURE).distinct()
 
 
-def connected_ids(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_ids(edges: DataFrame) -> DataFrame:
     """(animal_id, label) where label is the smallest id connected to it through shared signatures."""
     edges = cut_lineage(edges, "linkage-edges")
-    labels = edges.select("animal_id", F.col("animal_id").alias("label")).distinct()
-    for _ in range(max_rounds):
-        by_signature = edges.join(labels, "animal_id").groupBy(*SIGNATURE).agg(F.min("label").alias("label"))
-        relabelled = edges.join(by_signature, list(SIGNATURE)).groupBy("animal_id").agg(F.min("label").alias("label"))
-        relabelled = cut_lineage(relabelled, "linkage-labels")
-        changed = relabelled.join(labels.withColumnRenamed("label", "old"), "animal_id").where(
-            F.col("label") < F.col("old")
-        )
-        labels = relabelled
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"signature groups did not settle within {max_rounds} rounds")
+    firsts = edges.groupBy(*SIGNATURE).agg(F.min("animal_id").alias("b"))
+    links = edges.join(firsts, list(SIGNATURE)).select(F.col("animal_id").alias("a"), "b")
+    return smallest_reachable(links).withColumnRenamed("node", "animal_id")
 
 
 def link_reentered_animals(clean: DataFrame) -> DataFrame:

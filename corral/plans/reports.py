@@ -209,18 +209,16 @@ def top_names_by_type(wh: Warehouse, k: int = 5) -> DataFrame:
 # --- The same reports in DuckDB SQL over the warehouse CTEs. ---------------------------------
 
 _W = f"WITH {WAREHOUSE_SQL_CTES}"
-_COUNTED = """counted AS (
-  SELECT f.* FROM fct_outcome f JOIN dim_outcome_type t ON f.outcome_type_id = t.outcome_type_id
-  WHERE t.outcome_type <> '-')"""
+# Outcomes that count: complete rows whose type is known.
+_COUNTED = "counted AS (SELECT animal_id FROM complete_rows WHERE outcome_type != '-')"
 
 ANIMALS_BY_TYPE_SQL = f"""{_W}, {_COUNTED}
-SELECT da.animal_type, count(da.animal_type) AS animal_count
-FROM (SELECT DISTINCT animal_id FROM counted) c JOIN dim_animal da ON da.animal_id = c.animal_id
-GROUP BY da.animal_type"""
+SELECT animal_type, count(animal_type) AS animal_count FROM dim_animal
+WHERE animal_id IN (FROM counted) GROUP BY ALL"""
 
 REPEAT_ANIMALS_SQL = f"""{_W}, {_COUNTED}
-SELECT count(*) AS animal_count FROM (
-  SELECT animal_id FROM counted GROUP BY animal_id HAVING count(DISTINCT outcome_id) > 1)"""
+SELECT count(*) - count(DISTINCT animal_id) AS animal_count FROM (
+  SELECT animal_id FROM counted QUALIFY row_number() OVER (PARTITION BY animal_id) <= 2)"""
 
 OUTCOME_COUNT_HISTOGRAM_SQL = f"""{_W}, {_COUNTED}
 SELECT n AS outcomes_per_animal, count(*) AS animal_count
@@ -232,10 +230,8 @@ FROM fct_outcome f JOIN dim_outcome_date d ON f.outcome_date_id = d.outcome_date
 GROUP BY d.outcome_month ORDER BY outcome_count DESC, d.outcome_month ASC LIMIT 5"""
 
 _ADOPTED_CATS = """adopted_cats AS (
-  SELECT f.*, a.age_category FROM fct_outcome f
-  JOIN dim_age_at_outcome a ON a.age_id = f.age_id
-  WHERE f.age_id IN (SELECT age_id FROM dim_age_at_outcome WHERE animal_type = 'Cat')
-    AND f.outcome_type_id IN (SELECT outcome_type_id FROM dim_outcome_type WHERE outcome_type = 'Adoption'))"""
+  SELECT outcome_date_id, CASE WHEN age_years < 2 THEN 'Kitten' WHEN age_years > 10 THEN 'Senior' ELSE 'Adult' END AS age_category
+  FROM complete_rows WHERE (animal_type, outcome_type) = ('Cat', 'Adoption'))"""
 
 ADOPTED_CATS_BY_AGE_SQL = f"""{_W}, {_ADOPTED_CATS}
 SELECT age_category, count(age_category) AS outcome_count FROM adopted_cats GROUP BY age_category"""

@@ -11,8 +11,8 @@ from corral.operators.stats import column_moments, standardize, standardize_with
 from corral.sources.delimited import read_csv, write_csv
 
 # Shapes of text values that decide a column's type, tried in this order.
-INTEGER_TEXT = r"^[+-]?\d+$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 BOOLEAN_TEXT = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 
@@ -31,7 +31,7 @@ def standardize_within_species(measures: DataFrame) -> DataFrame:
 
 def sheet_values(sheet: DataFrame) -> DataFrame:
     """Every column as text with exact missing tokens turned into NULL."""
-    return sheet.select(*[null_tokens(F.col(c).cast("string"), MISSING_TOKENS).alias(c) for c in sheet.columns])
+    return sheet.select(*[null_tokens(F.col(f"`{c}`").cast("string"), MISSING_TOKENS).alias(c) for c in sheet.columns])
 
 
 def infer_column_types(sheet: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def infer_column_types(sheet: DataFrame) -> DataFrame:
     values = sheet_values(sheet)
     aggs = []
     for c in values.columns:
-        x = F.col(c)
+        x = F.col(f"`{c}`")
         aggs += [
             F.count(x).alias(f"{c}__n"),
             F.sum(x.rlike(INTEGER_TEXT).cast("long")).alias(f"{c}__int"),
@@ -75,7 +75,7 @@ def typed_sheet(sheet: DataFrame, types: dict[str, str]) -> DataFrame:
     out = []
     for c in values.columns:
         t = types[c]
-        x = F.col(c)
+        x = F.col(f"`{c}`")
         if t in ("bigint", "double"):
             out.append(x.cast("double").alias(c))
         elif t == "boolean":

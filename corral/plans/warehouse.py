@@ -284,19 +284,21 @@ dim_age_at_outcome AS (
               WHEN animal_type = 'Cat' AND age_years IS NOT NULL THEN 'Adult' END AS age_category
   FROM (SELECT DISTINCT animal_type, age_years FROM clean_rows)
 ),
-fact_rows AS (
-  SELECT o.animal_id, dod.outcome_date_id, dot.outcome_type_id, daao.age_id, drs.rp_status_id
-  FROM clean_rows o
-  JOIN dim_outcome_date dod ON o.outcome_date = dod.outcome_date
-  JOIN dim_outcome_type dot ON o.outcome_type = dot.outcome_type AND o.outcome_subtype = dot.outcome_subtype
-  JOIN dim_age_at_outcome daao ON o.animal_type = daao.animal_type AND o.age_years = daao.age_years
-  JOIN dim_rp_status drs ON o.rp_status = drs.rp_status AND o.sex = drs.sex
-  WHERE o.animal_id IS NOT NULL
+complete_rows AS (
+  SELECT * FROM (
+    SELECT *,
+           dense_rank() OVER (ORDER BY outcome_date NULLS LAST) AS outcome_date_id,
+           dense_rank() OVER (ORDER BY outcome_type, outcome_subtype) AS outcome_type_id,
+           dense_rank() OVER (ORDER BY animal_type NULLS LAST, age_years NULLS LAST) AS age_id,
+           dense_rank() OVER (ORDER BY rp_status, sex) AS rp_status_id
+    FROM clean_rows)
+  WHERE len(list_filter([animal_id, outcome_date::VARCHAR, outcome_type, outcome_subtype, animal_type,
+                         age_years::VARCHAR, rp_status, sex], lambda x: x IS NULL)) = 0
 ),
 fct_outcome AS (
   SELECT CAST(row_number() OVER (ORDER BY outcome_date_id, animal_id, outcome_type_id, age_id, rp_status_id) AS BIGINT)
            AS outcome_id, animal_id, outcome_date_id, outcome_type_id, age_id, rp_status_id
-  FROM fact_rows
+  FROM complete_rows
 )"""
 
 DIM_ANIMAL_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM dim_animal"

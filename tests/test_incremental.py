@@ -54,3 +54,27 @@ def test_stopped_run_is_repaired(spark, scratch, monkeypatch):
     assert incremental.load_new_batches(feed, scratch) == 2
     counts = {r.table_name: r.row_count for r in incremental.incremental_table_counts(spark, scratch).collect()}
     assert counts["outcomes"] == 11 and counts["fct_outcome"] == 11 and counts["dim_animal"] == 8
+
+
+def test_stopped_run_leaves_no_facts_when_the_next_one_has_none(spark, scratch, monkeypatch):
+    feed = feed_in_batches(spark)
+    written = incremental._write_attempt
+
+    def stop_before_the_log(df, location, name, attempt):
+        if name == incremental.LOG:
+            raise RuntimeError("stopped")
+        written(df, location, name, attempt)
+
+    monkeypatch.setattr(incremental, "_write_attempt", stop_before_the_log)
+    with pytest.raises(RuntimeError):
+        incremental.load_new_batches(feed, scratch)
+    monkeypatch.undo()
+    # A made-up delivery whose lines have no date, so none becomes a fact.
+    undated = feed.where("batch_id = 1").selectExpr(
+        *[f"cast(null as string) as {c}" if c == "date_time" else c for c in feed.columns]
+    )
+    incremental.load_new_batches(undated, scratch)
+    assert incremental.read_incremental_warehouse(spark, scratch).fct_outcome.count() == 0
+    incremental.load_new_batches(feed.where("batch_id > 1"), scratch)
+    facts = build_warehouse(clean_outcomes(feed.where("batch_id > 1"))).fct_outcome.count()
+    assert incremental.read_incremental_warehouse(spark, scratch).fct_outcome.count() == facts

@@ -48,3 +48,12 @@ def test_groups_follow_links_transitively(spark):
     got = {r.animal_id: (r.group_id, r.group_size) for r in link_reentered_animals(df).collect()}
     assert got == union_find_groups(rows)
     assert got["A3"] == ("A1", 4) and "A6" not in got and "A4" not in got
+
+
+def test_long_chain_is_one_group(spark):
+    d = dt.date(2020, 1, 1)
+    # made-up chain: each animal shares one name with the next
+    rows = [(f"C{i + j:03d}", f"N{i}", d, "x") for i in range(499) for j in (0, 1)]
+    df = spark.createDataFrame(rows, "animal_id string, name string, birth_date date, breed string")
+    got = {tuple(r)[1:] for r in link_reentered_animals(df).collect()}
+    assert got == {("C000", 500)}
