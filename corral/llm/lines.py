@@ -62,8 +62,8 @@ def _lines(texts: pa.Array, least: int):
     breaks = np.flatnonzero(data == 10)
     start = np.unique(np.concatenate([ends[:-1], breaks + 1]))
     start = start[start < len(data)]
-    stop = np.minimum(np.append(start[1:], len(data)), len(data))
-    stop = stop - ((data[stop - 1] == 10) if len(stop) else 0)
+    stop = np.append(start, len(data))[1:]
+    stop = stop - (data[stop - 1] == 10)
     text = np.searchsorted(ends, start, "right") - 1
     number = np.searchsorted(breaks, start) - np.searchsorted(breaks, ends[text])
     long = stop - start >= least
