@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from corral.llm.text import sha256_of_list
 
 # How byte-level vocabularies of this kind split a text into words.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -36,21 +37,18 @@ def byte_characters() -> list[str]:
 
 
 class PairEncoder:
-    """Encoder and decoder for a byte-level vocabulary given as the text of a tokenizer file."""
+    """Encoder for a byte-level vocabulary given as the text of a tokenizer file."""
 
     def __init__(self, tokenizer: str):
         spec = json.loads(tokenizer)
-        vocabulary, characters = spec["model"]["vocab"], byte_characters()
-        byte_of = {c: b for b, c in enumerate(characters)}
-        self._byte_ids = [vocabulary[c] for c in characters]
+        vocabulary = spec["model"]["vocab"]
+        self._byte_ids = [vocabulary[c] for c in byte_characters()]
         self._merges = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             self._merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
         self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
         self._split = regex.compile("|".join(map(regex.escape, self._special))) if self._special else None
-        self._bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if i not in self._special.values()}
-        self._bytes |= {i: content.encode() for content, i in self._special.items()}
         self._known: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
@@ -111,16 +109,21 @@ class PairEncoder:
             self._encode_words(list(new))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self._bytes.__getitem__, ids)).decode(errors="replace")
 
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> PairEncoder:
     return PairEncoder(tokenizer)
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def _token_bytes(tokenizer: str) -> dict[int, bytes]:
+    """The bytes of each token; a special token stands for its own name."""
+    spec, byte_of = json.loads(tokenizer), {c: b for b, c in enumerate(byte_characters())}
+    special = {t["id"]: t["content"].encode() for t in spec.get("added_tokens", ())}
+    return {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in special} | special
+
+
+def _slices(batch: pa.RecordBatch, rows: int = 64) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, rows) for i in range(0, len(batch), rows))
 
 
@@ -134,12 +137,12 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in (piece for b in batches for piece in _slices(b)):
-            packed = encoder.encode(batch["text"].to_pylist())
+            packed = encoder.encode(pc.struct_field(batch["row"], "text").to_pylist())
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays([batch["row"], ids], names=["row", "ids"])
 
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"))
     encoded = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
     return encoded.select(*[f"row.`{c}`" for c in docs.columns if c != "ids"], "ids")
 
@@ -148,12 +151,13 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` stand for, special tokens included; empty for NULL ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        token = _token_bytes(tokenizer).__getitem__
         for batch in (piece for b in batches for piece in _slices(b)):
-            texts = [encoder.decode(ids or ()) for ids in batch["ids"].to_pylist()]
+            ids = pc.struct_field(batch["row"], "ids")
+            texts = [b"".join(map(token, i.as_py() or ())).decode(errors="replace") for i in ids]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], names=["row", "decoded"])
 
-    rows = encoded.select(F.struct("*").alias("row"), "ids")
+    rows = encoded.select(F.struct("*").alias("row"))
     decoded = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, decoded string")
     return decoded.select(*[f"row.`{c}`" for c in encoded.columns if c != "decoded"], "decoded")
 
@@ -172,6 +176,4 @@ def round_trip_digests(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
-
-
     return round_trip_digests(spark.read.parquet(f"{data_dir}/documents.parquet"), os.environ["TOKENIZER_DIR"])
