@@ -10,7 +10,6 @@ waits for an ``availableNow`` run to finish. Results are read back with the
 
 from __future__ import annotations
 
-import os
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,13 @@ CLOSE_AFTER_DAYS = state_functions.CLOSE_AFTER_DAYS
 ARRIVAL_SLACK = "1 minute"
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Ask the file system that holds the path, which need not be a local one."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(place) and system.getFileStatus(place).isFile()
+
+
 def read_feed_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=None
 ) -> DataFrame:
@@ -41,7 +47,7 @@ def read_feed_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A file stream source lists a folder or a glob; a one-file glob streams just that file.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
