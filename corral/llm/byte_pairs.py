@@ -104,7 +104,7 @@ class PairEncoder:
         if len(self._known) > WORDS_REMEMBERED:
             self._known.clear()
         self._known |= {content: np.int32(i).tobytes() for content, i in self._special.items()}
-        new = set().union(*split) - self._known.keys()
+        new = set().union(*split).difference(self._known)
         if new:
             self._encode_words(list(new))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]

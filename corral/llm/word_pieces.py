@@ -93,7 +93,7 @@ def count_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
                 words = (text.as_py() or "").encode().split()
                 if len(known) > WORDS_REMEMBERED:
                     known.clear()
-                for word in set(words) - known.keys():
+                for word in set(words).difference(known):
                     known[word] = counter.count(b" " + word)
                 n_words.append(len(words))
                 n_pieces.append(sum(map(known.__getitem__, words)))
