@@ -12,6 +12,7 @@ import io
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -126,15 +127,23 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self._width = np.dtype(self.id_type).itemsize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         words = (text or "").encode().split()
         if len(self._known) > WORDS_REMEMBERED:
             self._known.clear()
-        if new := list(set(words) - self._known.keys()):
-            for word, encoding in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-                self._known[word] = np.array(encoding.ids, self.id_type).tobytes()
+        if new := list(set(words).difference(self._known)):
+            # One string of all new words is encoded faster than each alone; offsets tell the words apart.
+            together = b" ".join(new).decode()
+            encoding = self._tokenizer.encode(together, add_special_tokens=False)
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding.ids))
+            word_ends = np.cumsum([len(word) + 1 for word in together.split(" ")])
+            packed, begin = np.array(encoding.ids, self.id_type).tobytes(), 0
+            for word, end in zip(new, (np.searchsorted(token_starts, word_ends) * self._width).tolist()):
+                self._known[word] = packed[begin:end]
+                begin = end
         return b"".join(map(self._known.__getitem__, words))
 
 
