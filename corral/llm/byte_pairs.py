@@ -26,7 +26,9 @@ from corral.llm.text import sha256_of_list
 
 # How byte-level vocabularies of this kind split a text into words.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-WORDS_REMEMBERED = 200_000
+WORDS_REMEMBERED = 400_000
+# Two symbols in one integer: the left one is shifted by this many bits.
+_PAIR_SHIFT = 32
 
 
 def byte_characters() -> list[str]:
@@ -43,10 +45,10 @@ class PairEncoder:
         spec = json.loads(tokenizer)
         vocabulary = spec["model"]["vocab"]
         self._byte_ids = [vocabulary[c] for c in byte_characters()]
-        self._merges = {}
+        self._merges: dict[int, tuple[int, int]] = {}  # pair: its rank and the symbol it becomes
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self._merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
+            self._merges[vocabulary[left] << _PAIR_SHIFT | vocabulary[right]] = rank, vocabulary[left + right]
         self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
         self._split = regex.compile("|".join(map(regex.escape, self._special))) if self._special else None
         self._known: dict[str, bytes] = {}
@@ -64,38 +66,43 @@ class PairEncoder:
         """Encode distinct words together and remember their ids as packed 32-bit integers."""
         symbols, ends = [], []
         for word in words:
-            symbols += [self._byte_ids[b] for b in word.encode()]
-            symbols.append(-1)  # no pair crosses it
+            symbols += map(self._byte_ids.__getitem__, word.encode())
             ends.append(len(symbols))
+            symbols.append(-1)  # no pair crosses it
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        places: dict[tuple[int, int], list[int]] = {}
-        for i, pair in enumerate(zip(symbols, symbols[1:])):
-            if pair in self._merges:
-                places.setdefault(pair, []).append(i)
-        active = [(self._merges[pair], pair) for pair in places]
+        neighbours = np.array(symbols, np.int64)
+        pairs = neighbours[:-1] << _PAIR_SHIFT | neighbours[1:]
+        order = np.argsort(pairs, kind="stable")
+        found, first = np.unique(pairs[order], return_index=True)
+        stops = [*first[1:].tolist(), len(order)]
+        merges, places = self._merges, {}
+        for pair, start, stop in zip(found.tolist(), first.tolist(), stops):
+            if pair in merges:
+                places[pair] = order[start:stop].tolist()
+        active = [(*merges[pair], pair) for pair in places]
         heapq.heapify(active)
         while active:
-            (_, merged), pair = heapq.heappop(active)
+            _, merged, pair = heapq.heappop(active)
+            one, two = pair >> _PAIR_SHIFT, pair & (1 << _PAIR_SHIFT) - 1
             for i in sorted(places.pop(pair)):
                 j = after[i]
-                if symbols[i] != pair[0] or j >= len(symbols) or symbols[j] != pair[1]:
+                if symbols[i] != one or symbols[j] != two:
                     continue  # an earlier merge took one of the two
                 symbols[i], symbols[j] = merged, -2
-                after[i] = after[j]
-                if after[i] < len(symbols):
-                    before[after[i]] = i
-                for left in (before[i], i):
-                    if left >= 0 and after[left] < len(symbols):
-                        new = symbols[left], symbols[after[left]]
-                        if new in self._merges:
-                            if new not in places:
-                                places[new] = []
-                                heapq.heappush(active, (self._merges[new], new))
-                            places[new].append(left)
-        ids, begin = np.array(symbols, np.int32), 0
-        for word, end in zip(words, ends):
-            of = ids[begin : end - 1]
-            self._known[word] = of[of >= 0].tobytes()
+                left, right = before[i], after[j]
+                after[i], before[right] = right, i
+                # Before the first symbol stands, as index -1, the last one, which ends a word.
+                for place, new in (left, symbols[left] << _PAIR_SHIFT | merged), (i, merged << _PAIR_SHIFT | symbols[right]):
+                    if new in places:
+                        places[new].append(place)
+                    elif new in merges:
+                        places[new] = [place]
+                        heapq.heappush(active, (*merges[new], new))
+        ids = np.array(symbols, np.int32)
+        left_over = ids >= 0
+        packed, begin = ids[left_over].tobytes(), 0
+        for word, end in zip(words, (4 * np.cumsum(left_over)[ends]).tolist()):
+            self._known[word] = packed[begin:end]
             begin = end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -153,8 +160,10 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _token_bytes(tokenizer).__getitem__
         for batch in (piece for b in batches for piece in _slices(b)):
-            ids = pc.struct_field(batch["row"], "ids")
-            texts = [b"".join(map(token, i.as_py() or ())).decode(errors="replace") for i in ids]
+            ids = pc.fill_null(pc.struct_field(batch["row"], "ids"), [])
+            ends = np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False)).tolist()
+            tokens = list(map(token, ids.flatten().to_numpy().tolist()))
+            texts = [b"".join(tokens[i:j]).decode(errors="replace") for i, j in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], names=["row", "decoded"])
 
     rows = encoded.select(F.struct("*").alias("row"))
