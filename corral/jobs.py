@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.plans import activity, approximate, feed_quality, linkage, models, registry, reports, specimens
+from corral.plans import activity, approximate, cube, drift, feed_quality, linkage, models, registry, reports, specimens, stays
 from corral.plans import cleaning, incremental, refresh, warehouse
 from corral.session import checkpoint_root, scratch_path
 from corral.sources import delimited, feed as feed_source, tables
@@ -191,6 +191,11 @@ def top_names_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_names_by_type(_warehouse(spark, data_dir))
 
 
+def outcome_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes and distinct animals by year, animal type and outcome type, with every subtotal."""
+    return cube.outcome_cube(_warehouse(spark, data_dir))
+
+
 # --- reports over cleaned rows ---------------------------------------------------------------
 
 def adoption_rate_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +278,27 @@ def link_reentered_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_reentered_animals(_clean(spark, data_dir))
 
 
+# --- stays -----------------------------------------------------------------------------------
+
+def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stays.match_stays(stays.clean_intakes(_table(spark, data_dir, "intake_feed")), _clean(spark, data_dir))
+
+
+def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intake with the outcome that ended the stay and its length in days."""
+    return stays.length_of_stay(_stays(spark, data_dir))
+
+
+def daily_shelter_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Animals in care, intakes and outcomes on every calendar date."""
+    return stays.daily_shelter_population(_stays(spark, data_dir))
+
+
+def intake_to_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stays end and how long they last, per intake type."""
+    return stays.intake_to_outcome_report(_stays(spark, data_dir))
+
+
 # --- feed checks ------------------------------------------------------------------------------
 
 def audit_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +371,16 @@ def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_changes(reg, registry.upsert_animal_registry(reg, _feed(spark, data_dir)))
 
 
+def dim_animal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each animal's attributes with the dates between which it held."""
+    return drift.dim_animal_history(_clean(spark, data_dir))
+
+
+def registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and attribute, how many registry animals the feed so far contradicts."""
+    return drift.registry_drift(_table(spark, data_dir, "animal_registry"), _feed(spark, data_dir))
+
+
 # --- specimens ------------------------------------------------------------------------------
 
 def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,6 +388,11 @@ def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return specimens.specimen_moments(_table(spark, data_dir, "specimen_measures"))
 
 
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each pair of numeric measurement columns."""
+    return cube.measure_correlations(_table(spark, data_dir, "specimen_measures"))
+
+
 def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed measurements with every numeric column replaced by its z-score."""
     return specimens.standardize_measures(_table(spark, data_dir, "specimen_measures"))

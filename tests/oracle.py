@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("outcome_feed", "feed_batches", "animal_registry", "specimen_sheet", "specimen_measures")
+TABLES = ("outcome_feed", "intake_feed", "feed_batches", "animal_registry", "specimen_sheet", "specimen_measures")
 
 
 def duckdb_result(data_dir: str, sql: str):

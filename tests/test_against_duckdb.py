@@ -5,7 +5,7 @@ import os
 import pytest
 
 from corral import jobs
-from corral.plans import activity, cleaning, feed_quality, linkage, refresh, registry, reports, specimens, warehouse
+from corral.plans import activity, cleaning, cube, drift, feed_quality, linkage, refresh, registry, reports, specimens, stays, warehouse
 from corral.sources import feed as feed_source
 from corral.sources import tables
 from corral.streaming import feed_stream
@@ -76,6 +76,13 @@ CASES = {
     "stream_repeat_alerts": (jobs.stream_repeat_alerts, feed_stream.STREAM_REPEAT_ALERTS_SQL),
     "stream_type_counts": (jobs.stream_type_counts, feed_stream.STREAM_TYPE_COUNTS_SQL),
     "stream_upsert_registry": (jobs.stream_upsert_registry, feed_stream.STREAM_UPSERT_REGISTRY_SQL),
+    "length_of_stay": (jobs.length_of_stay, stays.LENGTH_OF_STAY_SQL),
+    "daily_shelter_population": (jobs.daily_shelter_population, stays.DAILY_SHELTER_POPULATION_SQL),
+    "intake_to_outcome_report": (jobs.intake_to_outcome_report, stays.INTAKE_TO_OUTCOME_REPORT_SQL),
+    "dim_animal_history": (jobs.dim_animal_history, drift.DIM_ANIMAL_HISTORY_SQL),
+    "registry_drift": (jobs.registry_drift, drift.REGISTRY_DRIFT_SQL),
+    "outcome_cube": (jobs.outcome_cube, cube.OUTCOME_CUBE_SQL),
+    "measure_correlations": (jobs.measure_correlations, cube.MEASURE_CORRELATIONS_SQL),
 }
 
 
