@@ -83,7 +83,10 @@ def column_null_profile(feed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
-    return profile.select("column_name", "row_count", "null_count", "distinct_count")
+    # Every column is listed, also those of a feed without lines.
+    listed = feed.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    counts = ["row_count", "null_count", "distinct_count"]
+    return listed.join(profile, "column_name", "left").select("column_name", *counts).fillna(0, counts)
 
 
 def reconcile_feed_batches(batches: DataFrame, feed: DataFrame) -> DataFrame:

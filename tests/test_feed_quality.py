@@ -73,3 +73,11 @@ def test_not_null_audit_lists_all_four_columns(spark):
 
     got = {r.column_name: r.null_rows for r in audit_not_null(clean_outcomes(edge_feed(spark))).collect()}
     assert got == {"animal_id": 0, "outcome_date": 0, "animal_type": 0, "age_years": 0}
+
+
+def test_empty_feed_still_lists_every_column(spark):
+    from corral.plans.feed_quality import column_null_profile
+    from tests.edge_feed import FEED_SCHEMA
+
+    profile = column_null_profile(spark.createDataFrame([], FEED_SCHEMA)).collect()
+    assert {tuple(r) for r in profile} == {(c, 0, 0, 0) for c in (*FEED_COLUMNS, "batch_id", "received_at")}
