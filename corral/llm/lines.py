@@ -1,10 +1,11 @@
 """Line dedup: remove lines that repeat others, exactly or within a few edits.
 
-Copies are found by fingerprint. For near copies each distinct line is cut into one segment
-more than the edits allowed, so two such lines share a segment at nearly the same place.
-Segments are indexed with the line's length; longer lines probe that index with the few
-substrings that can match. What is found is verified with a banded bit-parallel edit
-distance. Edits count bytes of UTF-8.
+Copies are found by fingerprint. The edits allowed grow with a line's length and count
+characters. Two lines within k edits have a stretch in common of at least one part of the
+shorter line cut into k + 1, wherever it stands. In every stretch of that length a line is
+indexed by the n-gram with the smallest fingerprint, so both lines have one in common. Each
+length class has its own stretch length. What is found at nearly the same place of lines of
+nearly the same length is verified with a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -20,19 +21,23 @@ from pyspark.sql import functions as F
 from corral.llm.fingerprints import _BYTES, Stretches, mix, pieces, text_bytes
 from corral.session import cut_lineage
 
+# Edits allowed in a short line; a longer one may have one more for each so many characters.
 MAX_EDITS = 1
-# Shorter lines, in bytes, recur by chance and stay as they are.
-LEAST_BYTES = 20
+CHARS_PER_EDIT = 40
+# Shorter lines, in characters, recur by chance and stay as they are.
+LEAST_CHARS = 20
+# Longer n-grams would not tell lines apart better, but more of them would be indexed.
+GRAM = 18
 
 
-def within_edits(a: bytes, b: bytes, most: int) -> bool:
+def within_edits(a: str | bytes, b: str | bytes, most: int) -> bool:
     """Whether the edit distance of a and b is at most ``most``; only a band around the diagonal is computed."""
     if abs(len(a) - len(b)) > most:
         return False
     same = len(commonprefix((a, b)))
-    pad = b"\0" * (most + 1)  # equal bytes in front keep the band inside both strings
-    a, b = pad + a[same:], pad + b[same:]
-    places: dict[int, int] = {}
+    pad = [None] * (most + 1)  # equal items in front keep the band inside both strings
+    a, b = [*pad, *a[same:]], [*pad, *b[same:]]
+    places: dict[str | int | None, int] = {}
     for i, char in enumerate(a):
         places[char] = places.get(char, 0) | 1 << i
     width = 2 * most + 2
@@ -56,71 +61,103 @@ def within_edits(a: bytes, b: bytes, most: int) -> bool:
     return distance <= most
 
 
-def _lines(texts: pa.Array, least: int):
-    """Lines of ``least`` bytes or more: their text, number in it, first byte, end, and all bytes' prefix sums."""
-    data, ends = text_bytes(texts)
-    breaks = np.flatnonzero(data == 10)
-    start = np.unique(np.concatenate([ends[:-1], breaks + 1]))
-    start = start[start < len(data)]
-    stop = np.append(start, len(data))[1:]
-    stop = stop - (data[stop - 1] == 10)
-    text = np.searchsorted(ends, start, "right") - 1
-    number = np.searchsorted(breaks, start) - np.searchsorted(breaks, ends[text])
-    long = stop - start >= least
-    return text[long], number[long].astype(np.int32), start[long], stop[long], Stretches(_BYTES[data])
+class _Lines:
+    """The lines of some texts that have ``least`` characters or more."""
+
+    def __init__(self, texts: pa.Array, least: int):
+        data, ends = text_bytes(texts)
+        breaks = np.flatnonzero(data == 10)
+        start = np.unique(np.concatenate([ends[:-1], breaks + 1]))
+        start = start[start < len(data)]
+        stop = np.append(start, len(data))[1:]
+        stop = stop - (data[stop - 1] == 10)
+        self._chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))  # first byte of each character
+        first, end = np.searchsorted(self._chars, start), np.searchsorted(self._chars, stop)
+        long = end - first >= least
+        self.first, self.size = first[long], (end - first)[long]  # in characters
+        self.text = np.searchsorted(ends, start[long], "right") - 1
+        self.number = (np.searchsorted(breaks, start[long]) - np.searchsorted(breaks, ends[self.text])).astype(np.int32)
+        self._stretches = Stretches(_BYTES[data])
+        self.keys = self.fingerprints(self.first, self.size)
+
+    def fingerprints(self, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """Of the ``size`` characters from each of ``first`` on."""
+        return self._stretches.of(self._chars[first], self._chars[first + size])
 
 
 def _line_keys(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for b in batches for piece in pieces(b)):
-            text, number, start, stop, stretches = _lines(batch["text"], least)
-            at = pa.array(text)
-            key = stretches.of(start, stop).view(np.int64)
+            lines = _Lines(batch["text"], least)
+            at = pa.array(lines.text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(number)],
+                [pa.array(lines.keys.view(np.int64)), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(lines.number)],
                 names=["line_key", "doc_id", "row_key", "number"],
             )
 
     return run
 
 
-def _segment(size: np.ndarray, i: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of segment i when a line of ``size`` is cut into ``count``, the longer ones last."""
-    short, longer = size // count, size % count
-    return i * short + np.maximum(0, i - (count - longer)), short + (i >= count - longer)
+def _edits_allowed(size, most: int):
+    """Edits by which a line may differ from one of ``size`` characters that is no longer."""
+    return most + size // CHARS_PER_EDIT
+
+
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The best of every ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
 
+def _smallest_grams(lines: _Lines, rows: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-gram with the smallest fingerprint in every ``stretch`` characters: fingerprint, row, place in the line."""
+    gram = max(1, min(GRAM, stretch - max(4, stretch // 3)))
+    width = stretch - gram + 1
+    count = lines.size[rows] - gram + 1
+    row = np.repeat(rows, count)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    grams = lines.fingerprints(lines.first[row] + place, gram)
+    smallest = _sliding(np.minimum, grams, width)
+    smallest[(place + width > np.repeat(count, count))[: len(smallest)]] = 0  # not within one line
+    edge = np.zeros(width - 1, np.uint64)
+    chosen = np.flatnonzero(grams == _sliding(np.maximum, np.concatenate([edge, smallest, edge]), width))
+    return grams[chosen], row[chosen], place[chosen]
 
-def _segment_keys(least: int, most: int):
-    """Index entries and probes of each distinct line: key, whether it probes, line, size."""
+
+def _gram_keys(least: int, most: int):
+    """Index entries of each distinct line: key, line, its size and edits allowed, first and last place of the n-gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for b in batches for piece in pieces(b)):
-            _, _, start, stop, stretches = _lines(batch["text"], least)
-            line, first = np.unique(stretches.of(start, stop), return_index=True)
-            start, size = start[first], (stop - start)[first]
-            found = []
-
-            def add(probes: bool, rows: np.ndarray, i: int, length: np.ndarray, place: np.ndarray, width: np.ndarray):
-                begin = start[rows] + place[rows]
-                place_in_index = mix((length[rows] * (most + 1) + i).astype(np.uint64))
-                key = mix(stretches.of(begin, begin + width[rows]) ^ place_in_index)
-                found.append((key, np.full(len(rows), probes), line[rows], size[rows].astype(np.int32)))
-
-            every = np.arange(len(line))
-            for i in range(most + 1):
-                place, width = _segment(size, i, most + 1)
-                add(False, every, i, size, place, width)
-                for shorter in range(most + 1):
-                    length = size - shorter
-                    place, width = _segment(length, i, most + 1)
-                    for move in range(max(-i, shorter - (most - i)), min(i, shorter + (most - i)) + 1):
-                        fits = (place + move >= 0) & (place + move + width <= size) & (length >= least)
-                        add(True, np.flatnonzero(fits), i, length, place + move, width)
-            columns = [np.concatenate(c) for c in zip(*found)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns],
-                names=["segment", "probes", "line_key", "size"],
-            )
+        for batch in (piece for b in batches for piece in pieces(b, most=1 << 20)):
+            lines = _Lines(batch["text"], least)
+            _, distinct = np.unique(lines.keys, return_index=True)
+            size = lines.size[distinct]
+            shortest = size - _edits_allowed(size, most)  # of the lines that it may be near to
+            low = least
+            while len(size) and low <= size.max():
+                high = low + low // 4  # the last size of this class
+                sizes = np.arange(low, high + 1)
+                stretch = int((sizes // (_edits_allowed(sizes, most) + 1)).min())
+                rows = distinct[(size >= low) & (shortest <= high)]
+                if len(rows):
+                    grams, row, place = _smallest_grams(lines, rows, stretch)
+                    key = mix(grams ^ mix(np.array([low], np.uint64)))
+                    order = np.lexsort((place, key, row))
+                    key, row, place = key[order], row[order], place[order]
+                    new = np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))
+                    begin, end = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True))
+                    key, row = key[begin], row[begin]
+                    own_size = lines.size[row]
+                    numbers = [own_size, _edits_allowed(own_size, most), place[begin], place[end]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c.view(np.int64)) for c in (key, lines.keys[row])] + [pa.array(c.astype(np.int32)) for c in numbers],
+                        names=["gram", "line_key", "size", "edits", "first", "last"],
+                    )
+                low = high + 1
 
     return run
 
@@ -129,46 +166,49 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, lines = [], []
         for text, wanted in zip(batch["text"], batch["wanted"]):
-            split = text.as_py().encode().split(b"\n")
+            split = text.as_py().split("\n")
             for w in wanted.as_py():
                 keys.append(w["line_key"])
                 lines.append(split[w["number"]])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.binary())], names=["line_key", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.string())], names=["line_key", "line"])
 
 
 def _near(most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(a, b, most) for a, b in zip(batch["line_a"].to_pylist(), batch["line_b"].to_pylist())]
+            pairs = zip(batch["line_a"].to_pylist(), batch["line_b"].to_pylist())
+            near = [within_edits(a, b, _edits_allowed(min(len(a), len(b)), most)) for a, b in pairs]
             yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(near, pa.bool_()))], names=["a"])
 
     return run
 
 
 def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> DataFrame:
-    """Keys of the distinct lines within ``most`` edits of a shorter line, or of an equally long one with a smaller key."""
-    keys = docs.select("text").mapInArrow(_segment_keys(least, most), "segment long, probes boolean, line_key long, size int")
-    bounds = keys.groupBy("segment").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.min("probes").alias("only_probes"))
-    shared = bounds.where("low != high and not only_probes").select("segment")
-    keys = cut_lineage(keys.join(shared, "segment", "left_semi").distinct(), "shared-segments")
-    index = keys.where("not probes").select("segment", F.struct("size", F.col("line_key").alias("b")).alias("other"))
-    probes = keys.where("probes").select("segment", F.struct("size", F.col("line_key").alias("a")).alias("own"))
+    """Keys of the distinct lines near to a shorter line, or to an equally long one with a smaller key."""
+    columns = ["size", "line_key", "edits", "first", "last"]
+    keys = docs.select("text").mapInArrow(_gram_keys(least, most), "gram long, line_key long, size int, edits int, first int, last int")
+    bounds = keys.groupBy("gram").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+    shared = bounds.where("low != high").select("gram")
+    keys = cut_lineage(keys.join(shared, "gram", "left_semi").distinct(), "shared-grams")
+    own = keys.select("gram", F.struct(*columns).alias("own"))
+    others = keys.select("gram", F.struct(*columns).alias("other"))
+    may_be_near = """other < own and own.size - other.size <= other.edits
+        and own.first - other.last <= other.edits and other.first - own.last <= other.edits"""
 
     def verified(candidates: DataFrame) -> DataFrame:
-        pairs = cut_lineage(candidates.where("other < own").select("own.a", "other.b").distinct(), "line-pairs")
+        pairs = cut_lineage(candidates.where(may_be_near).select(F.col("own.line_key").alias("a"), F.col("other.line_key").alias("b")).distinct(), "line-pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
         wanted = first.join(ends, "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))
-        lines = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(_pick_lines, "line_key long, line binary")
+        lines = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(_pick_lines, "line_key long, line string")
         lines = cut_lineage(lines, "candidate-lines")
         side = lambda of: lines.select(F.col("line_key").alias(of), F.col("line").alias(f"line_{of}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_near(most), "a long").distinct()
 
     # Most members of a large group are settled by its smallest line; the rest meet all others.
-    heads = index.groupBy("segment").agg(F.min("other").alias("other"))
-    settled = cut_lineage(verified(probes.join(heads, "segment")), "near-lines")
-    rest = probes.join(settled, F.col("own.a") == F.col("a"), "left_anti")
-    others = index.join(heads.withColumnRenamed("other", "head"), "segment").where("other != head").drop("head")
-    return settled.unionByName(verified(rest.join(others, "segment")))
+    heads = others.groupBy("gram").agg(F.min("other").alias("other"))
+    settled = cut_lineage(verified(own.join(heads, "gram")), "near-lines")
+    rest = own.join(settled, F.col("own.line_key") == F.col("a"), "left_anti")
+    return settled.unionByName(verified(rest.join(others, "gram")))
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,26 +224,26 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["row"], *columns], names=["row", "text", "n_lines", "n_removed"])
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Remove lines that repeat a line of the same or another document.
 
     Of equal lines the first one stays, by doc_id and place. Of lines within ``max_edits``
-    edits the shortest stays, and among equally long ones the one with the smallest
-    fingerprint. ``docs`` needs doc_id and text; its rows and columns all stay, with the
+    edits, and one more for every 40 characters of the shorter line, the shortest stays, and
+    among equally long ones the one with the smallest fingerprint. ``docs`` needs doc_id and text; its rows and columns all stay, with the
     shortened text and n_lines and n_removed (which replace columns of these names). A text
     may end up empty; a NULL one stays NULL and has no lines.
     """
-    if least_bytes <= max_edits:
+    if least_chars <= _edits_allowed(least_chars, max_edits):
         raise ValueError("lines must be longer than the edits allowed")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = keyed.select("doc_id", "row_key", "text")
     lines = cut_lineage(
-        texts.mapInArrow(_line_keys(least_bytes), f"line_key long, doc_id {id_type}, row_key long, number int"), "lines"
+        texts.mapInArrow(_line_keys(least_chars), f"line_key long, doc_id {id_type}, row_key long, number int"), "lines"
     )
     first = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "row_key", "number")).alias("first"))
     first = cut_lineage(first.select("line_key", "first.row_key", "first.number"), "first-lines")
-    near = cut_lineage(_near_copies(texts, first, least_bytes, max_edits), "near-copies")
+    near = cut_lineage(_near_copies(texts, first, least_chars, max_edits), "near-copies")
     kept = first.join(near, F.col("line_key") == F.col("a"), "left_anti")
     gone = lines.join(kept, ["line_key", "row_key", "number"], "left_anti")
     removed = gone.groupBy("row_key").agg(F.collect_set("number").alias("removed"))

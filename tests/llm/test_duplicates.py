@@ -71,6 +71,28 @@ def test_repeated_lines(spark):
     assert got[1:3] + got[4:] == ["short", "x", "short\nshort", None, "", line + " with more"]
 
 
+def test_near_lines_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(3)
+    lines = ["une ligne de cet été", "une ligne de cet ete!"]  # two accents and a mark: too far apart
+    lines += ["la même petite ligne", "la meme petite ligne"]
+    for _ in range(60):
+        line = "".join(rng.choices("abcdeé ", k=rng.choice((20, 39, 40, 70, 119, 250, 600)))).strip()
+        lines.append(line)
+        for edits in (1, 2, 4, 8, 17):
+            chars = list(line)
+            for _ in range(edits):
+                at = rng.randrange(len(chars))
+                chars[at : at + rng.randint(0, 1)] = rng.choice(("", "x", "ü"))
+            lines.append("".join(chars))
+    lines = [x for x in dict.fromkeys(lines) if len(x) >= 20]
+    near = lambda a, b: within_edits(a, b, 1 + min(len(a), len(b)) // 40)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {lines[r.doc_id] for r in remove_repeated_lines(docs).where("n_removed = 0").collect()}
+    assert set(lines[:2]) <= kept and len(kept & set(lines[2:4])) == 1
+    assert not [(a, b) for a in kept for b in kept if a < b and near(a, b)]
+    assert all(any(near(a, b) for b in lines if b != a and len(b) <= len(a)) for a in lines if a not in kept)
+
+
 def test_empty_tables(spark):
     none = frame(spark).limit(0)
     assert remove_repeated_passages(none).count() == remove_repeated_lines(none).count() == 0
