@@ -24,8 +24,10 @@ from corral.session import cut_lineage
 # Edits allowed in a short line; a longer one may have one more for each so many characters.
 MAX_EDITS = 1
 CHARS_PER_EDIT = 40
-# Shorter lines, in characters, recur by chance and stay as they are.
+# Shorter lines, in characters, are near to others by chance; only their exact copies go.
 LEAST_CHARS = 20
+# Bytes of words; a line without any, such as a lone bracket or a rule, is layout and stays.
+_WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 # Longer n-grams would not tell lines apart better, but more of them would be indexed.
 GRAM = 18
 
@@ -62,9 +64,9 @@ def within_edits(a: str | bytes, b: str | bytes, most: int) -> bool:
 
 
 class _Lines:
-    """The lines of some texts that have ``least`` characters or more."""
+    """The lines of some texts that have a word, and ``least`` characters or more."""
 
-    def __init__(self, texts: pa.Array, least: int):
+    def __init__(self, texts: pa.Array, least: int = 1):
         data, ends = text_bytes(texts)
         breaks = np.flatnonzero(data == 10)
         start = np.unique(np.concatenate([ends[:-1], breaks + 1]))
@@ -73,10 +75,11 @@ class _Lines:
         stop = stop - (data[stop - 1] == 10)
         self._chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))  # first byte of each character
         first, end = np.searchsorted(self._chars, start), np.searchsorted(self._chars, stop)
-        long = end - first >= least
-        self.first, self.size = first[long], (end - first)[long]  # in characters
-        self.text = np.searchsorted(ends, start[long], "right") - 1
-        self.number = (np.searchsorted(breaks, start[long]) - np.searchsorted(breaks, ends[self.text])).astype(np.int32)
+        word_bytes = np.append(0, np.cumsum(_WORD[data]))
+        wanted = (end - first >= least) & (word_bytes[stop] > word_bytes[start])
+        self.first, self.size = first[wanted], (end - first)[wanted]  # in characters
+        self.text = np.searchsorted(ends, start[wanted], "right") - 1
+        self.number = (np.searchsorted(breaks, start[wanted]) - np.searchsorted(breaks, ends[self.text])).astype(np.int32)
         self._stretches = Stretches(_BYTES[data])
         self.keys = self.fingerprints(self.first, self.size)
 
@@ -85,17 +88,14 @@ class _Lines:
         return self._stretches.of(self._chars[first], self._chars[first + size])
 
 
-def _line_keys(least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for b in batches for piece in pieces(b)):
-            lines = _Lines(batch["text"], least)
-            at = pa.array(lines.text)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(lines.keys.view(np.int64)), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(lines.number)],
-                names=["line_key", "doc_id", "row_key", "number"],
-            )
-
-    return run
+def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (piece for b in batches for piece in pieces(b)):
+        lines = _Lines(batch["text"])
+        at = pa.array(lines.text)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(lines.keys.view(np.int64)), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(lines.number)],
+            names=["line_key", "doc_id", "row_key", "number"],
+        )
 
 
 def _edits_allowed(size, most: int):
@@ -229,18 +229,19 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_cha
 
     Of equal lines the first one stays, by doc_id and place. Of lines within ``max_edits``
     edits, and one more for every 40 characters of the shorter line, the shortest stays, and
-    among equally long ones the one with the smallest fingerprint. ``docs`` needs doc_id and text; its rows and columns all stay, with the
-    shortened text and n_lines and n_removed (which replace columns of these names). A text
-    may end up empty; a NULL one stays NULL and has no lines.
+    among equally long ones the one with the smallest fingerprint. Lines of fewer than
+    ``least_chars`` characters go only as exact copies, and lines without a word stay.
+
+    ``docs`` needs doc_id and text; its rows and columns all stay, with the shortened text
+    and n_lines and n_removed (which replace columns of these names). A text may end up
+    empty; a NULL one stays NULL and has no lines.
     """
     if least_chars <= _edits_allowed(least_chars, max_edits):
         raise ValueError("lines must be longer than the edits allowed")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = keyed.select("doc_id", "row_key", "text")
-    lines = cut_lineage(
-        texts.mapInArrow(_line_keys(least_chars), f"line_key long, doc_id {id_type}, row_key long, number int"), "lines"
-    )
+    lines = cut_lineage(texts.mapInArrow(_line_keys, f"line_key long, doc_id {id_type}, row_key long, number int"), "lines")
     first = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "row_key", "number")).alias("first"))
     first = cut_lineage(first.select("line_key", "first.row_key", "first.number"), "first-lines")
     near = cut_lineage(_near_copies(texts, first, least_chars, max_edits), "near-copies")

@@ -68,7 +68,14 @@ def test_repeated_lines(spark):
     got = [r.text for r in remove_repeated_lines(docs, max_edits=1).orderBy("doc_id").collect()]
     # Of the two lines of equal length either may stay; the longer one goes.
     assert sorted((got[0], got[3])) in (["", line], ["", texts[3]])
-    assert got[1:3] + got[4:] == ["short", "x", "short\nshort", None, "", line + " with more"]
+    assert got[1:3] + got[4:] == ["short", "x", "", None, "", line + " with more"]
+
+
+def test_short_lines_are_kept_once(spark):
+    texts = ["Wh the.\n}\n" * 3 + "Wh then.", "é\n---\n\n7", "7\n}\nWh the.\n---\n\né\nnew"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.text, r.n_removed) for r in remove_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert got == [("Wh the.\n}\n}\n}\nWh then.", 2), (texts[1], 0), ("}\n---\n\nnew", 3)]
 
 
 def test_near_lines_equal_a_comparison_of_all_pairs(spark):
