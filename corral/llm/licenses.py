@@ -4,9 +4,9 @@ MinHash bands over overlapping windows of five-word shingles retrieve the notice
 may hold. A notice's own windows are taken at every place, a document's at every eighth, so
 a window inside a whole copy equals one of the notice's and all bands agree; a window of
 which a quarter differs still agrees in one of the four with a probability of 98 %. Notices
-too short for a full window are retrieved by each of their shingles. The shingles that a
-notice shares with the words around are then counted exactly. All of it is DataFrame
-expressions.
+too short for a full window are retrieved by each of their shingles, and those of fewer than
+five words are one shingle of their own length. The shingles that a notice shares with the
+words around are then counted exactly. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ LEAST_SHARED = 0.8
 
 # Notices by which texts and source files state their license.
 NOTICES = {
+    "All-rights-reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met",
@@ -39,10 +40,31 @@ NOTICES = {
     "of the Software, and to permit persons to whom the Software is furnished to do so",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+# Tags of source files. One that others begin with, as GPL-3.0 does GPL-3.0-or-later, is found in those too.
+_TAGGED = (
+    "AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 "
+    "GPL-2.0-or-later GPL-3.0 GPL-3.0-or-later ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense"
+)
+NOTICES |= {f"{name}-tag": f"SPDX-License-Identifier: {name}" for name in _TAGGED.split()}
 
 
-def _shingles(text: Column) -> Column:
-    """A fingerprint for every five consecutive words, letter case ignored."""
+def _word_hashes(text: Column) -> Column:
+    """A fingerprint for every word, letter case ignored."""
+    return F.transform(words(text, PUNCTUATION), lambda w: F.xxhash64(F.lower(w)))
+
+
+def _short_shingles(hashes: Column, n: int) -> Column:
+    """A fingerprint for every n consecutive words, n being less than five."""
+    all_ = F.transform(hashes, lambda h, i: F.xxhash64(F.lit(n), h, *[F.get(hashes, i + k) for k in range(1, n)]))
+    return F.slice(all_, F.lit(1), F.greatest(F.size(hashes) - (n - 1), F.lit(0)))
+
+
+def _is_one_of(keys: list[int]):
+    return lambda key: key.isin(keys)
+
+
+def _shingles(hashes: Column) -> Column:
+    """A fingerprint for every five consecutive words."""
 
     def widen(by: int):
         return lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + by)))
@@ -52,7 +74,7 @@ def _shingles(text: Column) -> Column:
         all_ = F.transform(four, lambda h, i: F.xxhash64(h, F.get(hashes, i + 4)))
         return F.slice(all_, F.lit(1), F.greatest(F.size(hashes) - (SHINGLE - 1), F.lit(0)))
 
-    return bind(F.transform(words(text, PUNCTUATION), lambda w: F.xxhash64(F.lower(w))), five)
+    return bind(hashes, five)
 
 
 def _min_hashes(shingles: Column, band: int, step: int) -> Column:
@@ -70,25 +92,30 @@ def _min_hashes(shingles: Column, band: int, step: int) -> Column:
 
 def _notice_keys(notices: DataFrame) -> DataFrame:
     """Each notice's shingles with the keys that retrieve it and the place each key stands for."""
-    read = notices.select("license", _shingles(F.col("text")).alias("notice")).where(F.size("notice") > 0)
+    hashes, shingles = F.col("words"), _shingles(F.col("words"))
+    for n in range(1, SHINGLE):
+        shingles = F.when(F.size(hashes) == n, _short_shingles(hashes, n)).otherwise(shingles)
+    read = notices.select("license", _word_hashes(F.col("text")).alias("words"))
+    read = read.select("license", F.least(F.size(hashes), F.lit(SHINGLE)).alias("width"), shingles.alias("notice")).where(F.size("notice") > 0)
     at = lambda keys: F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("offset")))
     long = F.size("notice") >= WINDOW + STEP - 1
     windows = F.concat(*[at(_min_hashes(F.col("notice"), band, 1)) for band in range(BANDS)])
     keys = F.when(long, windows).otherwise(at(F.col("notice")))
-    return read.select("license", "notice", long.alias("long"), F.explode(keys).alias("k")).select("license", "notice", "long", "k.*")
+    columns = ["license", "notice", "width"]
+    return read.select(*columns, long.alias("long"), F.explode(keys).alias("k")).select(*columns, "long", "k.*")
 
 
 def find_notices(docs: DataFrame, notices: DataFrame, least_shared: float = LEAST_SHARED) -> DataFrame:
     """(doc_id, license, shared) for every document that holds a notice.
 
-    ``notices`` (license, text) is a reference list that fits on the driver; notices of fewer
-    than five words are not looked for. shared is the largest part of a notice's distinct
-    shingles found in one place, ``least_shared`` or more. NULL and short texts hold none.
+    ``notices`` (license, text) is a reference list that fits on the driver. shared is the
+    largest part of a notice's distinct shingles found in one place, ``least_shared`` or more;
+    a notice of fewer than five words is found whole or not at all. NULL texts hold none.
     """
     listed = _notice_keys(notices).collect()
-    known = docs.sparkSession.createDataFrame(listed, "license string, notice array<bigint>, long boolean, key bigint, offset int")
+    known = docs.sparkSession.createDataFrame(listed, "license string, notice array<bigint>, width int, long boolean, key bigint, offset int")
     longest = max((len(r.notice) for r in listed), default=0)
-    window_keys, shingle_keys = ({r.key for r in listed if r.long == long} for long in (True, False))
+    window_keys, shingle_keys = ({r.key for r in listed if r.width == SHINGLE and r.long == long} for long in (True, False))
     shingles = F.col("shingles")
 
     def hits(keys: Column, wanted: set[int], step: int) -> Column:
@@ -102,9 +129,14 @@ def find_notices(docs: DataFrame, notices: DataFrame, least_shared: float = LEAS
     found = [hits(shingles, shingle_keys, 1)] if shingle_keys else []
     if window_keys:
         found += [hits(_min_hashes(shingles, band, STEP), window_keys, STEP) for band in range(BANDS)]
+    for n in sorted({r.width for r in listed} - {SHINGLE}):
+        short_keys = [r.key for r in listed if r.width == n]
+        whole = F.filter(_short_shingles(F.col("words"), n), _is_one_of(short_keys))
+        found.append(F.transform(whole, lambda k: F.struct(k.alias("key"), F.lit(0).alias("at"), F.array(k).alias("around"))))
     if not found:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("shared")).limit(0)
-    places = docs.select("doc_id", _shingles(F.col("text")).alias("shingles")).select("doc_id", F.explode(F.concat(*found)).alias("hit"))
+    read = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
+    places = read.select("doc_id", "words", _shingles(F.col("words")).alias("shingles")).select("doc_id", F.explode(F.concat(*found)).alias("hit"))
     # A copy may have a few words more than the notice.
     size = F.size("notice")
     first = F.greatest(F.col("at") - F.col("offset") - F.floor(size / 4).cast("int"), F.lit(0))

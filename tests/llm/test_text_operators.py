@@ -86,3 +86,12 @@ def test_notices(spark):
     notices = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
     found = find_notices(spark.createDataFrame(docs, "doc_id long, text string"), notices)
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT-text"), (5, "MIT")}
+
+
+def test_notices_of_a_few_words(spark):
+    docs = [(1, "(c) Someone. ALL RIGHTS RESERVED."), (2, "all rights"), (3, "# SPDX-License-Identifier: MIT\nx = 1"), (4, "rights reserved all")]
+    docs += [(5, "// SPDX-License-Identifier: Apache-2.0"), (6, "All rights reserved")]
+    notices = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    found = find_notices(spark.createDataFrame(docs, "doc_id long, text string"), notices)
+    expected = {(1, "All-rights-reserved"), (3, "MIT-tag"), (5, "Apache-2.0-tag"), (6, "All-rights-reserved")}
+    assert {(r.doc_id, r.license) for r in found.where("shared = 1").collect()} == expected
