@@ -15,7 +15,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corral.llm.fingerprints import _BYTES, Stretches, mix, pieces, text_bytes
@@ -187,9 +187,9 @@ def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> Da
     """Keys of the distinct lines near to a shorter line, or to an equally long one with a smaller key."""
     columns = ["size", "line_key", "edits", "first", "last"]
     keys = docs.select("text").mapInArrow(_gram_keys(least, most), "gram long, line_key long, size int, edits int, first int, last int")
-    bounds = keys.groupBy("gram").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-    shared = bounds.where("low != high").select("gram")
-    keys = cut_lineage(keys.join(shared, "gram", "left_semi").distinct(), "shared-grams")
+    same = Window.partitionBy("gram")
+    bounds = keys.withColumns({"low": F.min("line_key").over(same), "high": F.max("line_key").over(same)})
+    keys = cut_lineage(bounds.where("low != high").drop("low", "high").distinct(), "shared-grams")
     own = keys.select("gram", F.struct(*columns).alias("own"))
     others = keys.select("gram", F.struct(*columns).alias("other"))
     may_be_near = """other < own and own.size - other.size <= other.edits
