@@ -27,6 +27,7 @@ ROUNDS = 5
 # A component must be smaller in size, or distances would not fit a 64-bit integer.
 LIMIT = 2**19
 _LEVELS = (4, 8, 16, 32, DIMENSION)
+_ROWS = 256  # vectors searched at a time, so that their differences stay in the processor's cache
 # Coarse first: coefficient i of the transform describes detail as fine as its reversed bits say.
 _COARSE_FIRST = np.array([int(f"{i:06b}"[::-1], 2) for i in range(DIMENSION)])
 
@@ -46,6 +47,10 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.
 
     Both are given by their coefficients.
     """
+    if len(vectors) > _ROWS:
+        parts = [nearest(vectors[i : i + _ROWS], centroids) for i in range(0, len(vectors), _ROWS)]
+        best, distance = zip(*parts)
+        return np.concatenate(best), np.concatenate(distance)
     if max(np.abs(vectors).max(initial=0), np.abs(centroids).max(initial=0)) >= 1 << 27:
         vectors, centroids = vectors.astype(object), centroids.astype(object)  # squares beyond 64 bits
     done = _LEVELS[0]
