@@ -20,6 +20,7 @@ from corral.plans import activity, approximate, cube, drift, feed_quality, linka
 from corral.plans import cleaning, incremental, refresh, warehouse
 from corral.session import checkpoint_root, scratch_path
 from corral.sources import delimited, feed as feed_source, tables
+from corral.sources.versions import VersionedTables
 from corral.streaming import feed_stream
 
 
@@ -64,24 +65,28 @@ def dim_animal(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dim_animal(_clean(spark, data_dir))
 
 
+def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return warehouse.keyed_dimensions(_clean(spark, data_dir), [name])[name]
+
+
 def dim_outcome_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome type and subtype pairs with dense keys in byte order."""
-    return warehouse.dim_outcome_type(_clean(spark, data_dir))
+    return _dimension(spark, data_dir, "dim_outcome_type")
 
 
 def dim_outcome_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed outcome dates with keys, day, year and padded month and weekday names."""
-    return warehouse.dim_outcome_date(_clean(spark, data_dir))
+    return _dimension(spark, data_dir, "dim_outcome_date")
 
 
 def dim_rp_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproductive status and sex pairs with dense keys."""
-    return warehouse.dim_rp_status(_clean(spark, data_dir))
+    return _dimension(spark, data_dir, "dim_rp_status")
 
 
 def dim_age_at_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Animal type and age pairs with dense keys; cats banded Kitten, Adult or Senior."""
-    return warehouse.dim_age_at_outcome(_clean(spark, data_dir))
+    return _dimension(spark, data_dir, "dim_age_at_outcome")
 
 
 def fct_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +114,12 @@ def refresh_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An analyst's question over the seven tables: outcomes per animal type, year and outcome type."""
-    wh = _warehouse(spark, data_dir)
+    """An analyst's question over the seven stored tables: outcomes per animal type, year and outcome type."""
+    location = output_dir(spark, "warehouse", data_dir)
+    refresh.refresh_warehouse(_feed(spark, data_dir), location)
     return warehouse.query(
-        wh,
+        spark,
+        location,
         """
         SELECT d.outcome_year, a.animal_type, t.outcome_type, count(*) AS outcome_count
         FROM fct_outcome f
@@ -337,12 +344,12 @@ def reconcile_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_outcome_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine unusable lines into their own table; the rest go on to the warehouse staging."""
+    """Quarantine unusable lines into their own table and load the warehouse from the rest."""
     passed, quarantined = feed_quality.validate_outcome_feed(_feed(spark, data_dir))
-    base = output_dir(spark, "validated", data_dir)
-    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
-    passed.write.mode("overwrite").parquet(f"{base}/accepted")
-    return spark.read.parquet(f"{base}/quarantine")
+    location = output_dir(spark, "validated", data_dir)
+    refresh.refresh_warehouse(passed, location)
+    with VersionedTables(spark, location).start_run() as run:
+        return run.write("quarantined_lines", quarantined)
 
 
 def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,9 +367,9 @@ def registry_animals_without_outcomes(spark: SparkSession, data_dir: str) -> Dat
 
 
 def upsert_animal_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the registry and store the merged registry as a new table."""
-    merged = registry.upsert_animal_registry(_table(spark, data_dir, "animal_registry"), _feed(spark, data_dir))
-    return tables.replace_table(merged, output_dir(spark, "registry", data_dir))
+    """Merge the feed into the stored registry, which starts as the delivered one; returns the merged registry."""
+    delivered = _table(spark, data_dir, "animal_registry")
+    return registry.merge_delivery(_feed(spark, data_dir), output_dir(spark, "registry", data_dir), delivered)
 
 
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,3 +39,24 @@ def null_violations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         cond = cond | F.col(c).isNull()
     return df.where(cond)
+
+
+PROFILE: tuple[str, ...] = ("row_count", "null_count", "distinct_count")
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Rows, NULLs and exact distinct values of every column, listed also for a table without rows.
+
+    Columns are unpivoted to (column, value) and reduced per distinct pair on the
+    map side, so the distinct counts cost one shuffle for all columns together.
+    """
+    names = df.columns
+    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in names])
+    values = as_text.unpivot([], names, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    profile = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    listed = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    return listed.join(profile, "column_name", "left").select("column_name", *PROFILE).fillna(0, list(PROFILE))

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> None:
     """Fail, naming the columns, when any required column is absent."""
     present = set(df.columns)

@@ -1,18 +1,21 @@
-"""Joins whose strategy depends on a measured size."""
+"""Joins on keys of which one may hold most of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a join ships whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` to ``lookup``, which has one row for each ``key``, whatever the keys' shares.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting ``df``; larger inputs are left to a shuffle join.
-
-    Call it on materialized (stored or checkpointed) tables, where the count is a
-    cheap scan.
+    Keys that may hold more than an even share of a shuffle partition are found in one pass.
+    There are at most as many as partitions, so their lookup rows are sent to every task and
+    their rows stay where they are; all other rows are shuffled by the key. ``rows`` is read
+    three times, so pass stored rows or a cheap plan.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    partitions = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    found = rows.where(F.col(key).isNotNull()).select(key).freqItems([key], support=max(1 / partitions, 1e-4)).first()
+    hot = F.col(key).isin(*(found[0] or ())) if found and found[0] else F.lit(False)
+    usual = rows.where(~hot).join(lookup, key)
+    return usual.unionByName(rows.where(hot).join(F.broadcast(lookup.where(hot)), key))

@@ -1,23 +1,10 @@
-"""Dense surrogate keys 1..n in a stated order.
-
-Two strategies:
-
-* ``number_small`` numbers a table that is small by construction (a dimension
-  of distinct values) with one global ``row_number`` window. The window runs in a
-  single task, so it is only used after the data has been reduced.
-* ``number_large`` numbers a table of any size without moving it to one task:
-  range-partition on the sort key (so a hot leading value is split across
-  partitions by the later keys), sort inside each partition, record each row's
-  partition and position, materialize that in the checkpoint folder, then add the
-  row count of all earlier partitions. The offsets table has one row per
-  partition, a size bound we choose.
-"""
+"""Dense surrogate keys 1..n in a stated order, for tables of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corral.session import cut_lineage
@@ -25,41 +12,25 @@ from corral.session import cut_lineage
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def _cols(order_by: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
-
+def number_rows(df: DataFrame, name: str, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Prepend ``name`` = 1..n in ``order_by`` order, ascending with NULLs last, strings by bytes.
 
-def number_small(df: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Prepend ``name`` = 1..n in ``order_by`` order (strings ascending NULLs last)."""
-    w = Window.orderBy(*_cols(order_by))
-    return df.select(F.row_number().over(w).cast("long").alias(name), *df.columns)
+    Rows are range-partitioned on the whole order, so that later columns split a hot leading
+    value, and sorted within the partitions. Their places are stored, and each row's number is
+    its place plus the rows of all earlier partitions. No task sees more than one partition.
+    Rows equal in every column of the order get consecutive numbers in any order.
 
-
-def number_large(
-    df: DataFrame, name: str, order_by: Sequence[Column | str], partitions: int | None = None
-) -> DataFrame:
-    """Prepend ``name`` = 1..n in ``order_by`` order for a table of any size.
-
-    Rows equal in every sort key receive consecutive numbers in an arbitrary order.
+    ``df`` is read twice, once for the range bounds, so pass stored rows or a cheap plan.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _cols(order_by)
-    # Range partitioning reads its input twice (to sample split points, then to
-    # shuffle), so the input is stored first and both passes read stored rows.
-    source = cut_lineage(df, "numbering-input")
-    positioned = (
-        source.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = ranges.sortWithinPartitions(*order).select(
+        F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place"), *df.columns
     )
-    stored = cut_lineage(positioned)
+    stored = cut_lineage(placed, "numbered-rows")
     sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    # offsets has one row per range partition (at most ``n``), so broadcasting it is bounded.
-    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
-    return stored.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + local + 1).alias(name), *df.columns
-    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_place") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
+    # One row for each partition, a number that the session's settings bound.
+    return stored.join(F.broadcast(before), "_part").select((F.col("_before") + place + 1).alias(name), *df.columns)

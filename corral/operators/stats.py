@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from corral.operators.columns import numeric_columns
-from corral.operators.smalls import small_side
+from corral.operators.columns import named, numeric_columns
+from corral.session import cut_lineage
 
 
 def clean_number(df: DataFrame, name: str) -> Column:
     """The column as double with NaN turned into NULL."""
-    c = F.col(f"`{name}`").cast("double")
+    c = named(name).cast("double")
     t = df.schema[name].dataType
     if isinstance(t, (DoubleType, FloatType)):
         return F.when(~F.isnan(c), c)
@@ -40,8 +40,11 @@ def column_moments(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """One row per numeric column: value_count, mean, sample standard deviation."""
     cols = list(columns) if columns is not None else numeric_columns(df)
     row = moments_row(df, cols)
-    pairs = ", ".join(f"'{c}', `{c}__n`, `{c}__mean`, `{c}__sd`" for c in cols)
-    return row.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value_count, mean, stddev)")
+    listed = [
+        F.struct(F.lit(c).alias("column_name"), *[named(f"{c}__{of}").alias(name) for of, name in (("n", "value_count"), ("mean", "mean"), ("sd", "stddev"))])
+        for c in cols
+    ]
+    return row.select(F.inline(F.array(*listed)))
 
 
 def apply_columns(
@@ -85,7 +88,7 @@ def standardize_within(df: DataFrame, group: str, columns: Sequence[str], suffix
     for c in columns:
         x = clean_number(df, c)
         aggs += [F.avg(x).alias(f"_m_{c}"), F.stddev_samp(x).alias(f"_s_{c}")]
-    stats = small_side(df.groupBy(F.col(group).alias("_g")).agg(*aggs))
+    stats = cut_lineage(df.groupBy(F.col(group).alias("_g")).agg(*aggs), "group-statistics")
     joined = df.join(stats, df[group].eqNullSafe(stats["_g"]), "left")
     out = {}
     for c in columns:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corral.functions.dates import weekday_name
-from corral.operators.smalls import small_side
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES, NO_OUTCOME
+from corral.session import cut_lineage
 
 ADOPTION = "Adoption"
 
@@ -235,7 +235,7 @@ def standardized_age_by_type(clean: DataFrame) -> DataFrame:
     stats = rows.groupBy("animal_type").agg(
         F.avg("age_years").alias("_mean"), F.stddev_samp("age_years").alias("_sd")
     )
-    joined = rows.join(small_side(stats), "animal_type")
+    joined = rows.join(cut_lineage(stats, "group-statistics"), "animal_type")
     z = F.when(F.col("_sd") > 0, (F.col("age_years") - F.col("_mean")) / F.col("_sd"))
     return joined.select("animal_id", "outcome_date", "animal_type", "age_years", z.alias("age_z"))
 

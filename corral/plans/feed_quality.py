@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corral.functions.dates import parse_written_date
 from corral.functions.tokens import null_tokens
-from corral.operators.audits import foreign_key_violations, null_counts, primary_key_violations
+from corral.operators.audits import foreign_key_violations, null_counts, primary_key_violations, profile_columns
 from corral.plans.cleaning import (
     CLEAN_ROWS_SQL_CTES,
     clean_outcomes,
@@ -68,25 +68,8 @@ def late_arrival_report(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
 
 
 def column_null_profile(feed: DataFrame) -> DataFrame:
-    """Row, NULL and exact distinct counts for every feed column (after missing tokens).
-
-    Columns are unpivoted to (column, value) and reduced per distinct pair on the
-    map side, so the distinct counts cost one shuffle for all columns together.
-    """
-    staged = ingest_outcome_feed(feed)
-    names = list(staged.columns)
-    as_text = staged.select(*[F.col(c).cast("string").alias(c) for c in names])
-    long = as_text.unpivot([], names, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    profile = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-    )
-    # Every column is listed, also those of a feed without lines.
-    listed = feed.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
-    counts = ["row_count", "null_count", "distinct_count"]
-    return listed.join(profile, "column_name", "left").select("column_name", *counts).fillna(0, counts)
+    """Row, NULL and exact distinct counts for every feed column (after missing tokens)."""
+    return profile_columns(ingest_outcome_feed(feed))
 
 
 def reconcile_feed_batches(batches: DataFrame, feed: DataFrame) -> DataFrame:

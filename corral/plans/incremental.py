@@ -25,49 +25,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corral.operators.dedup import first_per_key
-from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from corral.operators.keys import number_large, number_small
+from corral.operators.keys import number_rows
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import (
+    DIMENSION_KEYS,
     FACT_ORDER,
-    SINGLE_TASK_NUMBERING_MAX_ROWS,
     SURVIVOR_PREFS,
     WAREHOUSE_TABLES,
     Warehouse,
-    age_category,
-    dim_outcome_date,
+    dimension_table,
     fact_rows,
+    natural_keys,
+    number_keys,
 )
-from corral.session import cut_lineage, intermediate_tables, table_path
+from corral.session import cut_lineage, file_system, intermediate_tables, table_path
+from corral.sources.schemas import TABLE_TYPES
 
 LOG = "loaded_batches"
-DIMENSION_KEYS = {
-    "dim_outcome_type": ("outcome_type_id", ["outcome_type", "outcome_subtype"]),
-    "dim_outcome_date": ("outcome_date_id", ["outcome_date"]),
-    "dim_rp_status": ("rp_status_id", ["rp_status", "sex"]),
-    "dim_age_at_outcome": ("age_id", ["animal_type", "age_years"]),
-}
 ANIMAL_COLUMNS = ["animal_id", "name", "birth_date", "animal_type", "breed", "color"]
 
 
-TABLE_SCHEMAS = {
-    "outcomes": "animal_id string, name string, outcome_date date, birth_date date, outcome_type string, "
-    "outcome_subtype string, animal_type string, sex string, age_years long, rp_status string, breed string, color string",
-    "dim_animal": "animal_id string, name string, birth_date date, animal_type string, breed string, color string, "
-    "survivor_outcome_date date",
-    "dim_outcome_type": "outcome_type_id long, outcome_type string, outcome_subtype string",
-    "dim_outcome_date": "outcome_date_id long, outcome_date date, outcome_day int, outcome_month string, "
-    "outcome_year int, outcome_weekday string",
-    "dim_rp_status": "rp_status_id long, rp_status string, sex string",
-    "dim_age_at_outcome": "age_id long, animal_type string, age_years long, age_category string",
-    "fct_outcome": "outcome_id long, animal_id string, outcome_date_id long, outcome_type_id long, age_id long, rp_status_id long",
-}
+TABLE_SCHEMAS = TABLE_TYPES | {"dim_animal": TABLE_TYPES["dim_animal"] + ", survivor_outcome_date date"}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
 
 
 def _write_attempt(df: DataFrame, location: str, name: str, attempt: str) -> None:
@@ -102,20 +85,19 @@ def read_incremental_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(t["outcomes"], stored=t)
 
 
-def _extend_dimension(existing: DataFrame | None, incoming: DataFrame, key: str, natural: list[str]) -> DataFrame:
-    """New natural-key values numbered after the current maximum key, in natural-key order."""
-    candidates = incoming.select(*natural).distinct()
-    if existing is not None:
+def _extend_dimensions(existing: dict[str, DataFrame], incoming: DataFrame) -> dict[str, DataFrame]:
+    """Rows for natural keys that the dimensions lack, numbered after their highest keys in natural-key order."""
+    keys = natural_keys(incoming)
+    for dimension, (_, natural) in DIMENSION_KEYS.items():
         # Natural keys may hold NULL values (age dimension), so match them null-safely.
-        cond = reduce(lambda a, b: a & b, [candidates[c].eqNullSafe(existing[c]) for c in natural])
-        candidates = candidates.join(existing.select(*natural), cond, "left_anti")
-        start = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    else:
-        start = 0
-    candidates = cut_lineage(candidates, "new-dimension-rows")
-    number = number_small if candidates.count() <= SINGLE_TASK_NUMBERING_MAX_ROWS else number_large
-    numbered = number(candidates, key, natural)
-    return numbered.withColumn(key, F.col(key) + F.lit(start))
+        known = existing[dimension].select(*[F.col(c).alias(f"known_{c}") for c in natural])
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in natural], F.col("dimension") == dimension)
+        keys = keys.join(known, same, "left_anti")
+    keys, added = number_keys(keys), {}
+    for dimension, (key, _) in DIMENSION_KEYS.items():
+        highest = existing[dimension].agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+        added[dimension] = dimension_table(keys.withColumn("id", F.col("id") + highest), dimension)
+    return added
 
 
 def load_new_batches(feed: DataFrame, location: str) -> int:
@@ -129,28 +111,17 @@ def _load_new_batches(feed: DataFrame, location: str) -> int:
     last = _last_run(spark, location)
     loaded = committed_runs(spark, location).select("batch_id")
     new_ids = cut_lineage(feed.select("batch_id").distinct().join(loaded, "batch_id", "left_anti"))
-    new_count = new_ids.count()
-    if new_count == 0:
+    if new_ids.isEmpty():
         return 0
     run, attempt = last + 1, uuid.uuid4().hex
-    ids = F.broadcast(new_ids) if new_count <= BROADCAST_MAX_ROWS else new_ids
-    fresh = cut_lineage(clean_outcomes(feed.join(ids, "batch_id", "left_semi")))
+    fresh = cut_lineage(clean_outcomes(feed.join(new_ids, "batch_id", "left_semi")))
     _write_attempt(fresh, location, "outcomes", attempt)
 
+    existing = {name: _committed(spark, location, name) for name in DIMENSION_KEYS}
     dims = {}
-    for name, (key, natural) in DIMENSION_KEYS.items():
-        existing = _committed(spark, location, name)
-        source = fresh if name != "dim_outcome_date" else fresh.where(F.col("outcome_date").isNotNull())
-        added = _extend_dimension(existing, source, key, natural)
-        if name == "dim_outcome_date":
-            added = added.select(key, "outcome_date").join(
-                dim_outcome_date(added.select("outcome_date")).drop(key), "outcome_date"
-            ).select(key, "outcome_date", "outcome_day", "outcome_month", "outcome_year", "outcome_weekday")
-        if name == "dim_age_at_outcome":
-            added = added.withColumn("age_category", age_category(F.col("animal_type"), F.col("age_years")))
-        added = cut_lineage(added)
+    for name, added in _extend_dimensions(existing, fresh).items():
         _write_attempt(added, location, name, attempt)
-        dims[name] = added if existing is None else existing.unionByName(added)
+        dims[name] = existing[name].unionByName(added)
 
     previous = None
     if last:
@@ -163,17 +134,17 @@ def _load_new_batches(feed: DataFrame, location: str) -> int:
     survivors = first_per_key(candidates, ["animal_id"], SURVIVOR_PREFS, ANIMAL_COLUMNS[1:] + ["outcome_date"])
     _write_attempt(survivors.withColumnRenamed("outcome_date", "survivor_outcome_date"), location, "dim_animal", attempt)
 
-    shipped = {n: broadcast_if_small(d) for n, d in dims.items()}
-    new_facts = fact_rows(fresh, shipped)
+    new_facts = fact_rows(fresh, dims)
     existing_facts = _committed(spark, location, "fct_outcome")
     start = existing_facts.agg(F.coalesce(F.max("outcome_id"), F.lit(0))).first()[0] if existing_facts is not None else 0
-    numbered = number_large(new_facts, "outcome_id", list(FACT_ORDER)).withColumn(
+    numbered = number_rows(new_facts, "outcome_id", FACT_ORDER).withColumn(
         "outcome_id", F.col("outcome_id") + F.lit(start)
     )
     _write_attempt(numbered, location, "fct_outcome", attempt)
 
-    # Commit: recording the batch ids makes everything written for this run visible.
-    _write_attempt(new_ids.withColumn("run", F.lit(run)), location, LOG, attempt)
+    # Commit: recording the batch ids makes everything written for this run visible. They go into
+    # one file, which appears as a whole, so that a stop never commits only some of them.
+    _write_attempt(new_ids.withColumn("run", F.lit(run)).coalesce(1), location, LOG, attempt)
     return run
 
 

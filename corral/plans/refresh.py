@@ -2,10 +2,11 @@
 
 Steps: clean and store the staging table once; build the five dimensions and the
 fact from the stored staging rows; audit keys, foreign keys and required columns
-while everything is still in the checkpoint folder; only then overwrite the six
-star tables; finally compute the five reports from the written tables. Keys are
-deterministic, so a rerun on the same input writes identical tables, and a run
-stopped part way is repaired by running it again.
+while everything is still in the checkpoint folder; only then write the six star
+tables; compute the five reports from them; publish everything at once. Until then,
+readers see the tables of the last finished run, so one that is stopped or fails its
+audit changes nothing. Keys are deterministic, so a rerun on the same input writes
+identical tables.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.operators.audits import null_violations
+from corral.operators.audits import PROFILE, null_violations, profile_columns
 from corral.plans import reports
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import (
@@ -25,12 +26,14 @@ from corral.plans.warehouse import (
     Warehouse,
     dim_animal,
     fact_rows,
+    keyed_dimensions,
     number_facts,
     read_warehouse,
-    ship_dimensions,
-    small_dimensions,
 )
-from corral.session import cut_lineage, intermediate_tables, run_together, table_path
+from corral.session import cut_lineage, intermediate_tables, run_together
+from corral.sources.feed import read_outcome_files
+from corral.sources.schemas import declared_types
+from corral.sources.versions import Run, VersionedTables
 
 # Natural and surrogate keys each star table must hold unique (and, for surrogate keys, non-NULL).
 NATURAL_KEYS = {
@@ -63,7 +66,7 @@ FIVE_REPORTS = {
 
 
 class AuditFailure(RuntimeError):
-    """Raised when a star table breaks a key rule; nothing has been overwritten."""
+    """Raised when a star table breaks a key rule; the last published tables stay as they are."""
 
 
 def _key_profile(df: DataFrame, natural: list[str] | None, surrogate: str | None) -> DataFrame:
@@ -120,56 +123,52 @@ def audit_star(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
     """Rebuild all seven tables under ``location``; returns (table_name, row_count) per table."""
-    spark = feed.sparkSession
-    with intermediate_tables(spark):
-        _refresh(feed, location)
-    return table_counts(spark, location)
+    with intermediate_tables(feed.sparkSession), VersionedTables(feed.sparkSession, location).start_run() as run:
+        _refresh(feed, run)
+    return table_counts(feed.sparkSession, location)
 
 
-def _refresh(feed: DataFrame, location: str) -> None:
-    spark = feed.sparkSession
-    staging = table_path(location, "outcomes")
-    clean_outcomes(feed).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-
-    (keyed, bound), animals = run_together([
-        lambda: small_dimensions(staged),
-        lambda: cut_lineage(dim_animal(staged)),
+def _refresh(feed: DataFrame, run: Run) -> None:
+    staged = run.write("outcomes", clean_outcomes(feed))
+    keyed, animals = run_together([
+        lambda: keyed_dimensions(staged),
+        lambda: cut_lineage(dim_animal(staged), "animals"),
     ])
-    dims = {"dim_animal": animals, **keyed}
-    fct = number_facts(fact_rows(staged, ship_dimensions(keyed, bound)))
-    star = {**dims, "fct_outcome": fct}
-
+    star = {"dim_animal": animals, **keyed, "fct_outcome": number_facts(fact_rows(staged, keyed))}
     problems = {k: v for k, v in audit_star(star).items() if v}
     if problems:
         raise AuditFailure(f"star tables not written, audit failures: {problems}")
 
-    run_together([
-        (lambda n=name: star[n].write.mode("overwrite").parquet(table_path(location, n)))
-        for name in STAR_TABLES
-    ])
-
-    wh = read_warehouse(spark, location)
+    written = run_together([(lambda n=name: run.write(n, star[n])) for name in STAR_TABLES])
+    wh = Warehouse(staged, stored=dict(zip(STAR_TABLES, written)))
     outside = null_violations(staged, FACT_REQUIRED).agg(F.count(F.lit(1)).alias("staged_rows_outside_fact"))
     outputs = {**{n: report(wh) for n, report in FIVE_REPORTS.items()}, "staged_rows_outside_fact": outside}
-    run_together([
-        (lambda n=name, df=df: df.write.mode("overwrite").parquet(table_path(location, f"reports/{n}")))
-        for name, df in outputs.items()
-    ])
+    run_together([(lambda n=name, df=df: run.write(n, df)) for name, df in outputs.items()])
 
 
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     """(table_name, row_count) for the seven stored tables, counted by Spark."""
+    tables = read_warehouse(spark, location).tables()
     parts = [
-        spark.read.parquet(table_path(location, n)).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(n).alias("table_name"), "row_count")
+        tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n in WAREHOUSE_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def stored_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    return read_warehouse(spark, location)
+def profile_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Declared type, rows, NULLs and distinct values of every column of the stored tables."""
+    parts = []
+    for table, df in read_warehouse(spark, location).tables().items():
+        types = F.create_map(*[F.lit(x) for pair in declared_types(table).items() for x in pair])
+        parts.append(profile_columns(df).select(F.lit(table).alias("table_name"), "column_name", types[F.col("column_name")].alias("column_type"), *PROFILE))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_warehouse_from_files(spark: SparkSession, files: str, location: str) -> DataFrame:
+    """Fill the seven tables at ``location`` from the delivered outcome files below ``files``, and profile them."""
+    refresh_warehouse(read_outcome_files(spark, files), location)
+    return profile_warehouse(spark, location)
 
 
 def _counts_sql() -> str:

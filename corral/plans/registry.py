@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corral.plans.cleaning import clean_outcomes
 from corral.operators.dedup import preference_struct
 from corral.plans.warehouse import SURVIVOR_PREFS, WAREHOUSE_SQL_CTES
+from corral.sources.versions import VersionedTables
 
 REGISTRY_COLUMNS: tuple[str, ...] = (
     "animal_id", "name", "birth_date", "animal_type", "breed", "color", "updated_at",
@@ -56,6 +57,18 @@ def upsert_animal_registry(registry: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_registry(registry, feed_animals(feed))
 
 
+def merge_delivery(feed: DataFrame, location: str, initial: DataFrame) -> DataFrame:
+    """Merge a delivery into the registry stored at ``location`` and return the registry as it now is.
+
+    The first delivery is merged into ``initial``. Each merge is published as a whole, so one that
+    is stopped leaves the last registry, and merging the same delivery again changes nothing.
+    """
+    versions = VersionedTables(feed.sparkSession, location)
+    stored = versions.read("animal_registry") if "animal_registry" in versions.folders() else initial
+    with versions.start_run() as run:
+        return run.write("animal_registry", upsert_animal_registry(stored, feed))
+
+
 def registry_changes(registry: DataFrame, merged: DataFrame) -> DataFrame:
     """Every (animal, attribute) whose value the merge changed, old and new as text."""
     old = registry.select("animal_id", *[F.col(a).cast("string").alias(f"o_{a}") for a in ATTRIBUTES])

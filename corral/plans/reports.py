@@ -3,7 +3,7 @@
 Every report takes a ``Warehouse`` (stored or freshly built) and returns a lazy
 DataFrame. Facts are pre-aggregated on their narrow keys before they meet a
 dimension, so the only row-level shuffle is the one that groups facts; the
-dimensions that are joined are small, materialized and size-checked.
+dimensions that are joined are small and stored, so Spark knows their size.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from corral.plans.cleaning import NO_OUTCOME
 from corral.functions.dates import month_name_padded
 from corral.operators.dedup import preference_struct
+from corral.operators.joins import join_lookup
 from corral.plans.warehouse import FACT_REQUIRED, SURVIVOR_PREFS, WAREHOUSE_SQL_CTES, Warehouse, age_category
+from corral.session import cut_lineage
 
 ADOPTION = "Adoption"
 
@@ -172,10 +174,14 @@ def quarterly_cumulative_outcomes(wh: Warehouse) -> DataFrame:
 
 
 def denormalized_outcomes(wh: Warehouse) -> DataFrame:
-    """One wide row per fact with its dimension attributes joined back in."""
-    f = wh.fct_outcome
+    """One wide row per fact with its dimension attributes joined back in.
+
+    One animal id may stand for a large share of the facts, so the animals, which are stored
+    first, are joined in a way that spreads such an id over many tasks.
+    """
     animals = wh.dim_animal.select("animal_id", "name", "animal_type")
-    d = wh.shipped_dimensions()
+    f = join_lookup(wh.fct_outcome, animals if wh.is_stored else cut_lineage(animals, "animals"), "animal_id")
+    d = wh.dims
     dates = d["dim_outcome_date"].select("outcome_date_id", "outcome_date", "outcome_month", "outcome_weekday")
     types = d["dim_outcome_type"]
     ages = d["dim_age_at_outcome"].select("age_id", "age_years", "age_category")
@@ -185,7 +191,6 @@ def denormalized_outcomes(wh: Warehouse) -> DataFrame:
         .join(types, "outcome_type_id")
         .join(ages, "age_id")
         .join(status, "rp_status_id")
-        .join(animals, "animal_id", "left")
         .select(
             "outcome_id", "animal_id", "name", "animal_type", "outcome_date", "outcome_month",
             "outcome_weekday", "outcome_type", "outcome_subtype", "age_years", "age_category",
@@ -217,8 +222,7 @@ SELECT animal_type, count(animal_type) AS animal_count FROM dim_animal
 WHERE animal_id IN (FROM counted) GROUP BY ALL"""
 
 REPEAT_ANIMALS_SQL = f"""{_W}, {_COUNTED}
-SELECT count(*) - count(DISTINCT animal_id) AS animal_count FROM (
-  SELECT animal_id FROM counted QUALIFY row_number() OVER (PARTITION BY animal_id) <= 2)"""
+SELECT count(*) AS animal_count FROM (SELECT animal_id FROM counted GROUP BY animal_id HAVING count(*) > 1)"""
 
 OUTCOME_COUNT_HISTOGRAM_SQL = f"""{_W}, {_COUNTED}
 SELECT n AS outcomes_per_animal, count(*) AS animal_count
@@ -230,7 +234,7 @@ FROM fct_outcome f JOIN dim_outcome_date d ON f.outcome_date_id = d.outcome_date
 GROUP BY d.outcome_month ORDER BY outcome_count DESC, d.outcome_month ASC LIMIT 5"""
 
 _ADOPTED_CATS = """adopted_cats AS (
-  SELECT outcome_date_id, CASE WHEN age_years < 2 THEN 'Kitten' WHEN age_years > 10 THEN 'Senior' ELSE 'Adult' END AS age_category
+  SELECT outcome_date_id, CASE WHEN age_years <= 1 THEN 'Kitten' WHEN age_years >= 11 THEN 'Senior' ELSE 'Adult' END AS age_category
   FROM complete_rows WHERE (animal_type, outcome_type) = ('Cat', 'Adoption'))"""
 
 ADOPTED_CATS_BY_AGE_SQL = f"""{_W}, {_ADOPTED_CATS}

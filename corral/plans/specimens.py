@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from corral.functions.tokens import MISSING_TOKENS, null_tokens, sql_null_token_value
+from corral.operators.columns import named
 from corral.operators.stats import column_moments, standardize, standardize_within
 from corral.sources.delimited import read_csv, write_csv
 
@@ -31,7 +32,7 @@ def standardize_within_species(measures: DataFrame) -> DataFrame:
 
 def sheet_values(sheet: DataFrame) -> DataFrame:
     """Every column as text with exact missing tokens turned into NULL."""
-    return sheet.select(*[null_tokens(F.col(f"`{c}`").cast("string"), MISSING_TOKENS).alias(c) for c in sheet.columns])
+    return sheet.select(*[null_tokens(named(c).cast("string"), MISSING_TOKENS).alias(c) for c in sheet.columns])
 
 
 def infer_column_types(sheet: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def infer_column_types(sheet: DataFrame) -> DataFrame:
     values = sheet_values(sheet)
     aggs = []
     for c in values.columns:
-        x = F.col(f"`{c}`")
+        x = named(c)
         aggs += [
             F.count(x).alias(f"{c}__n"),
             F.sum(x.rlike(INTEGER_TEXT).cast("long")).alias(f"{c}__int"),
@@ -52,11 +53,12 @@ def infer_column_types(sheet: DataFrame) -> DataFrame:
             F.sum(x.isin(*BOOLEAN_TEXT).cast("long")).alias(f"{c}__bool"),
         ]
     row = values.agg(*aggs)
-    parts = ", ".join(
-        f"'{c}', {i + 1}, `{c}__n`, coalesce(`{c}__int`, 0L), coalesce(`{c}__dec`, 0L), coalesce(`{c}__bool`, 0L)"
-        for i, c in enumerate(values.columns)
-    )
-    long = row.selectExpr(f"stack({len(values.columns)}, {parts}) AS (column_name, position, n, ints, decs, bools)")
+    kinds = {"n": "n", "int": "ints", "dec": "decs", "bool": "bools"}
+    listed = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), *[F.coalesce(named(f"{c}__{k}"), F.lit(0)).alias(name) for k, name in kinds.items()])
+        for i, c in enumerate(values.columns, 1)
+    ]
+    long = row.select(F.inline(F.array(*listed)))
     kind = (
         F.when(F.col("n") == 0, "double")
         .when(F.col("ints") == F.col("n"), "bigint")
@@ -75,7 +77,7 @@ def typed_sheet(sheet: DataFrame, types: dict[str, str]) -> DataFrame:
     out = []
     for c in values.columns:
         t = types[c]
-        x = F.col(f"`{c}`")
+        x = named(c)
         if t in ("bigint", "double"):
             out.append(x.cast("double").alias(c))
         elif t == "boolean":

@@ -9,17 +9,20 @@ an unknown animal type) stays in staging but has no fact row.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corral.functions.dates import month_name_padded, weekday_name_padded
 from corral.operators.dedup import Pref, first_per_key
-from corral.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from corral.operators.keys import number_large, number_small
+from corral.operators.keys import number_rows
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES
-from corral.session import cut_lineage, run_together
+from corral.session import cut_lineage
+from corral.sources.schemas import as_declared
+from corral.sources.versions import VersionedTables
 
 STAR_TABLES: tuple[str, ...] = (
     "dim_animal", "dim_outcome_type", "dim_outcome_date", "dim_rp_status",
@@ -55,32 +58,7 @@ def dim_animal(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def dim_outcome_type(outcomes: DataFrame, number=number_small) -> DataFrame:
-    pairs = outcomes.select("outcome_type", "outcome_subtype").distinct()
-    return number(pairs, "outcome_type_id", ["outcome_type", "outcome_subtype"])
-
-
-def dim_rp_status(outcomes: DataFrame, number=number_small) -> DataFrame:
-    pairs = outcomes.select("rp_status", "sex").distinct()
-    return number(pairs, "rp_status_id", ["rp_status", "sex"])
-
-
-def dim_outcome_date(outcomes: DataFrame, number=number_small) -> DataFrame:
-    """Observed outcome dates only; calendar gaps are not filled."""
-    dates = outcomes.where(F.col("outcome_date").isNotNull()).select("outcome_date").distinct()
-    keyed = number(dates, "outcome_date_id", ["outcome_date"])
-    d = F.col("outcome_date")
-    return keyed.select(
-        "outcome_date_id",
-        "outcome_date",
-        F.dayofmonth(d).alias("outcome_day"),
-        month_name_padded(d).alias("outcome_month"),
-        F.year(d).alias("outcome_year"),
-        weekday_name_padded(d).alias("outcome_weekday"),
-    )
-
-
-def age_category(animal_type, age_years, kitten_max: int = KITTEN_MAX_AGE, senior_min: int = SENIOR_MIN_AGE):
+def age_category(animal_type: Column, age_years: Column, kitten_max: int = KITTEN_MAX_AGE, senior_min: int = SENIOR_MIN_AGE) -> Column:
     """Kitten / Adult / Senior for cats by whole years; NULL for other animals and unknown ages."""
     is_cat = animal_type == F.lit("Cat")
     return (
@@ -90,29 +68,78 @@ def age_category(animal_type, age_years, kitten_max: int = KITTEN_MAX_AGE, senio
     )
 
 
-def dim_age_at_outcome(outcomes: DataFrame, number=number_small) -> DataFrame:
-    pairs = outcomes.select("animal_type", "age_years").distinct()
-    keyed = number(pairs, "age_id", ["animal_type", "age_years"])
-    return keyed.withColumn("age_category", age_category(F.col("animal_type"), F.col("age_years")))
+# Key column and natural-key columns of the keyed dimensions.
+DIMENSION_KEYS: dict[str, tuple[str, tuple[str, ...]]] = {
+    "dim_outcome_type": ("outcome_type_id", ("outcome_type", "outcome_subtype")),
+    "dim_outcome_date": ("outcome_date_id", ("outcome_date",)),
+    "dim_rp_status": ("rp_status_id", ("rp_status", "sex")),
+    "dim_age_at_outcome": ("age_id", ("animal_type", "age_years")),
+}
+_NATURAL_TYPES = {"outcome_date": "date", "age_years": "bigint"}  # all others are text
+_NATURAL_COLUMNS = tuple(c for _, natural in DIMENSION_KEYS.values() for c in natural)
+
+
+def natural_keys(outcomes: DataFrame, dimensions: Iterable[str] = DIMENSION_KEYS) -> DataFrame:
+    """The distinct natural keys of several dimensions, found in one pass over the outcomes.
+
+    Each outcome gives one row for each dimension, named in ``dimension``, with the columns of
+    the others NULL. Equal rows are dropped before the shuffle, so little more than the keys
+    themselves is moved. A row without a date gives no date.
+    """
+
+    def row(dimension: str) -> Column:
+        own = DIMENSION_KEYS[dimension][1]
+        columns = [(F.col(c) if c in own else F.lit(None)).cast(_NATURAL_TYPES.get(c, "string")).alias(c) for c in _NATURAL_COLUMNS]
+        return F.struct(F.lit(dimension).alias("dimension"), *columns)
+
+    keys = outcomes.select(F.explode(F.array(*map(row, dimensions))).alias("key")).select("key.*")
+    return keys.where("dimension != 'dim_outcome_date' OR outcome_date IS NOT NULL").distinct()
+
+
+def number_keys(keys: DataFrame) -> DataFrame:
+    """``natural_keys`` with ``id`` = 1..n within each dimension, by its natural key."""
+    numbered = cut_lineage(number_rows(cut_lineage(keys, "natural-keys"), "id", ["dimension", *_NATURAL_COLUMNS]), "dimension-keys")
+    before = {r.dimension: r.first - 1 for r in numbered.groupBy("dimension").agg(F.min("id").alias("first")).collect()}  # one row each
+    start = F.coalesce(*[F.when(F.col("dimension") == d, n) for d, n in before.items()], F.lit(0))
+    return numbered.withColumn("id", F.col("id") - start)
+
+
+def dimension_table(keys: DataFrame, dimension: str) -> DataFrame:
+    """One dimension from numbered keys, with the attributes that follow from its natural key."""
+    d = F.col("outcome_date")
+    attributes = {
+        "dim_outcome_date": {
+            "outcome_day": F.dayofmonth(d), "outcome_month": month_name_padded(d),
+            "outcome_year": F.year(d), "outcome_weekday": weekday_name_padded(d),
+        },
+        "dim_age_at_outcome": {"age_category": age_category(F.col("animal_type"), F.col("age_years"))},
+    }
+    own = keys.where(F.col("dimension") == dimension).withColumnRenamed("id", DIMENSION_KEYS[dimension][0])
+    return as_declared(own.withColumns(attributes.get(dimension, {})), dimension)
+
+
+def keyed_dimensions(outcomes: DataFrame, dimensions: Iterable[str] = DIMENSION_KEYS) -> dict[str, DataFrame]:
+    """The keyed dimensions of the outcomes, all numbered together."""
+    keys = number_keys(natural_keys(outcomes, dimensions))
+    return {d: dimension_table(keys, d) for d in dimensions}
 
 
 def fact_rows(outcomes: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Clean rows with all four dimension keys, not yet numbered; repeats stay separate."""
-    rows = outcomes.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_REQUIRED))
-    joined = (
-        rows.join(dims["dim_outcome_date"].select("outcome_date_id", "outcome_date"), "outcome_date")
-        .join(dims["dim_outcome_type"], ["outcome_type", "outcome_subtype"])
-        .join(dims["dim_age_at_outcome"].select("age_id", "animal_type", "age_years"), ["animal_type", "age_years"])
-        .join(dims["dim_rp_status"], ["rp_status", "sex"])
-    )
-    return joined.select("animal_id", "outcome_date_id", "outcome_type_id", "age_id", "rp_status_id")
+    """Clean rows with all four dimension keys, not yet numbered; repeats stay separate.
+
+    Pass stored dimensions: Spark then knows their size, and sends small ones to every task.
+    """
+    facts = outcomes.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_REQUIRED))
+    for dimension, (key, natural) in DIMENSION_KEYS.items():
+        facts = facts.join(dims[dimension].select(key, *natural), list(natural))
+    return facts.select("animal_id", "outcome_date_id", "outcome_type_id", "age_id", "rp_status_id")
 
 
 FACT_ORDER: tuple[str, ...] = ("outcome_date_id", "animal_id", "outcome_type_id", "age_id", "rp_status_id")
 
 
 def number_facts(facts: DataFrame) -> DataFrame:
-    return number_large(facts, "outcome_id", list(FACT_ORDER))
+    return number_rows(facts, "outcome_id", FACT_ORDER)
 
 
 # Natural attributes of a fact row: its animal and the values behind its four keys.
@@ -138,16 +165,15 @@ class Warehouse:
         return self._stored is not None
 
     @cached_property
-    def _small(self) -> tuple[dict[str, DataFrame], int]:
-        if self._stored is not None:
-            dims = {n: self._stored[n] for n in ("dim_outcome_type", "dim_outcome_date", "dim_rp_status", "dim_age_at_outcome")}
-            return dims, max(run_together([d.count for d in dims.values()]))
-        return small_dimensions(self.outcomes)
+    def _attributes(self) -> DataFrame:
+        """What dimensions and facts need of the outcomes, stored because both read it more than once."""
+        return cut_lineage(self.outcomes.select(*FACT_ATTRIBUTES), "fact-attributes")
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
-        animals = self._stored["dim_animal"] if self._stored is not None else dim_animal(self.outcomes)
-        return {"dim_animal": animals, **self._small[0]}
+        if self._stored is not None:
+            return {n: t for n, t in self._stored.items() if n.startswith("dim_")}
+        return {"dim_animal": dim_animal(self.outcomes), **keyed_dimensions(self._attributes)}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("dim_"):
@@ -158,7 +184,7 @@ class Warehouse:
     def facts(self) -> DataFrame:
         if self._stored is not None:
             return self._stored["fct_outcome"]
-        return fact_rows(self.outcomes, ship_dimensions(*self._small))
+        return fact_rows(self._attributes, self.dims)
 
     @cached_property
     def fct_outcome(self) -> DataFrame:
@@ -177,77 +203,50 @@ class Warehouse:
         if self._stored is None:
             rows = self.outcomes.where(" AND ".join(f"{c} IS NOT NULL" for c in FACT_REQUIRED))
             return rows.select(*FACT_ATTRIBUTES)
-        d = self.shipped_dimensions()
-        joined = (
-            self.facts.join(d["dim_outcome_date"].select("outcome_date_id", "outcome_date"), "outcome_date_id")
-            .join(d["dim_outcome_type"], "outcome_type_id")
-            .join(d["dim_age_at_outcome"].select("age_id", "animal_type", "age_years"), "age_id")
-            .join(d["dim_rp_status"], "rp_status_id")
-        )
-        return joined.select(*FACT_ATTRIBUTES)
-
-    def shipped_dimensions(self) -> dict[str, DataFrame]:
-        """The four keyed dimensions, broadcast-hinted within their checked size bound."""
-        return ship_dimensions(*self._small)
+        facts = self.facts
+        for dimension, (key, natural) in DIMENSION_KEYS.items():
+            facts = facts.join(self.dims[dimension].select(key, *natural), key)
+        return facts.select(*FACT_ATTRIBUTES)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"outcomes": self.outcomes, **self.dims, "fct_outcome": self.fct_outcome}
 
 
-# Largest table numbered by a single-task window; larger ones use range partitions.
-SINGLE_TASK_NUMBERING_MAX_ROWS = 5_000_000
-# Natural-key columns of the four small dimensions, reduced together in one pass.
-SMALL_DIMENSION_COLUMNS: tuple[str, ...] = (
-    "outcome_type", "outcome_subtype", "rp_status", "sex", "animal_type", "age_years", "outcome_date",
-)
-
-
-def small_dimensions(outcomes: DataFrame) -> tuple[dict[str, DataFrame], int]:
-    """The four keyed dimensions, computed from one stored pre-aggregate of their columns.
-
-    The combinations of the seven natural-key columns are reduced on the map side
-    and stored once; each dimension is then a distinct over that small table, so
-    building, counting or broadcasting a dimension never rescans the outcome rows.
-    Also returns the number of stored combinations, an upper bound on every
-    dimension's size.
-    """
-    combos = cut_lineage(outcomes.select(*SMALL_DIMENSION_COLUMNS).distinct())
-    bound = combos.count()
-    # A single-task window numbers a dimension only while its size bound is small.
-    number = number_small if bound <= SINGLE_TASK_NUMBERING_MAX_ROWS else number_large
-    dims = {
-        "dim_outcome_type": dim_outcome_type(combos, number),
-        "dim_outcome_date": dim_outcome_date(combos, number),
-        "dim_rp_status": dim_rp_status(combos, number),
-        "dim_age_at_outcome": dim_age_at_outcome(combos, number),
-    }
-    return dims, bound
-
-
-def ship_dimensions(dims: dict[str, DataFrame], bound: int) -> dict[str, DataFrame]:
-    """Broadcast-hinted dimensions when their shared size bound allows; else check each one."""
-    if bound <= BROADCAST_MAX_ROWS:
-        return {n: F.broadcast(d) for n, d in dims.items()}
-    return {n: broadcast_if_small(d) for n, d in dims.items()}
-
-
 def build_warehouse(outcomes: DataFrame) -> Warehouse:
     """Warehouse tables derived from cleaned outcomes, without storing them.
 
     Cleaned rows stay a lazy plan that each report reads with just the columns it
-    needs, so a report never copies the feed; the dimensions (from one stored
-    table of natural-key combinations) and the fact keys are computed only when a
-    report uses them. ``refresh_warehouse`` is the job that stores all seven tables.
+    needs, so a report never copies the feed; dimension and fact keys are computed
+    only when a report uses them. ``refresh_warehouse`` is the job that stores all
+    seven tables.
     """
     return Warehouse(outcomes)
 
 
 def read_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    """The warehouse stored by ``refresh_warehouse`` at ``location``."""
-    t = {n: spark.read.parquet(f"{location.rstrip('/')}/{n}") for n in WAREHOUSE_TABLES}
+    """The tables that the last finished refresh has published at ``location``."""
+    versions = VersionedTables(spark, location)
+    t = {n: versions.read(n) for n in WAREHOUSE_TABLES}
     return Warehouse(t["outcomes"], stored=t)
 
 
+def query(spark: SparkSession, location: str, sql: str) -> DataFrame:
+    """Answer an analyst's SQL over the tables published at ``location``, visible under their own names.
+
+    It runs in a session of its own with the caller's settings, so the names hide no view of
+    the caller and none is left behind. Only tables that the statement names are opened.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    versions = VersionedTables(session, location)
+    for name in WAREHOUSE_TABLES:
+        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
+            versions.read(name).createOrReplaceTempView(name)
+    return session.sql(sql)
+
+
 # --- The warehouse stated in DuckDB SQL, used to test the Spark plans. ----------------------
 
 # CTEs for the five dimensions and the fact over ``clean_rows``.
@@ -292,8 +291,7 @@ complete_rows AS (
            dense_rank() OVER (ORDER BY animal_type NULLS LAST, age_years NULLS LAST) AS age_id,
            dense_rank() OVER (ORDER BY rp_status, sex) AS rp_status_id
     FROM clean_rows)
-  WHERE len(list_filter([animal_id, outcome_date::VARCHAR, outcome_type, outcome_subtype, animal_type,
-                         age_years::VARCHAR, rp_status, sex], lambda x: x IS NULL)) = 0
+  WHERE animal_id IS NOT NULL AND outcome_date IS NOT NULL AND animal_type IS NOT NULL AND age_years IS NOT NULL
 ),
 fct_outcome AS (
   SELECT CAST(row_number() OVER (ORDER BY outcome_date_id, animal_id, outcome_type_id, age_id, rp_status_id) AS BIGINT)
@@ -308,10 +306,3 @@ DIM_RP_STATUS_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM dim_rp_status"
 DIM_AGE_AT_OUTCOME_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM dim_age_at_outcome"
 FCT_OUTCOME_SQL = f"WITH {WAREHOUSE_SQL_CTES}\nSELECT * FROM fct_outcome"
 
-
-def query(wh: Warehouse, sql: str) -> DataFrame:
-    """Run an analyst's SQL with the seven tables visible under their own names."""
-    spark = wh.outcomes.sparkSession
-    for name, df in wh.tables().items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)

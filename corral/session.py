@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -79,11 +80,20 @@ def intermediate_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _written_here.reset(token)
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in written:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
+            delete_folder(spark, path)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as that system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    fs, p = file_system(spark, path)
+    fs.delete(p, True)
 
 
 T = TypeVar("T")

@@ -8,8 +8,15 @@ caller, so type inference is a separate aggregate (see ``infer_column_types``).
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from corral.session import file_system
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -42,6 +49,43 @@ READ_OPTIONS = {
 }
 
 
+def read_csv_by_header(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read every file below ``location`` as text, its fields assigned by the file's own header.
+
+    ``columns`` maps each required header to the name its column gets; other columns are left
+    out. Files may order their columns in different ways: those with equal headers are read
+    together, so there are as many scans as orders. A file without a required header is an
+    error that names both. Only the first line of each file is read for this, and names
+    starting with a dot or underscore are skipped, as Spark does.
+    """
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for path, line in _first_lines(spark, location):
+        header = tuple(next(csv.reader([line]), ()))
+        if missing := [c for c in columns if c not in header]:
+            raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
+        headers.setdefault(header, []).append(path)
+    parts = [spark.createDataFrame([], StructType([StructField(name, StringType()) for name in columns.values()]))]
+    for header, paths in headers.items():
+        # Positions stand for the names, which may repeat in columns that are not asked for.
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(header))])
+        rows = spark.read.options(**READ_OPTIONS).option("multiLine", "true").schema(schema).csv(paths)
+        parts.append(rows.select(*[F.col(f"c{header.index(c)}").alias(name) for c, name in columns.items()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _first_lines(spark: SparkSession, location: str) -> Iterator[tuple[str, str]]:
+    jvm = spark.sparkContext._jvm
+    fs, folder = file_system(spark, location)
+    files = fs.listFiles(folder, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if path.getName().startswith(("_", ".")):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        yield path.toString(), reader.readLine() or ""
+        reader.close()
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with part files holding ``df`` (no row index)."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

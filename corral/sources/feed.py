@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from corral.functions.tokens import null_tokens, sql_null_token_value
 from corral.operators.columns import require_columns
+from corral.sources.delimited import read_csv_by_header
 
 # The twelve business columns every delivered feed line must carry, in order.
 FEED_COLUMNS: tuple[str, ...] = (
     "animal_id", "name", "date_time", "month_year", "birth_date", "outcome_type",
     "outcome_subtype", "animal_type", "sex_upon_outcome", "age_upon_outcome", "breed", "color",
 )
+# Their names in the header of a delivered file.
+FILE_HEADERS: dict[str, str] = {
+    "Animal ID": "animal_id", "Name": "name", "DateTime": "date_time", "MonthYear": "month_year", "Date of Birth": "birth_date",
+    "Outcome Type": "outcome_type", "Outcome Subtype": "outcome_subtype", "Animal Type": "animal_type",
+    "Sex upon Outcome": "sex_upon_outcome", "Age upon Outcome": "age_upon_outcome", "Breed": "breed", "Color": "color",
+}
 # Delivery bookkeeping carried next to the business columns.
 DELIVERY_COLUMNS: tuple[str, ...] = ("batch_id", "received_at")
 
@@ -37,6 +44,11 @@ def ingest_outcome_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def read_outcome_files(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of all comma-separated outcome files below ``location``, whatever the order of their columns."""
+    return read_csv_by_header(spark, location, FILE_HEADERS)
+
+
 def stage_outcome_feed(feed: DataFrame, location: str) -> DataFrame:
     """Replace the staging table at ``location`` with the ingested feed and return it re-read."""
     staged = ingest_outcome_feed(feed)

@@ -1,4 +1,4 @@
-"""Stored parquet tables: full replacement and per-partition replacement."""
+"""Stored parquet tables with one folder for each value of a column."""
 
 from __future__ import annotations
 
@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_table(df: DataFrame, location: str) -> DataFrame:
-    """Overwrite the table at ``location`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(location)
-    return df.sparkSession.read.parquet(location)
-
-
 def replace_partitions(df: DataFrame, location: str, partition_column: str) -> None:
     """Overwrite only the ``partition_column`` values present in ``df``; other partitions stay.
 
-    Uses Spark's dynamic partition overwrite for this write only.
+    Uses Spark's dynamic partition overwrite for this write only. Rows are brought together by
+    value first, a value with many rows in several tasks, so that tasks do not each write a
+    small file for every value.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(location)

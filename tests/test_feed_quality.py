@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pandas as pd
@@ -5,7 +6,10 @@ import pandas as pd
 from corral.functions.tokens import MISSING_TOKENS
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.feed_quality import feed_batch_quality
+from corral.plans.registry import merge_delivery
 from corral.sources.feed import FEED_COLUMNS, read_table
+from corral.sources.schemas import TABLE_TYPES
+from tests.edge_feed import one_row_feed
 
 
 def test_batch_quality_matches_brute_force(spark, data_root):
@@ -81,3 +85,13 @@ def test_empty_feed_still_lists_every_column(spark):
 
     profile = column_null_profile(spark.createDataFrame([], FEED_SCHEMA)).collect()
     assert {tuple(r) for r in profile} == {(c, 0, 0, 0) for c in (*FEED_COLUMNS, "batch_id", "received_at")}
+
+
+def test_each_delivery_builds_on_the_registry_before(spark, scratch):
+    registry_rows = [("R1", "Old", None, "Dog", "Hound", "Tan", dt.datetime(2020, 1, 1))]
+    initial = spark.createDataFrame(registry_rows, TABLE_TYPES["animal_registry"])
+    first, second = one_row_feed(spark, animal_id="A1"), one_row_feed(spark, animal_id="A2")
+    merge_delivery(first, scratch, initial)
+    for _ in range(2):  # merging a delivery again changes nothing
+        merged = merge_delivery(second, scratch, initial)
+        assert {r.animal_id for r in merged.collect()} == {"R1", "A1", "A2"}

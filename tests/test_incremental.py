@@ -46,7 +46,7 @@ def test_stopped_run_is_repaired(spark, scratch, monkeypatch):
     def fail(*args, **kwargs):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(incremental, "number_large", fail)
+    monkeypatch.setattr(incremental, "number_rows", fail)
     with pytest.raises(RuntimeError):
         incremental.load_new_batches(feed, scratch)
     monkeypatch.undo()

@@ -1,14 +1,19 @@
+import os
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from corral.operators.keys import number_large, number_small
+from corral.operators.joins import join_lookup
+from corral.operators.keys import number_rows
 from corral.plans import reports
 from corral.plans.cleaning import clean_outcomes
-from corral.plans.refresh import AuditFailure, audit_star, refresh_warehouse, table_counts
-from corral.plans.warehouse import build_warehouse, read_warehouse
+from corral.plans.refresh import AuditFailure, audit_star, load_warehouse_from_files, refresh_warehouse, table_counts
+from corral.plans.warehouse import build_warehouse, natural_keys, query, read_warehouse
+from corral.sources.feed import FILE_HEADERS
+from corral.sources.schemas import declared_types
+from corral.sources.versions import VersionedTables
 from tests.edge_feed import edge_feed
 
 
@@ -63,7 +68,7 @@ def test_dense_numbering_matches_brute_force(spark):
     rows += [(1, "a", 0)] * 500  # one heavy key
     df = spark.createDataFrame(rows, "d int, s string, k int").repartition(13)
     order = ["d", "s", "k"]
-    numbered = number_large(df, "id", order, partitions=7)
+    numbered = number_rows(df, "id", order, partitions=7)
     ids = [r.id for r in numbered.collect()]
     assert sorted(ids) == list(range(1, len(rows) + 1))
     w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in order])
@@ -79,7 +84,7 @@ def test_dense_numbering_matches_brute_force(spark):
 
 def test_small_numbering_orders_nulls_last(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",), ("B",)], "s string")
-    got = [(r.id, r.s) for r in number_small(df, "id", ["s"]).orderBy("id").collect()]
+    got = [(r.id, r.s) for r in number_rows(df, "id", ["s"]).orderBy("id").collect()]
     assert got == [(1, "B"), (2, "a"), (3, "b"), (4, None)]
 
 
@@ -91,8 +96,7 @@ def test_refresh_is_repeatable(spark, scratch):
     again = {n: sorted(map(tuple, df.collect()), key=str) for n, df in read_warehouse(spark, scratch).tables().items()}
     assert first == second and snap == again
     assert first["fct_outcome"] == 11 and first["dim_animal"] == 8
-    top = spark.read.parquet(f"{scratch}/reports/top_months").count()
-    assert top == 5
+    assert VersionedTables(spark, scratch).read("top_months").count() == 5
     assert {r.table_name for r in table_counts(spark, scratch).collect()} == set(first)
 
 
@@ -108,31 +112,86 @@ def test_audit_catches_repeated_and_dangling_keys(edge_wh):
     assert found["fct_outcome.age_id_unmatched"] == 11
 
 
-def test_refresh_stops_before_writing_on_audit_failure(spark, scratch, monkeypatch):
+def test_a_stopped_refresh_leaves_the_last_tables(spark, scratch, monkeypatch):
     import corral.plans.refresh as refresh
 
+    refresh_warehouse(edge_feed(spark), scratch)
+    before = table_counts(spark, scratch).collect()
+    runs = set(os.listdir(f"{scratch}/runs"))
     monkeypatch.setattr(refresh, "audit_star", lambda tables: {"made_up_rule": 1})
     with pytest.raises(AuditFailure):
-        refresh.refresh_warehouse(edge_feed(spark), scratch)
-    import os
+        refresh_warehouse(edge_feed(spark).limit(3), scratch)
+    assert table_counts(spark, scratch).collect() == before and set(os.listdir(f"{scratch}/runs")) == runs
+    with open(f"{scratch}/_versions/2", "w") as f:
+        f.write('{"outcomes": "runs')  # as if a run had been stopped while publishing
+    assert table_counts(spark, scratch).collect() == before
+    monkeypatch.undo()
+    refresh_warehouse(edge_feed(spark).limit(3), scratch)
+    assert read_warehouse(spark, scratch).outcomes.count() == 3
 
-    assert not os.path.exists(os.path.join(scratch, "fct_outcome"))
 
+def test_two_runs_cannot_publish_the_same_version(spark, scratch):
+    tables = VersionedTables(spark, scratch)
+    with pytest.raises(Exception, match="exist"), tables.start_run() as late:
+        late.write("numbers", spark.range(1))
+        with tables.start_run() as first:
+            first.write("numbers", spark.range(2))
+    assert tables.read("numbers").count() == 2
+    with pytest.raises(ValueError, match="unknown"):
+        tables.read("unknown")
 
-def test_large_dimension_bound_switches_numbering(spark, monkeypatch):
-    import corral.plans.warehouse as wmod
 
-    monkeypatch.setattr(wmod, "SINGLE_TASK_NUMBERING_MAX_ROWS", 0)
-    dims, bound = wmod.small_dimensions(clean_outcomes(edge_feed(spark)))
-    monkeypatch.undo()
-    small, _ = wmod.small_dimensions(clean_outcomes(edge_feed(spark)))
-    for name in dims:
-        assert sorted(map(tuple, dims[name].collect()), key=str) == sorted(map(tuple, small[name].collect()), key=str)
+def test_natural_keys_are_one_row_for_each_value(spark):
+    outcomes = clean_outcomes(edge_feed(spark).union(edge_feed(spark)))
+    assert natural_keys(outcomes).groupBy("dimension").count().where("count > 8").isEmpty()
 
 
-def test_refresh_leaves_no_intermediate_tables(spark, scratch):
-    import os
+def test_a_feed_without_lines_gives_typed_tables(spark, scratch):
+    counts = refresh_warehouse(edge_feed(spark).limit(0), scratch).collect()
+    assert len(counts) == 7 and not any(r.row_count for r in counts)
+    for name, df in read_warehouse(spark, scratch).tables().items():
+        assert dict(df.dtypes) == declared_types(name)
+
 
+def test_sql_sees_only_the_stored_tables(spark, scratch):
+    refresh_warehouse(edge_feed(spark), scratch)
+    spark.range(1).createOrReplaceTempView("outcomes")  # the analyst's own view of that name
+    counted = query(spark, scratch, "SELECT count(*) AS n FROM outcomes JOIN DIM_ANIMAL USING (animal_id)")
+    assert counted.first().n == 11
+    assert {path.rsplit("/", 2)[1] for path in counted.inputFiles()} <= {"outcomes", "dim_animal"}
+    assert spark.table("outcomes").columns == ["id"] and not spark.catalog.tableExists("dim_animal")
+    spark.catalog.dropTempView("outcomes")
+
+
+def test_a_hot_key_is_joined_where_its_rows_lie(spark):
+    rows = [("A0", i) for i in range(2000)] + [(f"A{i}", i) for i in range(1, 300)] + [(None, 1), ("not listed", 1)]
+    rows = spark.createDataFrame(rows, "animal_id string, n long").repartition(8)
+    lookup = spark.createDataFrame([(f"A{i}", f"name {i}") for i in range(400)], "animal_id string, name string")
+    joined = join_lookup(rows, lookup, "animal_id")
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "animal_id").collect())
+    of_hot_key = joined.where("animal_id = 'A0'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(of_hot_key) == 8 and max(r["count"] for r in of_hot_key) < 500
+
+
+def test_files_are_read_by_their_headers(spark, scratch):
+    write = lambda name, *lines: open(f"{scratch}/files/{name}", "w").write("\n".join(lines) + "\n")
+    os.makedirs(f"{scratch}/files/later")
+    headers = list(FILE_HEADERS)
+    fields = ["A1", '"Mi""so, "', "2021-05-01", "", "2020-01-01", "Adoption", "", "Cat", "Spayed Female", "", '"two\nlines"', " Black "]
+    write("one.csv", ",".join(headers), ",".join(fields))
+    write("later/two.csv", ",".join(["Extra", *headers[::-1]]), ",".join(["x", *fields[::-1]]).replace("A1", "A2"))
+    write("none.csv", ",".join(headers))
+    profile = {(r.table_name, r.column_name): r for r in load_warehouse_from_files(spark, f"{scratch}/files", f"{scratch}/tables").collect()}
+    assert len(profile) == sum(len(declared_types(t)) for t in read_warehouse(spark, f"{scratch}/tables").tables())
+    assert tuple(profile["outcomes", "animal_id"])[2:] == ("string", 2, 0, 2)
+    animals = read_warehouse(spark, f"{scratch}/tables").dim_animal.collect()
+    assert {(r.animal_id, r.name, r.breed, r.color) for r in animals} == {(a, 'Mi"so, ', "two\nlines", " Black ") for a in ("A1", "A2")}
+    write("bad.csv", ",".join(headers[1:]))
+    with pytest.raises(ValueError, match="bad.csv.*Animal ID"):
+        load_warehouse_from_files(spark, f"{scratch}/files", f"{scratch}/tables")
+
+
+def test_refresh_leaves_no_intermediate_tables(spark, scratch):
     from corral.session import checkpoint_root
 
     root = os.path.join(checkpoint_root(spark), "corral")
