@@ -1,16 +1,20 @@
 """Line dedup: remove lines that repeat others, exactly or within a few edits.
 
-Copies are found by fingerprint. The edits allowed grow with a line's length and count
-characters. Two lines within k edits have a stretch in common of at least one part of the
-shorter line cut into k + 1, wherever it stands. In every stretch of that length a line is
-indexed by the n-gram with the smallest fingerprint, so both lines have one in common. Each
-length class has its own stretch length. What is found at nearly the same place of lines of
-nearly the same length is verified with a banded bit-parallel edit distance.
+Copies are found by fingerprint. For the rest, each line is cut into one segment more than the
+edits allowed, so that of two near lines at least one segment of the shorter one is whole in the
+longer one. Lengths fall into classes, each with its own segments. A line looks up the segments
+of its own and the next lower class, at the few places to which edits may have moved them. What
+is found with nearly the same length and letters is verified by a banded bit-parallel edit
+distance.
+
+Of near lines the one with the smaller fingerprint has precedence. A line goes only if it is
+near one that stays, so no line vanishes with all that is like it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from os.path import commonprefix
 
 import numpy as np
@@ -21,15 +25,15 @@ from pyspark.sql import functions as F
 from corral.llm.fingerprints import _BYTES, Stretches, mix, pieces, text_bytes
 from corral.session import cut_lineage
 
-# Edits allowed in a short line; a longer one may have one more for each so many characters.
-MAX_EDITS = 1
-CHARS_PER_EDIT = 40
 # Shorter lines, in characters, are near to others by chance; only their exact copies go.
 LEAST_CHARS = 20
+# One edit is allowed from the least length on, and one more whenever the length doubles, up to this.
+MOST_EDITS = 3
 # Bytes of words; a line without any, such as a lone bracket or a rule, is layout and stays.
 _WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
-# Longer n-grams would not tell lines apart better, but more of them would be indexed.
-GRAM = 18
+_PIECE = 1 << 20  # bytes of text worked on at a time
+_REMEMBERED = 1 << 20  # lines that a task does not index again
+_FIRST_BLOCK = 50  # lines, about
 
 
 def within_edits(a: str | bytes, b: str | bytes, most: int) -> bool:
@@ -68,6 +72,7 @@ class _Lines:
 
     def __init__(self, texts: pa.Array, least: int = 1):
         data, ends = text_bytes(texts)
+        self._data = data
         breaks = np.flatnonzero(data == 10)
         start = np.unique(np.concatenate([ends[:-1], breaks + 1]))
         start = start[start < len(data)]
@@ -83,13 +88,22 @@ class _Lines:
         self._stretches = Stretches(_BYTES[data])
         self.keys = self.fingerprints(self.first, self.size)
 
+    def letters(self, rows: np.ndarray) -> np.ndarray:
+        """32 bits for each line, of which an edit changes two at most: parities of its characters' counts."""
+        at = self._chars[:-1]
+        following = self._data[np.minimum(at + 1, len(self._data) - 1)]
+        codes = self._data[at].astype(np.uint32) * 7 + np.where(self._data[at] > 127, following, 0) * 13
+        bits = np.bitwise_xor.accumulate(np.uint32(1) << (codes % 31 + codes // 509 % 2).astype(np.uint32))
+        bits = np.append(np.uint32(0), bits)
+        return bits[self.first[rows] + self.size[rows]] ^ bits[self.first[rows]]
+
     def fingerprints(self, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Of the ``size`` characters from each of ``first`` on."""
         return self._stretches.of(self._chars[first], self._chars[first + size])
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (piece for b in batches for piece in pieces(b)):
+    for batch in (piece for b in batches for piece in pieces(b, most=_PIECE)):
         lines = _Lines(batch["text"])
         at = pa.array(lines.text)
         yield pa.RecordBatch.from_arrays(
@@ -98,66 +112,52 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _edits_allowed(size, most: int):
-    """Edits by which a line may differ from one of ``size`` characters that is no longer."""
-    return most + size // CHARS_PER_EDIT
-
+def classes(least: int, most: int, longest: int) -> Iterator[tuple[int, int, int]]:
+    """Length classes: first and last size, and the edits by which a line may differ from a shorter one in the class."""
+    edits = 1
+    while least <= longest:
+        yield least, 2 * least - 1, min(edits, most)
+        least, edits = 2 * least, edits + 1
 
-def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The best of every ``width`` consecutive values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = best(values[:-step], values[step:])
-        done += step
-    return values
 
+def edits_allowed(size: int, least: int = LEAST_CHARS, most: int = MOST_EDITS) -> int:
+    """Edits by which a line of ``size`` characters and a longer one may differ."""
+    return max((edits for _, _, edits in classes(least, most, size)), default=0)
 
-def _smallest_grams(lines: _Lines, rows: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram with the smallest fingerprint in every ``stretch`` characters: fingerprint, row, place in the line."""
-    gram = max(1, min(GRAM, stretch - max(4, stretch // 3)))
-    width = stretch - gram + 1
-    count = lines.size[rows] - gram + 1
-    row = np.repeat(rows, count)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    grams = lines.fingerprints(lines.first[row] + place, gram)
-    smallest = _sliding(np.minimum, grams, width)
-    smallest[(place + width > np.repeat(count, count))[: len(smallest)]] = 0  # not within one line
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(grams == _sliding(np.maximum, np.concatenate([edge, smallest, edge]), width))
-    return grams[chosen], row[chosen], place[chosen]
 
+def _segments(least: int, most: int):
+    """Index entries of each distinct line: segments of its own class, and where those of a shorter near line may be.
 
-def _gram_keys(least: int, most: int):
-    """Index entries of each distinct line: key, line, its size and edits allowed, first and last place of the n-gram."""
+    Let part i, counted from 0, be the first one before which there are no more edits than
+    parts. It is whole then, and there are exactly i edits before it and at most edits - i after
+    it. So it has moved by i places at most, and to the left by no more than edits - i.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for b in batches for piece in pieces(b, most=1 << 20)):
+        seen: set[int] = set()
+        for batch in (piece for b in batches for piece in pieces(b, most=_PIECE)):
             lines = _Lines(batch["text"], least)
             _, distinct = np.unique(lines.keys, return_index=True)
+            distinct = distinct[[key not in seen for key in lines.keys[distinct].tolist()]]
+            seen = set() if len(seen) > _REMEMBERED else seen
+            seen.update(lines.keys[distinct].tolist())
+            letters = lines.letters(distinct)
             size = lines.size[distinct]
-            shortest = size - _edits_allowed(size, most)  # of the lines that it may be near to
-            low = least
-            while len(size) and low <= size.max():
-                high = low + low // 4  # the last size of this class
-                sizes = np.arange(low, high + 1)
-                stretch = int((sizes // (_edits_allowed(sizes, most) + 1)).min())
-                rows = distinct[(size >= low) & (shortest <= high)]
-                if len(rows):
-                    grams, row, place = _smallest_grams(lines, rows, stretch)
-                    key = mix(grams ^ mix(np.array([low], np.uint64)))
-                    order = np.lexsort((place, key, row))
-                    key, row, place = key[order], row[order], place[order]
-                    new = np.append(True, (key[1:] != key[:-1]) | (row[1:] != row[:-1]))
-                    begin, end = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True))
-                    key, row = key[begin], row[begin]
-                    own_size = lines.size[row]
-                    numbers = [own_size, _edits_allowed(own_size, most), place[begin], place[end]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c.view(np.int64)) for c in (key, lines.keys[row])] + [pa.array(c.astype(np.int32)) for c in numbers],
-                        names=["gram", "line_key", "size", "edits", "first", "last"],
-                    )
-                low = high + 1
+            found = []
+            for low, high, edits in classes(least, most, int(size.max(initial=0))):
+                chosen = np.flatnonzero((size >= low) & (size <= high + edits))
+                width = low // (edits + 1)
+                for part in range(edits + 1):
+                    for moved in range(-min(part, edits - part), part + 1):
+                        begin = part * width + moved
+                        holding = chosen[size[chosen] >= begin + width]
+                        grams = lines.fingerprints(lines.first[distinct[holding]] + begin, width)
+                        indexed = (size[holding] <= high) & (moved == 0)
+                        found.append((mix(grams ^ np.uint64(low * 64 + part)), holding, indexed, np.full(len(holding), edits)))
+            if found:
+                gram, row, indexed, edits = map(np.concatenate, zip(*found))
+                columns = [gram.view(np.int64), lines.keys[distinct[row]].view(np.int64), size[row].astype(np.int32), letters[row].view(np.int32), edits.astype(np.int32), indexed]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "line_key", "size", "letters", "edits", "indexed"])
 
     return run
 
@@ -173,42 +173,72 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.string())], names=["line_key", "line"])
 
 
-def _near(most: int):
+def _near(least: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["line_a"].to_pylist(), batch["line_b"].to_pylist())
-            near = [within_edits(a, b, _edits_allowed(min(len(a), len(b)), most)) for a, b in pairs]
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(near, pa.bool_()))], names=["a"])
+            near = pa.array([within_edits(a, b, edits_allowed(min(len(a), len(b)), least, most)) for a, b in pairs], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch[c].filter(near) for c in ("a", "b")], names=["a", "b"])
 
     return run
 
 
+# Of two entries with one segment, whether their lines may be near.
+_MAY_BE_NEAR = """own.line_key > other.line_key AND (own.indexed OR other.indexed) AND abs(own.size - other.size) <= edits
+    AND (own.indexed OR own.size >= other.size) AND (other.indexed OR other.size >= own.size)
+    AND bit_count(own.letters ^ other.letters) <= 2 * edits"""
+
+
 def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> DataFrame:
-    """Keys of the distinct lines near to a shorter line, or to an equally long one with a smaller key."""
-    columns = ["size", "line_key", "edits", "first", "last"]
-    keys = docs.select("text").mapInArrow(_gram_keys(least, most), "gram long, line_key long, size int, edits int, first int, last int")
+    """Keys of the distinct lines that are near to one that stays.
+
+    Lines are settled in blocks of their order, each eight times as large as all before it. Once
+    a block is settled, all that is near to its lines is gone, so in a family of near lines few
+    are left to meet the next, larger block. The result is that of settling line by line.
+    """
+    entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, size int, letters int, edits int, indexed boolean")
     same = Window.partitionBy("gram")
-    bounds = keys.withColumns({"low": F.min("line_key").over(same), "high": F.max("line_key").over(same)})
-    keys = cut_lineage(bounds.where("low != high").drop("low", "high").distinct(), "shared-grams")
-    own = keys.select("gram", F.struct(*columns).alias("own"))
-    others = keys.select("gram", F.struct(*columns).alias("other"))
-    may_be_near = """other < own and own.size - other.size <= other.edits
-        and own.first - other.last <= other.edits and other.first - own.last <= other.edits"""
-
-    def verified(candidates: DataFrame) -> DataFrame:
-        pairs = cut_lineage(candidates.where(may_be_near).select(F.col("own.line_key").alias("a"), F.col("other.line_key").alias("b")).distinct(), "line-pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-        wanted = first.join(ends, "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))
-        lines = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(_pick_lines, "line_key long, line string")
-        lines = cut_lineage(lines, "candidate-lines")
-        side = lambda of: lines.select(F.col("line_key").alias(of), F.col("line").alias(f"line_{of}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_near(most), "a long").distinct()
-
-    # Most members of a large group are settled by its smallest line; the rest meet all others.
-    heads = others.groupBy("gram").agg(F.min("other").alias("other"))
-    settled = cut_lineage(verified(own.join(heads, "gram")), "near-lines")
-    rest = own.join(settled, F.col("own.line_key") == F.col("a"), "left_anti")
-    return settled.unionByName(verified(rest.join(others, "gram")))
+    entries = entries.select(
+        "gram", "edits", F.struct("line_key", "size", "letters", "indexed").alias("own"),
+        (F.min("line_key").over(same) != F.max("line_key").over(same)).alias("shared"), F.max("indexed").over(same).alias("found"),
+    )
+    segments = cut_lineage(entries.where("shared AND found").drop("shared", "found").distinct(), "shared-segments")
+
+    # The texts of all lines in question.
+    wanted = first.join(segments.select("own.line_key").distinct(), "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))
+    lines = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(_pick_lines, "line_key long, line string")
+    lines = cut_lineage(lines, "lines-in-question")
+    side = lambda of: lines.select(F.col("line_key").alias(of), F.col("line").alias(f"line_{of}"))
+
+    share, all_gone = min(1.0, _FIRST_BLOCK / max(1, lines.count())), []
+    while True:
+        in_block = F.col("own.line_key") < int((share - 0.5) * 2**64) if share < 1 else F.lit(True)  # keys are spread evenly
+        block = segments.where(in_block).select("gram", F.col("own").alias("other"))
+        pairs = segments.join(block, "gram").where(_MAY_BE_NEAR).select(F.col("own.line_key").alias("a"), F.col("other.line_key").alias("b"))
+        pairs = cut_lineage(pairs.distinct(), "line-pairs")
+        near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_near(least, most), "a long, b long")
+        gone = _without_kept(cut_lineage(near, "near-lines"))
+        all_gone.append(gone)
+        if share == 1:
+            return reduce(DataFrame.unionByName, all_gone)
+        segments = cut_lineage(segments.where(~in_block).join(gone, F.col("own.line_key") == F.col("a"), "left_anti"), "open-segments")
+        share = min(1.0, 8 * share)
+
+
+def _without_kept(near: DataFrame) -> DataFrame:
+    """Of lines joined by ``near`` (a, and b before it), those that go: near to a line that stays.
+
+    In each round, lines with none before them stay and what is near them goes. Fingerprints
+    order the lines at random, so the rounds grow with the logarithm of their number.
+    """
+    gone = near.select("a").limit(0)
+    while not near.isEmpty():
+        stay = near.select("b").join(near.select(F.col("a").alias("b")), "b", "left_anti").distinct()
+        out = cut_lineage(near.join(stay, "b", "left_semi").select("a").distinct(), "removed-lines")
+        gone = gone.unionByName(out)
+        open_pairs = near.join(out, "a", "left_anti").join(out.select(F.col("a").alias("b")), "b", "left_anti")
+        near = cut_lineage(open_pairs.select("a", "b"), "open-pairs")
+    return gone
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,19 +254,19 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["row"], *columns], names=["row", "text", "n_lines", "n_removed"])
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Remove lines that repeat a line of the same or another document.
 
-    Of equal lines the first one stays, by doc_id and place. Of lines within ``max_edits``
-    edits, and one more for every 40 characters of the shorter line, the shortest stays, and
-    among equally long ones the one with the smallest fingerprint. Lines of fewer than
-    ``least_chars`` characters go only as exact copies, and lines without a word stay.
+    Of equal lines the first one stays, by doc_id and place. Lines of ``least_chars`` characters
+    or more also go if they are near to one that stays: within one edit, and one more whenever
+    the length of the shorter line doubles, up to ``most_edits``. Shorter lines go only as exact
+    copies, and lines without a word stay.
 
     ``docs`` needs doc_id and text; its rows and columns all stay, with the shortened text
     and n_lines and n_removed (which replace columns of these names). A text may end up
     empty; a NULL one stays NULL and has no lines.
     """
-    if least_chars <= _edits_allowed(least_chars, max_edits):
+    if least_chars < 2 or most_edits < 1 or least_chars < most_edits:
         raise ValueError("lines must be longer than the edits allowed")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -244,7 +274,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, least_cha
     lines = cut_lineage(texts.mapInArrow(_line_keys, f"line_key long, doc_id {id_type}, row_key long, number int"), "lines")
     first = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "row_key", "number")).alias("first"))
     first = cut_lineage(first.select("line_key", "first.row_key", "first.number"), "first-lines")
-    near = cut_lineage(_near_copies(texts, first, least_chars, max_edits), "near-copies")
+    near = cut_lineage(_near_copies(texts, first, least_chars, most_edits), "near-copies")
     kept = first.join(near, F.col("line_key") == F.col("a"), "left_anti")
     gone = lines.join(kept, ["line_key", "row_key", "number"], "left_anti")
     removed = gone.groupBy("row_key").agg(F.collect_set("number").alias("removed"))

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
-from corral.llm.lines import remove_repeated_lines, within_edits
+from corral.llm.lines import edits_allowed, remove_repeated_lines, within_edits
 from corral.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 from corral.llm.passages import remove_repeated_passages
+from corral.session import cut_lineage
 from tests.llm.corpus import SCHEMA, frame, rows
 
 
@@ -65,10 +66,11 @@ def test_repeated_lines(spark):
     line = "a line that is long enough to be compared"
     texts = [line, f"{line}\nshort", f"x\n{line}!", line.replace("long", "lung"), "short\nshort", None, "", line + " with more"]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
-    got = [r.text for r in remove_repeated_lines(docs, max_edits=1).orderBy("doc_id").collect()]
-    # Of the two lines of equal length either may stay; the longer one goes.
-    assert sorted((got[0], got[3])) in (["", line], ["", texts[3]])
-    assert got[1:3] + got[4:] == ["short", "x", "", None, "", line + " with more"]
+    got = [r.text for r in remove_repeated_lines(docs, most_edits=1).orderBy("doc_id").collect()]
+    # Of the line, the one with a mark added and the one with a letter changed, either the first or both others stay.
+    near = (got[0], got[2].removeprefix("x").strip(), got[3])
+    assert near in ((line, "", ""), ("", f"{line}!", texts[3]))
+    assert [got[1], *got[4:]] == ["short", "", None, "", line + " with more"]
 
 
 def test_short_lines_are_kept_once(spark):
@@ -78,26 +80,59 @@ def test_short_lines_are_kept_once(spark):
     assert got == [("Wh the.\n}\n}\n}\nWh then.", 2), (texts[1], 0), ("}\n---\n\nnew", 3)]
 
 
-def test_near_lines_equal_a_comparison_of_all_pairs(spark):
+def _kept_lines(spark, lines):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return {lines[r.doc_id] for r in remove_repeated_lines(docs).where("n_removed = 0").collect()}
+
+
+def _near(a, b):
+    return within_edits(a, b, edits_allowed(min(len(a), len(b))))
+
+
+def test_kept_lines_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(3)
     lines = ["une ligne de cet été", "une ligne de cet ete!"]  # two accents and a mark: too far apart
     lines += ["la même petite ligne", "la meme petite ligne"]
     for _ in range(60):
-        line = "".join(rng.choices("abcdeé ", k=rng.choice((20, 39, 40, 70, 119, 250, 600)))).strip()
+        line = "".join(rng.choices("abcdeé ", k=rng.choice((20, 39, 40, 70, 79, 119, 250, 600)))).strip()
         lines.append(line)
-        for edits in (1, 2, 4, 8, 17):
+        for edits in (1, 2, 3, 4, 8):
             chars = list(line)
             for _ in range(edits):
-                at = rng.randrange(len(chars))
+                at = rng.choice((0, rng.randrange(len(chars)), len(chars) - 1))
                 chars[at : at + rng.randint(0, 1)] = rng.choice(("", "x", "ü"))
             lines.append("".join(chars))
     lines = [x for x in dict.fromkeys(lines) if len(x) >= 20]
-    near = lambda a, b: within_edits(a, b, 1 + min(len(a), len(b)) // 40)
-    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    kept = {lines[r.doc_id] for r in remove_repeated_lines(docs).where("n_removed = 0").collect()}
+    kept = _kept_lines(spark, lines)
     assert set(lines[:2]) <= kept and len(kept & set(lines[2:4])) == 1
-    assert not [(a, b) for a in kept for b in kept if a < b and near(a, b)]
-    assert all(any(near(a, b) for b in lines if b != a and len(b) <= len(a)) for a in lines if a not in kept)
+    assert not [(a, b) for a in kept for b in kept if a < b and _near(a, b)]
+    assert all(any(_near(a, b) for b in kept) for a in lines if a not in kept)
+
+
+def test_a_chain_of_near_lines_keeps_some(spark):
+    lines = ["a line of the chain, with " + "x" * i for i in range(25)]
+    kept = _kept_lines(spark, lines)
+    assert 3 < len(kept) < 25 and all(any(_near(a, b) for b in kept) for a in lines)
+
+
+def test_templated_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
+    from corral.llm import lines as module
+
+    rng = random.Random(8)
+    tail = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+    far = [f"the same beginning of every line, then {tail()}" for _ in range(2000)]
+    near = [f"a line that counts the pages of the book: {i:04d}" for i in range(0, 2000)]
+    sizes = {}
+
+    def counted(df, purpose="stage"):
+        stored = cut_lineage(df, purpose)
+        sizes[purpose] = sizes.get(purpose, 0) + stored.count()
+        return stored
+
+    monkeypatch.setattr(module, "cut_lineage", counted)
+    kept = _kept_lines(spark, far + near)
+    assert set(far) <= kept and len(kept) < 2200
+    assert sizes["line-pairs"] < 40 * 4000
 
 
 def test_empty_tables(spark):
