@@ -89,13 +89,17 @@ class _Lines:
         self.keys = self.fingerprints(self.first, self.size)
 
     def letters(self, rows: np.ndarray) -> np.ndarray:
-        """32 bits for each line, of which an edit changes two at most: parities of its characters' counts."""
-        at = self._chars[:-1]
-        following = self._data[np.minimum(at + 1, len(self._data) - 1)]
-        codes = self._data[at].astype(np.uint32) * 7 + np.where(self._data[at] > 127, following, 0) * 13
-        bits = np.bitwise_xor.accumulate(np.uint32(1) << (codes % 31 + codes // 509 % 2).astype(np.uint32))
-        bits = np.append(np.uint32(0), bits)
-        return bits[self.first[rows] + self.size[rows]] ^ bits[self.first[rows]]
+        """For each line, how often its characters occur, in 32 groups of them and modulo 4.
+
+        Each count takes two bits, coded so that counts one apart differ in one bit. So an edit
+        changes two bits at most.
+        """
+        size = self.size[rows]
+        at = self._chars[np.repeat(self.first[rows] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        code = self._data[at].astype(np.int64)
+        code += np.where(code > 127, 7 * self._data[np.minimum(at + 1, len(self._data) - 1)], 0)
+        counts = np.bincount(np.repeat(np.arange(len(rows)), size) * 32 + code % 32, minlength=32 * len(rows)).reshape(-1, 32) % 4
+        return np.bitwise_or.reduce((counts ^ counts >> 1) << np.arange(0, 64, 2), axis=1)
 
     def fingerprints(self, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Of the ``size`` characters from each of ``first`` on."""
@@ -156,7 +160,7 @@ def _segments(least: int, most: int):
                         found.append((mix(grams ^ np.uint64(low * 64 + part)), holding, indexed, np.full(len(holding), edits)))
             if found:
                 gram, row, indexed, edits = map(np.concatenate, zip(*found))
-                columns = [gram.view(np.int64), lines.keys[distinct[row]].view(np.int64), size[row].astype(np.int32), letters[row].view(np.int32), edits.astype(np.int32), indexed]
+                columns = [gram.view(np.int64), lines.keys[distinct[row]].view(np.int64), size[row].astype(np.int32), letters[row], edits.astype(np.int32), indexed]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "line_key", "size", "letters", "edits", "indexed"])
 
     return run
@@ -196,7 +200,7 @@ def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> Da
     a block is settled, all that is near to its lines is gone, so in a family of near lines few
     are left to meet the next, larger block. The result is that of settling line by line.
     """
-    entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, size int, letters int, edits int, indexed boolean")
+    entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, size int, letters long, edits int, indexed boolean")
     same = Window.partitionBy("gram")
     entries = entries.select(
         "gram", "edits", F.struct("line_key", "size", "letters", "indexed").alias("own"),
