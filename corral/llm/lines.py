@@ -31,7 +31,7 @@ LEAST_CHARS = 20
 MOST_EDITS = 3
 # Bytes of words; a line without any, such as a lone bracket or a rule, is layout and stays.
 _WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
-_PIECE = 1 << 20  # bytes of text worked on at a time
+_KEYS_PIECE, _SEGMENTS_PIECE = 1 << 18, 1 << 20  # bytes of text worked on at a time
 _REMEMBERED = 1 << 20  # lines that a task does not index again
 _FIRST_BLOCK = 50  # lines, about
 
@@ -89,16 +89,15 @@ class _Lines:
         self.keys = self.fingerprints(self.first, self.size)
 
     def letters(self, rows: np.ndarray) -> np.ndarray:
-        """For each line, how often its characters occur, in 32 groups of them and modulo 4.
+        """For each line, how often its characters occur, in 32 groups by their first byte and modulo 4.
 
         Each count takes two bits, coded so that counts one apart differ in one bit. So an edit
         changes two bits at most.
         """
         size = self.size[rows]
-        at = self._chars[np.repeat(self.first[rows] - np.cumsum(size) + size, size) + np.arange(size.sum())]
-        code = self._data[at].astype(np.int64)
-        code += np.where(code > 127, 7 * self._data[np.minimum(at + 1, len(self._data) - 1)], 0)
-        counts = np.bincount(np.repeat(np.arange(len(rows)), size) * 32 + code % 32, minlength=32 * len(rows)).reshape(-1, 32) % 4
+        place = np.repeat(self.first[rows] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        groups = (self._data[self._chars[:-1]] & 31)[place] + np.repeat(np.arange(len(rows)) * 32, size)
+        counts = np.bincount(groups, minlength=32 * len(rows)).reshape(-1, 32) % 4
         return np.bitwise_or.reduce((counts ^ counts >> 1) << np.arange(0, 64, 2), axis=1)
 
     def fingerprints(self, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -107,7 +106,7 @@ class _Lines:
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (piece for b in batches for piece in pieces(b, most=_PIECE)):
+    for batch in (piece for b in batches for piece in pieces(b, most=_KEYS_PIECE)):
         lines = _Lines(batch["text"])
         at = pa.array(lines.text)
         yield pa.RecordBatch.from_arrays(
@@ -139,7 +138,7 @@ def _segments(least: int, most: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in (piece for b in batches for piece in pieces(b, most=_PIECE)):
+        for batch in (piece for b in batches for piece in pieces(b, most=_SEGMENTS_PIECE)):
             lines = _Lines(batch["text"], least)
             _, distinct = np.unique(lines.keys, return_index=True)
             distinct = distinct[[key not in seen for key in lines.keys[distinct].tolist()]]
@@ -157,11 +156,11 @@ def _segments(least: int, most: int):
                         holding = chosen[size[chosen] >= begin + width]
                         grams = lines.fingerprints(lines.first[distinct[holding]] + begin, width)
                         indexed = (size[holding] <= high) & (moved == 0)
-                        found.append((mix(grams ^ np.uint64(low * 64 + part)), holding, indexed, np.full(len(holding), edits)))
+                        found.append((mix(grams ^ np.uint64(low * 64 + part)), holding, indexed))
             if found:
-                gram, row, indexed, edits = map(np.concatenate, zip(*found))
-                columns = [gram.view(np.int64), lines.keys[distinct[row]].view(np.int64), size[row].astype(np.int32), letters[row], edits.astype(np.int32), indexed]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "line_key", "size", "letters", "edits", "indexed"])
+                gram, row, indexed = map(np.concatenate, zip(*found))
+                columns = [gram.view(np.int64), lines.keys[distinct[row]].view(np.int64), size[row].astype(np.int32), letters[row], indexed]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "line_key", "size", "letters", "indexed"])
 
     return run
 
@@ -187,10 +186,12 @@ def _near(least: int, most: int):
     return run
 
 
-# Of two entries with one segment, whether their lines may be near.
-_MAY_BE_NEAR = """own.line_key > other.line_key AND (own.indexed OR other.indexed) AND abs(own.size - other.size) <= edits
-    AND (own.indexed OR own.size >= other.size) AND (other.indexed OR other.size >= own.size)
-    AND bit_count(own.letters ^ other.letters) <= 2 * edits"""
+def _may_be_near(least: int, most: int) -> str:
+    """Of two entries with one segment, whether their lines may be near."""
+    edits = " + ".join(["1", *[f"CAST(least(own.size, other.size) >= {least << i} AS INT)" for i in range(1, most)]])
+    return f"""own.line_key > other.line_key AND (own.indexed OR other.indexed) AND abs(own.size - other.size) <= {edits}
+        AND (own.indexed OR own.size >= other.size) AND (other.indexed OR other.size >= own.size)
+        AND bit_count(own.letters ^ other.letters) <= 2 * ({edits})"""
 
 
 def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> DataFrame:
@@ -200,13 +201,13 @@ def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> Da
     a block is settled, all that is near to its lines is gone, so in a family of near lines few
     are left to meet the next, larger block. The result is that of settling line by line.
     """
-    entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, size int, letters long, edits int, indexed boolean")
+    entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, size int, letters long, indexed boolean")
     same = Window.partitionBy("gram")
     entries = entries.select(
-        "gram", "edits", F.struct("line_key", "size", "letters", "indexed").alias("own"),
-        (F.min("line_key").over(same) != F.max("line_key").over(same)).alias("shared"), F.max("indexed").over(same).alias("found"),
+        "gram", F.struct("line_key", "size", "letters", "indexed").alias("own"),
+        (F.min("line_key").over(same) != F.max("line_key").over(same)).alias("shared"),
     )
-    segments = cut_lineage(entries.where("shared AND found").drop("shared", "found").distinct(), "shared-segments")
+    segments = cut_lineage(entries.where("shared").drop("shared").distinct(), "shared-segments")
 
     # The texts of all lines in question.
     wanted = first.join(segments.select("own.line_key").distinct(), "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))
@@ -218,7 +219,7 @@ def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> Da
     while True:
         in_block = F.col("own.line_key") < int((share - 0.5) * 2**64) if share < 1 else F.lit(True)  # keys are spread evenly
         block = segments.where(in_block).select("gram", F.col("own").alias("other"))
-        pairs = segments.join(block, "gram").where(_MAY_BE_NEAR).select(F.col("own.line_key").alias("a"), F.col("other.line_key").alias("b"))
+        pairs = segments.join(block, "gram").where(_may_be_near(least, most)).select(F.col("own.line_key").alias("a"), F.col("other.line_key").alias("b"))
         pairs = cut_lineage(pairs.distinct(), "line-pairs")
         near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_near(least, most), "a long, b long")
         gone = _without_kept(cut_lineage(near, "near-lines"))
