@@ -498,7 +498,7 @@ def stream_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream_daily_outcomes")
     paths = (f"{base}/closed_days", f"{base}/late_lines", f"{base}/checkpoint")
     feed_stream.run_to_end(*feed_stream.stream_daily_outcomes(_feed_stream(spark, data_dir), *paths))
-    return feed_stream.daily_outcomes_snapshot(spark, *paths)
+    return feed_stream.daily_outcomes_snapshot(spark, *paths[:2])
 
 
 def stream_first_seen_animals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ waits for an ``availableNow`` run to finish. Results are read back with the
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -22,19 +22,18 @@ from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES, NO_OUTCOME, clean_outcome
 from corral.plans.registry import REGISTRY_COLUMNS, UPSERT_ANIMAL_REGISTRY_SQL, merge_registry
 from corral.plans.reports import ANIMALS_BY_TYPE_SQL
 from corral.plans.warehouse import FACT_REQUIRED, SURVIVOR_PREFS
+from corral.session import file_system
 from corral.streaming import state_functions
 
 cloudpickle.register_pickle_by_value(state_functions)
 
-CLOSE_AFTER_DAYS = state_functions.CLOSE_AFTER_DAYS
-# Slack for the arrival-time watermark; lines arrive in arrival order, so this only absorbs ties.
-ARRIVAL_SLACK = "1 minute"
+# Days after the end of an outcome date until its daily count is closed.
+CLOSE_AFTER_DAYS = 30
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Ask the file system that holds the path, which need not be a local one."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system, place = file_system(spark, path)
     return system.exists(place) and system.getFileStatus(place).isFile()
 
 
@@ -82,75 +81,49 @@ def stream_clean_outcomes(feed: DataFrame, sink: str, checkpoint: str, available
 # --- daily counts closed 30 days after the day ----------------------------------------------
 
 def _daily_lines(feed: DataFrame) -> DataFrame:
-    """Dated lines with their arrival time and their day's close time on one clock.
-
-    Both are wall-clock values read in the session time zone, the same reading
-    the watermark uses, so the close timer fires at midnight starting day d + 31.
-    """
+    """Dated lines with their arrival and the moment their day closes, midnight starting day d + 31."""
     lines = clean_outcomes(feed, keep=("received_at",)).where(F.col("outcome_date").isNotNull())
-    return lines.select(
-        "outcome_date",
-        "received_at",
-        F.col("received_at").cast("timestamp").alias("arrived"),
-        F.date_add("outcome_date", CLOSE_AFTER_DAYS + 1).cast("timestamp").alias("close_at"),
-    )
+    close_at = F.date_add("outcome_date", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
+    return lines.select("outcome_date", F.col("received_at").cast("timestamp_ntz").alias("received_at"), close_at.alias("close_at"))
 
 
 def stream_daily_outcomes(
     feed: DataFrame, result_path: str, late_path: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Daily on-time counts emitted once each day closes; late lines set aside in a side table.
+    """Daily on-time counts, each day closed 30 days after it ends; late lines set aside in a side table.
 
-    A line for day d is late when it arrives at or after midnight starting day
-    d + 31. On-time lines are counted per day in the state store; the watermark on
-    arrival time fires the day's timer at its close time, which emits the count
-    and drops the state. Late lines are appended to ``late_path``.
+    A line is late if it arrived when its day was closed, by its own two dates, so files may be
+    read in any order. Late lines are appended to ``late_path``. Counts are kept for every day
+    and stored at ``result_path`` after each micro-batch, with ``closed`` true once any line has
+    arrived after the day's close. The table has one row for each day, and a stop while it is
+    written is repaired by the restart, which repeats that micro-batch.
     """
     lines = _daily_lines(feed)
-    late = lines.where(F.col("arrived") >= F.col("close_at")).select("outcome_date", "received_at")
+    late = lines.where(F.col("received_at") >= F.col("close_at")).select("outcome_date", "received_at")
     late_q = _start(
         late.writeStream.format("parquet").option("path", late_path).outputMode("append"),
         f"{checkpoint}/late", available_now,
     )
-    # Every line moves the arrival clock. The on-time test refers to the clock column
-    # itself, so it stays above the watermark and late lines still advance it.
-    on_time = (
-        lines.withWatermark("arrived", ARRIVAL_SLACK)
-        .where(F.col("arrived") < F.col("close_at"))
-        .select("outcome_date", "arrived", F.unix_millis("close_at").alias("close_ms"))
-        .groupBy("outcome_date")
-        .applyInPandasWithState(
-            state_functions.count_until_closed, "outcome_date date, outcome_count long", "outcome_count long",
-            "append", GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    closed_q = _start(
-        on_time.writeStream.format("parquet").option("path", result_path).outputMode("append"),
-        f"{checkpoint}/on_time", available_now,
-    )
-    return [late_q, closed_q]
+    on_time = F.count(F.when(F.col("received_at") < F.col("close_at"), 1))
+    days = lines.groupBy("outcome_date", "close_at").agg(on_time.alias("outcome_count"), F.max("received_at").alias("last_arrival"))
+
+    def write(batch: DataFrame, _: int) -> None:
+        latest = F.max("last_arrival").over(Window.partitionBy())  # over one row for each day
+        table = batch.select("outcome_date", "outcome_count", (latest >= F.col("close_at")).alias("closed"))
+        table.where("outcome_count > 0").write.mode("overwrite").parquet(result_path)
+
+    return [late_q, _start(days.writeStream.outputMode("complete").foreachBatch(write), f"{checkpoint}/on_time", available_now)]
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def daily_outcomes_snapshot(spark: SparkSession, result_path: str, late_path: str, checkpoint: str) -> DataFrame:
-    """Per outcome date: on-time count (closed days from the sink, open days from the state
-    store) and late count (from the side table)."""
-    closed = _read_or_empty(spark, result_path, "outcome_date date, outcome_count long")
-    try:
-        state = spark.read.format("statestore").load(f"{checkpoint}/on_time")
-        open_days = state.select(
-            F.col("key.outcome_date").alias("outcome_date"),
-            F.col("value.groupState.outcome_count").alias("outcome_count"),
-        )
-    except Exception:
-        open_days = spark.createDataFrame([], "outcome_date date, outcome_count long")
-    on_time = closed.unionByName(open_days).groupBy("outcome_date").agg(F.sum("outcome_count").alias("outcome_count"))
+    """The table at ``path``, or no rows if nothing was ever written there; other failures are the caller's to see."""
+    system, place = file_system(spark, path)
+    return spark.read.schema(schema).parquet(path) if system.exists(place) else spark.createDataFrame([], schema)
+
+
+def daily_outcomes_snapshot(spark: SparkSession, result_path: str, late_path: str) -> DataFrame:
+    """Per outcome date: on-time lines of closed and open days, and late lines (from the side table)."""
+    on_time = _read_or_empty(spark, result_path, "outcome_date date, outcome_count long").select("outcome_date", "outcome_count")
     late = _read_or_empty(spark, late_path, "outcome_date date, received_at timestamp_ntz")
     late_counts = late.groupBy("outcome_date").agg(F.count(F.lit(1)).alias("late_count"))
     return on_time.join(late_counts, "outcome_date", "full_outer").fillna(0, ["outcome_count", "late_count"])
@@ -246,6 +219,8 @@ def stream_repeat_alerts(feed: DataFrame, alerts_path: str, checkpoint: str, ava
     for c in FACT_REQUIRED:
         counting = counting & F.col(c).isNotNull()
     lines = clean.where(counting).select("animal_id", "received_at")
+    # An animal with many lines, such as the placeholder id, sends two of each batch to its state.
+    lines = lines.mapInPandas(state_functions.first_two_per_animal, "animal_id string, received_at timestamp_ntz")
     alerts = lines.groupBy("animal_id").applyInPandasWithState(
         state_functions.second_counting_line, "animal_id string, alert_received_at timestamp_ntz", "seen long",
         "append", GroupStateTimeout.NoTimeout,

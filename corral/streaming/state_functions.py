@@ -12,29 +12,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-# Days after the end of an outcome date until its daily count is closed.
-CLOSE_AFTER_DAYS = 30
 
-
-def count_until_closed(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per outcome date: add on-time lines; when the arrival clock passes the close time, emit once.
-
-    Each input row carries ``close_ms``, the day's close time in the watermark's clock.
-    """
-    if state.hasTimedOut:
-        (count,) = state.get
-        state.remove()
-        yield pd.DataFrame({"outcome_date": [key[0]], "outcome_count": [count]})
-        return
-    n, close_ms = 0, None
-    for b in batches:
-        n += len(b)
-        if len(b):
-            close_ms = int(b["close_ms"].iloc[0])
-    count = (state.get[0] if state.exists else 0) + n
-    state.update((count,))
-    if close_ms is not None:
-        state.setTimeoutTimestamp(close_ms)
+def first_two_per_animal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The two earliest lines of each animal in each batch; later ones never raise its alert."""
+    for batch in batches:
+        yield batch.sort_values("received_at").groupby("animal_id").head(2)
 
 
 def second_counting_line(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -73,10 +73,25 @@ def _daily_counts_case(spark, scratch):
     stream = fs.read_feed_stream(spark, landing + "/*", max_files_per_trigger=1, schema=schema)
     paths = [os.path.join(scratch, p) for p in ("closed", "late", "ckpt")]
     fs.run_to_end(*fs.stream_daily_outcomes(stream, *paths))
-    snap = {r.outcome_date: (r.outcome_count, r.late_count) for r in fs.daily_outcomes_snapshot(spark, *paths).collect()}
+    snap = {r.outcome_date: (r.outcome_count, r.late_count) for r in fs.daily_outcomes_snapshot(spark, *paths[:2]).collect()}
     assert snap == {dt.date(2021, 5, 1): (2, 1), dt.date(2021, 3, 10): (0, 1)}
-    closed = [r.outcome_date for r in spark.read.parquet(paths[0]).collect()]
-    assert closed == [dt.date(2021, 5, 1)]  # emitted once, after the clock passed June 1
+    closed = [r.outcome_date for r in spark.read.parquet(paths[0]).where("closed").collect()]
+    assert closed == [dt.date(2021, 5, 1)]  # once a line had arrived after June 1
+
+
+def test_lines_of_files_read_out_of_order_count(spark, scratch):
+    base = edge_rows()[0]  # outcome 2021-05-01
+    arrivals = [dt.datetime(2021, 5, 2), dt.datetime(2021, 5, 20), dt.datetime(2021, 9, 1), dt.datetime(2021, 5, 3), dt.datetime(2021, 5, 30)]
+    landing = os.path.join(scratch, "landing")
+    for i, arrived in enumerate(arrivals):
+        land(spark, landing, [base[:13] + (arrived,)], f"f{i}")
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    stream = fs.read_feed_stream(spark, landing + "/*", max_files_per_trigger=1, schema=schema)
+    paths = [os.path.join(scratch, p) for p in ("closed", "late", "ckpt")]
+    assert fs.daily_outcomes_snapshot(spark, *paths[:2]).isEmpty()
+    fs.run_to_end(*fs.stream_daily_outcomes(stream, *paths))
+    snapshot = fs.daily_outcomes_snapshot(spark, *paths[:2]).collect()
+    assert [(r.outcome_date, r.outcome_count, r.late_count) for r in snapshot] == [(dt.date(2021, 5, 1), 4, 1)]
 
 
 def test_state_jobs_match_batch(spark, scratch):
