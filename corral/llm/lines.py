@@ -80,7 +80,8 @@ class _Lines:
         stop = stop - (data[stop - 1] == 10)
         self._chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))  # first byte of each character
         first, end = np.searchsorted(self._chars, start), np.searchsorted(self._chars, stop)
-        word_bytes = np.append(0, np.cumsum(_WORD[data]))
+        word_bytes = np.zeros(len(data) + 1, np.int32)
+        np.cumsum(_WORD[data], out=word_bytes[1:])
         wanted = (end - first >= least) & (word_bytes[stop] > word_bytes[start])
         self.first, self.size = first[wanted], (end - first)[wanted]  # in characters
         self.text = np.searchsorted(ends, start[wanted], "right") - 1
