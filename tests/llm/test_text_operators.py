@@ -58,12 +58,24 @@ def test_encoding_equals_the_library(spark):
 def test_token_files_read_back(spark, scratch):
     content = (TOKENIZERS / "word_bpe_49k.json").read_text()
     library = Tokenizer.from_str(content)
-    got = {r.doc_id: r for r in read_documents(write_token_files(frame(spark), content, f"file://{scratch}")).collect()}
-    start = len(library.encode("row without an id", add_special_tokens=False).ids) + 1  # comes first, is not indexed
-    for i, text, *_ in rows()[:-1]:
-        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
-        assert (got[i].start, np.frombuffer(got[i].ids, "<u4").tolist()) == (start, ids)
-        start += len(ids)
+    odd = ["It's WE'LL x' 'S don't!!'re", "A<|startoftext|>b", "ÀB,c 12ab-3--' K\x00b \x7f", "Twice", "twice,"]
+    texts = [(None, "row without an id"), *((i, text) for i, text, *_ in rows()[:-1]), *((1000 + i // 4, text) for i, text in enumerate(odd))]
+    docs = spark.createDataFrame([*texts, (1001, "again")], "doc_id long, text string")
+    got = {(r.doc_id, r.start): r.ids for r in read_documents(write_token_files(docs, content, f"file://{scratch}")).collect()}
+    at = 0
+    assert len(got) == len(texts) + 1
+    for (key, start), ids in sorted(got.items(), key=lambda found: found[0][1]):
+        assert start == at
+        at += len(ids) // 4
+    by_key = {key: np.frombuffer(ids, "<u4").tolist() for (key, _), ids in got.items() if key is None or key < 1000}
+    assert by_key == {i: [*library.encode(text or "", add_special_tokens=False).ids, 2] for i, text in texts if i is None or i < 1000}
+    repeated = [np.frombuffer(ids, "<u4").tolist() for (key, _), ids in got.items() if key in (1000, 1001)]
+    assert sorted(repeated) == sorted([*library.encode(text, add_special_tokens=False).ids, 2] for text in [*odd, "again"])
+
+
+def test_token_files_of_an_empty_table(spark, scratch):
+    content = (TOKENIZERS / "word_bpe_49k.json").read_text()
+    assert read_documents(write_token_files(frame(spark).limit(0), content, f"file://{scratch}")).isEmpty()
 
 
 def test_longest_match_goes_back(spark):
