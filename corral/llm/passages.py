@@ -1,15 +1,17 @@
 """Substring dedup: remove passages of whole words that occur more than once in a corpus.
 
-Windows are found level by level. On the first level stand windows of half the wanted
-length, at places that depend on the words alone: in each full window the half window with
-the smallest fingerprint. Only where such a half window occurs twice is it extended to the
-full length. Surroundings that recur as a whole are settled at once; single windows are
-compared only where surroundings differ, and there one copy of each is enough.
+Windows are found level by level. On the first level stand stretches of about nine words: of
+each full window, the stretch with the smallest fingerprint, which depends on its words alone,
+so equal windows are found by equal stretches. Only windows whose stretch occurs twice go on
+to the next level, where stretches are twice as long, until no window is left or the stretch
+is the whole window. Where all that surrounds a stretch recurs too, its windows are settled at
+once, however many copies there are; one of the copies then stands for all on the next level.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,42 +22,61 @@ from corral.llm.fingerprints import Stretches, Words, pieces
 from corral.session import cut_lineage
 
 WINDOW = 35
+SHORTEST = 8  # words of a stretch on the first level, at least
 
 
-def _runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Consecutive windows that share their smallest half window: text, first and last window, seed."""
-    half = (window + 1) // 2
-    n = len(words.hashes)
-    if n < window:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    begin = np.arange(n - half + 1)
-    halves = Stretches(words.hashes).of(begin, begin + half)
-    at = np.lib.stride_tricks.sliding_window_view(halves, window - half + 1).argmin(axis=1)
-    start = np.arange(len(at))
-    at = at + start
-    text = np.searchsorted(words.first, start, "right") - 1
-    whole = start + window <= words.first[text + 1]  # within one text
-    start, at, text = start[whole], at[whole], text[whole]
-    new = np.ones(len(at), bool)
-    new[1:] = (at[1:] != at[:-1]) | (start[1:] != start[:-1] + 1)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at))[: len(first)] - 1
-    return text[first], start[first], start[last], halves[at[first]]
-
-
-def _seeds(window: int):
+def levels(window: int) -> list[int]:
+    """Lengths of stretches, each at most twice the one before, up to the window."""
+    lengths = [window]
+    while (lengths[0] + 1) // 2 >= SHORTEST:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def _runs(window: int, length: int):
+    """Runs of consecutive windows with the same stretch: its fingerprint, that of all words of the run, and their place.
+
+    Takes the windows that lie in the word ranges ``open`` of a text, or all of them if that is NULL.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for b in batches for piece in pieces(b)):
             words = Words(batch["text"])
-            text, first, last, seed = _runs(words, window)
-            around = Stretches(words.hashes).of(first, last + window) if len(first) else seed
+            stretches, n = Stretches(words.hashes), len(words.hashes)
+            start = seed = np.empty(0, np.uint64)
+            if n >= window:
+                begin = np.arange(n - length + 1)
+                hashes = stretches.of(begin, begin + length)
+                least = _least(hashes, window - length + 1)
+                # The next window has another stretch if it lacks this one's, which may recur further on.
+                leaves = hashes[: len(least)] == least
+                start = np.concatenate([np.empty(0, np.int64), *_open_windows(words.first, batch["open"], window)])
+                seed = least[start]
+            if not len(start):
+                continue
+            new = np.ones(len(start), bool)
+            new[1:] = (start[1:] != start[:-1] + 1) | (seed[1:] != seed[:-1]) | leaves[start[:-1]]
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(start)) - 1
+            seed, first, stop = seed[first], start[first], start[last] + window
+            text = np.searchsorted(words.first, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(seed.view(np.int64)),
-                    pa.array(around.view(np.int64)),
+                    pa.array(stretches.of(first, stop).view(np.int64)),
                     batch["row_key"].take(pa.array(text)),
                     pa.array((first - words.first[text]).astype(np.int32)),
-                    pa.array((last - words.first[text] + window).astype(np.int32)),
+                    pa.array((stop - words.first[text]).astype(np.int32)),
                 ],
                 names=["seed", "around", "row_key", "start", "stop"],
             )
@@ -63,28 +84,12 @@ def _seeds(window: int):
     return run
 
 
-def _windows(window: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for b in batches for piece in pieces(b)):
-            words = Words(batch["text"])
-            stretches = Stretches(words.hashes)
-            runs = batch["runs"].to_pylist()
-            starts = [
-                words.first[i] + np.arange(r["start"], r["stop"] - window + 1) for i, of in enumerate(runs) for r in of
-            ]
-            text = np.repeat(np.arange(len(runs)), [sum(r["stop"] - r["start"] - window + 1 for r in of) for of in runs])
-            start = np.concatenate(starts) if starts else np.empty(0, np.int64)
-            hashes = stretches.of(start, start + window) if len(start) else np.empty(0, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(hashes.view(np.int64)),
-                    batch["row_key"].take(pa.array(text)),
-                    pa.array((start - words.first[text]).astype(np.int32)),
-                ],
-                names=["window", "row_key", "start"],
-            )
-
-    return run
+def _open_windows(first: np.ndarray, ranges: pa.Array, window: int) -> Iterator[np.ndarray]:
+    """Where the windows begin that lie in the open ranges of each text."""
+    for i, of in enumerate(ranges.to_pylist()):
+        places = [(0, int(first[i + 1] - first[i]))] if of is None else sorted((r["start"], r["stop"]) for r in of)
+        for start, stop in places:
+            yield first[i] + np.arange(start, stop - window + 1)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,29 +110,32 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(row_key, start, stop): words [start, stop) of a text that lie in repeated windows.
 
-    ``docs`` has row_key and text. Windows are compared by 64-bit fingerprints.
+    ``docs`` has row_key and text. Windows are compared by 64-bit fingerprints. Rows are joined
+    to the repeated stretches right before they are stored, so that Spark can divide those of a
+    stretch with very many copies among tasks.
     """
-    seeds = docs.mapInArrow(_seeds(window), "seed long, around long, row_key long, start int, stop int")
-    twice = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    extended = cut_lineage(seeds.join(twice, "seed", "left_semi"), "repeated-seeds")
-
-    by_surroundings = extended.groupBy("seed", "around").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "stop")).alias("example")
-    )
-    several = extended.groupBy("seed").agg((F.min("around") != F.max("around")).alias("differ")).where("differ")
-    whole = extended.join(by_surroundings.where("copies > 1").select("seed", "around"), ["seed", "around"], "left_semi")
-
-    examples = by_surroundings.join(several.select("seed"), "seed", "left_semi").select("example.*")
-    to_open = examples.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
-    windows = cut_lineage(
-        docs.join(to_open, "row_key")
-        .select("row_key", "text", "runs")
-        .mapInArrow(_windows(window), "window long, row_key long, start int"),
-        "opened-windows",
-    )
-    again = windows.groupBy("window").count().where("count > 1").select("window")
-    single = windows.join(again, "window", "left_semi").select("row_key", "start", (F.col("start") + window).alias("stop"))
-    return whole.select("row_key", "start", "stop").unionByName(single)
+    open_ = docs.withColumn("open", F.lit(None).cast("array<struct<start:int,stop:int>>"))
+    found = []
+    for length in levels(window):
+        runs = open_.mapInArrow(_runs(window, length), "seed long, around long, row_key long, start int, stop int")
+        runs = cut_lineage(runs, f"{length}-word-stretches")  # so that texts are read once a level
+        twice = runs.groupBy("seed").count().where("count > 1").select("seed")
+        repeated = cut_lineage(runs.join(twice, "seed", "left_semi"), f"repeated-{length}-words")
+        if length == window:
+            found.append(repeated)
+            break
+        by_surroundings = repeated.groupBy("seed", "around").agg(
+            F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "stop")).alias("example")
+        )
+        found.append(repeated.join(by_surroundings.where("copies > 1").select("seed", "around"), ["seed", "around"], "left_semi"))
+        several = repeated.groupBy("seed").agg((F.min("around") != F.max("around")).alias("differ")).where("differ")
+        examples = by_surroundings.join(several.select("seed"), "seed", "left_semi").select("example.*")
+        ranges = cut_lineage(examples.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("open")), "open-windows")
+        if ranges.isEmpty():
+            break
+        open_ = docs.join(ranges, "row_key").select("row_key", "text", "open")
+    places = [runs.select("row_key", "start", "stop") for runs in found]
+    return reduce(DataFrame.unionByName, places)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 from corral.llm.lines import edits_allowed, remove_repeated_lines, within_edits
 from corral.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
-from corral.llm.passages import remove_repeated_passages
+from corral.llm.passages import levels, remove_repeated_passages
 from corral.session import cut_lineage
 from tests.llm.corpus import SCHEMA, frame, rows
 
@@ -22,6 +22,24 @@ def test_repeated_passages(spark):
     assert got[0].row == "taken"
 
 
+def test_passages_that_share_only_some_windows(spark):
+    rng = random.Random(4)
+    source = [rng.choice("abcdefgh") + str(rng.randrange(40)) for _ in range(400)]
+    texts = []
+    for _ in range(60):  # cuts of one source between other words, some changed within
+        at, size = rng.randrange(330), rng.randint(9, 70)
+        cut = source[at : at + size]
+        if rng.random() < 0.4:
+            cut[rng.randrange(size)] = "changed"
+        texts.append([*rng.choices(source, k=rng.randint(0, 5)), *cut, *rng.choices(source, k=rng.randint(0, 5))])
+    texts += [["x"] * 90, ["y", "z"] * 30, ["v"] * 35]  # windows that recur within one text, and one that does not
+    starts = Counter(tuple(w[k : k + 35]) for w in texts for k in range(len(w) - 34))
+    want = [len({j for k in range(len(w) - 34) if starts[tuple(w[k : k + 35])] > 1 for j in range(k, k + 35)}) for w in texts]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == want
+    assert levels(35) == [9, 18, 35] and levels(3) == [3]
+
+
 def _shingles(text, n):
     w = (text or "").encode().lower().split()
     return {tuple(w[k : k + n]) for k in range(max(1, len(w) - n + 1))} if w else set()
