@@ -480,8 +480,8 @@ def write_outcomes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # library functions take explicit locations; given the same checkpoint again they
 # resume where they stopped, neither losing nor doubling a line.
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_stream.read_feed_stream(spark, f"{data_dir.rstrip('/')}/outcome_feed.parquet")
+def _feed_stream(spark: SparkSession, data_dir: str, table: str = "outcome_feed") -> DataFrame:
+    return feed_stream.read_feed_stream(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
 def stream_clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,7 +507,15 @@ def stream_first_seen_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_stream.run_to_end(
         feed_stream.stream_first_seen_animals(_feed_stream(spark, data_dir), f"{base}/animals", f"{base}/checkpoint")
     )
-    return spark.read.parquet(f"{base}/animals")
+    return feed_stream.latest_state(spark, f"{base}/animals", feed_stream.FIRST_SEEN)
+
+
+def stream_animals_in_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream intakes and outcomes into the list of animals now in the shelter."""
+    base = scratch_path(spark, "stream_animals_in_care")
+    feeds = (_feed_stream(spark, data_dir, "intake_feed"), _feed_stream(spark, data_dir))
+    feed_stream.run_to_end(feed_stream.stream_animals_in_care(*feeds, f"{base}/animals", f"{base}/checkpoint"))
+    return feed_stream.animals_in_care(spark, f"{base}/animals")
 
 
 def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

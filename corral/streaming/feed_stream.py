@@ -21,12 +21,15 @@ from corral.operators.dedup import preference_struct
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES, NO_OUTCOME, clean_outcomes, sql_null_token_value
 from corral.plans.registry import REGISTRY_COLUMNS, UPSERT_ANIMAL_REGISTRY_SQL, merge_registry
 from corral.plans.reports import ANIMALS_BY_TYPE_SQL
+from corral.plans.stays import STAYS_SQL_CTES, clean_intakes
 from corral.plans.warehouse import FACT_REQUIRED, SURVIVOR_PREFS
 from corral.session import file_system
 from corral.streaming import state_functions
 
 cloudpickle.register_pickle_by_value(state_functions)
 
+FIRST_SEEN = "animal_id string, first_received_at timestamp_ntz, first_batch_id long, line_count long"
+
 # Days after the end of an outcome date until its daily count is closed.
 CLOSE_AFTER_DAYS = 30
 
@@ -134,9 +137,9 @@ def daily_outcomes_snapshot(spark: SparkSession, result_path: str, late_path: st
 def stream_first_seen_animals(feed: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """First arrival (time, then smallest file) and line count per animal id, kept current.
 
-    The per-animal aggregate lives in the state store and is combined on the map
-    side within each micro-batch; after every batch the whole current table
-    replaces ``result_path``.
+    The per-animal aggregate lives in the state store and is combined on the map side within
+    each micro-batch. The animals of a batch are added to ``result_path`` as they now stand;
+    ``latest_state`` reads the table.
     """
     lines = feed.select(null_tokens("animal_id").alias("animal_id"), "batch_id", "received_at").where(F.col("animal_id").isNotNull())
     per_animal = lines.groupBy("animal_id").agg(
@@ -145,20 +148,61 @@ def stream_first_seen_animals(feed: DataFrame, result_path: str, checkpoint: str
         "animal_id", F.col("first.received_at").alias("first_received_at"),
         F.col("first.batch_id").alias("first_batch_id"), "line_count",
     )
-    return _start(
-        per_animal.writeStream.outputMode("complete").foreachBatch(_replace_with(result_path)),
-        checkpoint, available_now,
-    )
+    return _start(per_animal.writeStream.outputMode("update").foreachBatch(_add_changes(result_path)), checkpoint, available_now)
 
 
-def _replace_with(path: str):
+def _add_changes(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # Replaying an epoch after a restart rewrites the same complete table.
-        batch.write.mode("overwrite").parquet(path)
+        # A micro-batch repeated after a restart adds the same rows again, which changes nothing for a reader.
+        batch.withColumn("micro_batch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(path)
 
     return write
 
 
+def latest_state(spark: SparkSession, path: str, schema: str, key: str = "animal_id") -> DataFrame:
+    """The last row added for each key to a table of changes, with the columns of ``schema``."""
+    changes = _read_or_empty(spark, path, f"{schema}, micro_batch long")
+    columns = [c for c in changes.columns if c != "micro_batch"]
+    last = changes.groupBy(key).agg(F.max_by(F.struct(*columns), "micro_batch").alias("last"))
+    return last.select("last.*")
+
+
+# --- animals in care --------------------------------------------------------------------------
+
+def stream_animals_in_care(
+    intake_feed: DataFrame, outcome_feed: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the list of animals now in the shelter current while intake and outcome lines arrive.
+
+    Both streams feed one state per animal: its latest intake and its latest outcome. These do
+    not depend on the order of arrival, so an outcome that comes before its intake still ends
+    the stay, and no line is too late. Each micro-batch adds only the animals it touched to
+    ``result_path``; ``animals_in_care`` reads the list.
+    """
+    came = clean_intakes(intake_feed)
+    # Its minimum is the latest intake, with the smallest type of that day, NULL last.
+    intake = F.struct(
+        (-F.unix_date("intake_date")).alias("day"), F.col("intake_type").isNull().alias("no_type"), F.col("intake_type").alias("type")
+    )
+    came = came.select("animal_id", F.when(F.col("intake_date").isNotNull(), intake).alias("intake"), F.lit(None).cast("date").alias("outcome_date"))
+    left = clean_outcomes(outcome_feed).select("animal_id", F.lit(None).cast(came.schema["intake"].dataType).alias("intake"), "outcome_date")
+    per_animal = (
+        came.unionByName(left)
+        .where("animal_id IS NOT NULL AND (intake IS NOT NULL OR outcome_date IS NOT NULL)")
+        .groupBy("animal_id")
+        .agg(F.min("intake").alias("intake"), F.max("outcome_date").alias("last_outcome"))
+        .select("animal_id", F.date_from_unix_date(-F.col("intake.day")).alias("intake_date"), F.col("intake.type").alias("intake_type"), "last_outcome")
+    )
+    return _start(per_animal.writeStream.outputMode("update").foreachBatch(_add_changes(result_path)), checkpoint, available_now)
+
+
+def animals_in_care(spark: SparkSession, result_path: str) -> DataFrame:
+    """Animals whose latest intake is later than all their outcomes, as of the last micro-batch."""
+    state = latest_state(spark, result_path, "animal_id string, intake_date date, intake_type string, last_outcome date")
+    here = F.col("last_outcome").isNull() | (F.col("intake_date") > F.col("last_outcome"))
+    return state.where(F.col("intake_date").isNotNull() & here).drop("last_outcome")
+
+
 def _survivor_struct():
     """Struct whose minimum is an animal's surviving row: latest date, then attributes ascending."""
     return preference_struct(SURVIVOR_PREFS, ("name", "birth_date", "animal_type", "breed", "color"))
@@ -251,5 +295,8 @@ c AS (SELECT animal_id, received_at, row_number() OVER (PARTITION BY animal_id O
         AND animal_type IS NOT NULL AND age_years IS NOT NULL)
 SELECT animal_id, received_at AS alert_received_at FROM c WHERE k = 2"""
 
+STREAM_ANIMALS_IN_CARE_SQL = f"""WITH {STAYS_SQL_CTES}
+SELECT animal_id, intake_date, intake_type FROM stays WHERE outcome_date IS NULL AND next_intake_date IS NULL"""
+
 STREAM_TYPE_COUNTS_SQL = ANIMALS_BY_TYPE_SQL
 STREAM_UPSERT_REGISTRY_SQL = UPSERT_ANIMAL_REGISTRY_SQL

@@ -70,6 +70,7 @@ CASES = {
     "write_outcomes_by_year": (jobs.write_outcomes_by_year, tables.WRITE_OUTCOMES_BY_YEAR_SQL),
     "refresh_warehouse": (jobs.refresh_warehouse, refresh.REFRESH_WAREHOUSE_SQL),
     "link_reentered_animals": (jobs.link_reentered_animals, linkage.LINK_REENTERED_ANIMALS_SQL),
+    "stream_animals_in_care": (jobs.stream_animals_in_care, feed_stream.STREAM_ANIMALS_IN_CARE_SQL),
     "stream_clean_outcomes": (jobs.stream_clean_outcomes, feed_stream.STREAM_CLEAN_OUTCOMES_SQL),
     "stream_daily_outcomes": (jobs.stream_daily_outcomes, feed_stream.STREAM_DAILY_OUTCOMES_SQL),
     "stream_first_seen_animals": (jobs.stream_first_seen_animals, feed_stream.STREAM_FIRST_SEEN_ANIMALS_SQL),

@@ -117,7 +117,7 @@ def test_state_jobs_match_batch(spark, scratch):
 
     first = os.path.join(scratch, "first")
     fs.run_to_end(fs.stream_first_seen_animals(stream(), first, os.path.join(scratch, "c3")))
-    a5 = spark.read.parquet(first).where("animal_id = 'A5'").first()
+    a5 = fs.latest_state(spark, first, fs.FIRST_SEEN).where("animal_id = 'A5'").first()
     assert (a5.first_batch_id, a5.line_count) == (2, 2)
 
     reg = spark.createDataFrame(
@@ -135,6 +135,27 @@ def test_state_jobs_match_batch(spark, scratch):
     assert got.where(F.col("animal_id") == "A2").first().name is None  # the feed row wins
 
 
+def test_animals_in_care_whatever_arrives_first(spark, scratch):
+    came_in, went_out, result, checkpoint = (os.path.join(scratch, name) for name in ("intakes", "outcomes", "care", "ckpt"))
+    intake_schema = "animal_id string, date_time string, intake_type string"
+    base = edge_rows()[0]
+
+    def arrive(name, intakes=(), outcomes=()):
+        spark.createDataFrame(list(intakes), intake_schema).coalesce(1).write.parquet(os.path.join(came_in, name))
+        land(spark, went_out, [(animal, base[1], date, *base[3:]) for animal, date in outcomes], name)
+        intake_stream = fs.read_feed_stream(spark, came_in + "/*", 1, spark.createDataFrame([], intake_schema).schema)
+        outcome_stream = fs.read_feed_stream(spark, went_out + "/*", 1, spark.createDataFrame([], FEED_SCHEMA).schema)
+        fs.run_to_end(fs.stream_animals_in_care(intake_stream, outcome_stream, result, checkpoint))
+        return {(r.animal_id, r.intake_date.day, r.intake_type) for r in fs.animals_in_care(spark, result).collect()}
+
+    assert fs.animals_in_care(spark, result).isEmpty()
+    first = [("A", "2024-01-05", "Stray"), ("A", "2024-01-05", "Feral"), ("B", "2024-01-03", None), (None, "2024-01-03", "Stray"), ("D", "soon", "Stray")]
+    assert arrive("f1", first, [("C", "2024-01-09")]) == {("A", 5, "Feral"), ("B", 3, None)}
+    # C's outcome came before its intake; A's older intake changes nothing; B leaves on the day it came.
+    assert arrive("f2", [("C", "2024-01-08", "Stray"), ("A", "2024-01-01", "Born")], [("B", "2024-01-03")]) == {("A", 5, "Feral")}
+    assert arrive("f3", [("C", "2024-01-10", "Return")], [("A", "2024-01-04"), ("A", "2024-01-07")]) == {("C", 10, "Return")}
+
+
 def test_alerts_are_raised_once_across_restarts(spark, scratch):
     landing = os.path.join(scratch, "landing")
     rows = edge_rows()
