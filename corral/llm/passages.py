@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corral.llm.fingerprints import Stretches, Words, pieces
+from corral.operators.joins import join_lookup
 from corral.session import cut_lineage
 
 WINDOW = 35
@@ -110,9 +111,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(row_key, start, stop): words [start, stop) of a text that lie in repeated windows.
 
-    ``docs`` has row_key and text. Windows are compared by 64-bit fingerprints. Rows are joined
-    to the repeated stretches right before they are stored, so that Spark can divide those of a
-    stretch with very many copies among tasks.
+    ``docs`` has row_key and text. Windows are compared by 64-bit fingerprints. Rows of a stretch
+    with very many copies stay where they are when they are joined, so no task has to hold them all.
     """
     open_ = docs.withColumn("open", F.lit(None).cast("array<struct<start:int,stop:int>>"))
     found = []
@@ -120,14 +120,14 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         runs = open_.mapInArrow(_runs(window, length), "seed long, around long, row_key long, start int, stop int")
         runs = cut_lineage(runs, f"{length}-word-stretches")  # so that texts are read once a level
         twice = runs.groupBy("seed").count().where("count > 1").select("seed")
-        repeated = cut_lineage(runs.join(twice, "seed", "left_semi"), f"repeated-{length}-words")
+        repeated = cut_lineage(join_lookup(runs, twice, "seed"), f"repeated-{length}-words")
         if length == window:
             found.append(repeated)
             break
-        by_surroundings = repeated.groupBy("seed", "around").agg(
-            F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "stop")).alias("example")
+        by_surroundings = repeated.groupBy("around").agg(
+            F.min("seed").alias("seed"), F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "stop")).alias("example")
         )
-        found.append(repeated.join(by_surroundings.where("copies > 1").select("seed", "around"), ["seed", "around"], "left_semi"))
+        found.append(join_lookup(repeated, by_surroundings.where("copies > 1").select("around"), "around"))
         several = repeated.groupBy("seed").agg((F.min("around") != F.max("around")).alias("differ")).where("differ")
         examples = by_surroundings.join(several.select("seed"), "seed", "left_semi").select("example.*")
         ranges = cut_lineage(examples.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("open")), "open-windows")
