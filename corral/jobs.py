@@ -16,8 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.plans import activity, approximate, cube, drift, feed_quality, linkage, models, registry, reports, specimens, stays
-from corral.plans import cleaning, incremental, refresh, warehouse
+from corral.plans import activity, approximate, cube, deliveries, drift, feed_quality, linkage, models, registry, reports, specimens, stays
+from corral.plans import cleaning, incremental, refresh, warehouse, withdrawal
 from corral.session import checkpoint_root, scratch_path
 from corral.sources import delimited, feed as feed_source, tables
 from corral.sources.versions import VersionedTables
@@ -113,6 +113,14 @@ def refresh_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFra
     return incremental.incremental_table_counts(spark, location)
 
 
+def withdraw_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then take out the files that the sender's manifest does not list."""
+    feed, location = _feed(spark, data_dir), scratch_path(spark, "withdrawn_warehouse")
+    refresh.refresh_warehouse(feed, location)
+    unannounced = reconcile_feed_batches(spark, data_dir).where("status = 'missing_manifest'")
+    return withdrawal.withdraw_feed_files(feed, unannounced, location)
+
+
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's question over the seven stored tables: outcomes per animal type, year and outcome type."""
     location = output_dir(spark, "warehouse", data_dir)
@@ -285,6 +293,11 @@ def link_reentered_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_reentered_animals(_clean(spark, data_dir))
 
 
+def merge_linked_animals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge ids that are likely the same animal, store the warehouse built on the merged ids, and list its animals."""
+    return linkage.merge_linked_animals(_clean(spark, data_dir), output_dir(spark, "merged_warehouse", data_dir))
+
+
 # --- stays -----------------------------------------------------------------------------------
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,6 +319,11 @@ def intake_to_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.intake_to_outcome_report(_stays(spark, data_dir))
 
 
+def stay_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per intake type, the share of animals still in the shelter after any number of days."""
+    return stays.stay_survival(_stays(spark, data_dir))
+
+
 # --- feed checks ------------------------------------------------------------------------------
 
 def audit_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +439,19 @@ def standardize_specimen_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return specimens.standardize_specimen_sheet(spark, _table(spark, data_dir, "specimen_sheet"), out)
 
 
+def standardize_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardize each month's specimens against all delivered so far; returns the stored scores.
+
+    The months come in two runs, as if they arrived over time: the second finds the first half
+    scored and reads only its stored moments.
+    """
+    months = deliveries.monthly_deliveries(_table(spark, data_dir, "specimen_sheet"))
+    location = scratch_path(spark, "specimen_scores")
+    half = months.agg(F.percentile_approx("delivery_month", 0.5)).first()[0]
+    deliveries.standardize_new_deliveries(months.where(F.col("delivery_month") <= F.lit(half)), location)
+    return deliveries.standardize_new_deliveries(months, location)
+
+
 def cluster_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of specimens on their standardized measurements."""
     return models.cluster_specimens(_table(spark, data_dir, "specimen_measures"))

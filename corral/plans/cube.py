@@ -7,23 +7,37 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corral.operators.keys import number_rows
 from corral.plans.warehouse import WAREHOUSE_SQL_CTES, Warehouse
+from corral.session import cut_lineage
 
+CUBE: tuple[str, ...] = ("outcome_year", "animal_type", "outcome_type")
 MEASURES: tuple[str, ...] = ("legs", "mass_g", "body_temp_c", "lifespan_years", "constant", "lone")
 
 
 def outcome_cube(wh: Warehouse) -> DataFrame:
     """Facts and distinct animals by year, animal type and outcome type, with all subtotals.
 
-    NULL in one of the three columns means all its values. Facts are first counted per animal
-    within each finest cell, so only those rows are repeated for the subtotals.
+    NULL in one of the three columns means all its values. Animals are numbered, and each finest
+    cell marks its own in bitmaps, one for every 32,768 numbers. Subtotals merge those bitmaps,
+    so no animal is repeated for them however many cells it is in.
     """
-    cells = wh.fact_attributes.groupBy(
-        F.year("outcome_date").alias("outcome_year"), "animal_type", "outcome_type", "animal_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    return cells.cube("outcome_year", "animal_type", "outcome_type").agg(
-        F.sum("n").alias("outcome_count"), F.count_distinct("animal_id").alias("animal_count")
+    per_animal = cut_lineage(
+        wh.fact_attributes.groupBy(F.year("outcome_date").alias("outcome_year"), "animal_type", "outcome_type", "animal_id")
+        .agg(F.count(F.lit(1)).alias("n")),
+        "cube-animals",
     )
+    numbers = number_rows(cut_lineage(per_animal.select("animal_id").distinct(), "cube-ids"), "number", ["animal_id"])
+    cells = (
+        per_animal.join(numbers, "animal_id")
+        .groupBy(*CUBE, F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.sum("n").alias("n"), F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("animals"))
+    )
+    subtotals = [columns for size in range(len(CUBE) + 1) for columns in combinations(CUBE, size)]
+    merged = cells.groupingSets([[*map(F.col, columns), F.col("bucket")] for columns in subtotals], *CUBE, "bucket").agg(
+        F.sum("n").alias("n"), F.bitmap_count(F.bitmap_or_agg("animals")).alias("animals")
+    )
+    return merged.groupBy(*CUBE).agg(F.sum("n").alias("outcome_count"), F.sum("animals").alias("animal_count"))
 
 
 def measure_correlations(measures: DataFrame) -> DataFrame:

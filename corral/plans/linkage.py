@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from corral.operators.components import smallest_reachable
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES
-from corral.session import cut_lineage
+from corral.plans.refresh import write_star
+from corral.plans.warehouse import FACT_REQUIRED, read_warehouse
+from corral.session import cut_lineage, intermediate_tables
+from corral.sources.versions import VersionedTables
 
 SIGNATURE: tuple[str, ...] = ("name", "birth_date", "breed")
 
@@ -43,11 +46,48 @@ def link_reentered_animals(clean: DataFrame) -> DataFrame:
     )
 
 
-LINK_REENTERED_ANIMALS_SQL = f"""WITH RECURSIVE {CLEAN_ROWS_SQL_CTES},
+def merge_linked_animals(clean: DataFrame, location: str) -> DataFrame:
+    """Give linked animals the smallest id of their group and build the warehouse on it.
+
+    Publishes ``merged_ids`` (animal_id, group_id), which maps each id that was replaced, together
+    with the seven tables. Returns every animal with its surviving attributes, the number of
+    ids it had and its number of facts. Lookups go by id; the mapping is stored first, so that Spark
+    knows its size and can split an id that holds many rows.
+    """
+    spark = clean.sparkSession
+    with intermediate_tables(spark), VersionedTables(spark, location).start_run() as run:
+        links = link_reentered_animals(clean).where("animal_id != group_id").select("animal_id", "group_id")
+        replaced = run.write("merged_ids", links)
+        merged = clean.join(replaced, "animal_id", "left").withColumn("animal_id", F.coalesce("group_id", "animal_id"))
+        write_star(merged.select(*clean.columns), run)
+    stored = read_warehouse(spark, location)
+    others = replaced.groupBy(F.col("group_id").alias("animal_id")).agg(F.count(F.lit(1)).alias("others"))
+    facts = stored.fct_outcome.groupBy("animal_id").agg(F.count(F.lit(1)).alias("facts"))
+    return stored.dim_animal.join(others, "animal_id", "left").join(facts, "animal_id", "left").select(
+        *stored.dim_animal.columns,
+        (F.coalesce("others", F.lit(0)) + 1).alias("merged_ids"),
+        F.coalesce("facts", F.lit(0)).alias("outcome_count"),
+    )
+
+
+_LINKS_SQL_CTES = f"""{CLEAN_ROWS_SQL_CTES},
 edges AS (SELECT DISTINCT animal_id, name, birth_date, breed FROM clean_rows
           WHERE animal_id IS NOT NULL AND name IS NOT NULL AND birth_date IS NOT NULL AND breed IS NOT NULL),
 pairs AS (SELECT DISTINCT a.animal_id AS a, b.animal_id AS b FROM edges a JOIN edges b
           ON a.name = b.name AND a.birth_date = b.birth_date AND a.breed = b.breed),
-reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a)
-SELECT a AS animal_id, min(b) AS group_id, count(DISTINCT b) AS group_size
-FROM reach GROUP BY a HAVING count(DISTINCT b) >= 2"""
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a),
+links AS (SELECT a AS animal_id, min(b) AS group_id, count(DISTINCT b) AS group_size
+          FROM reach GROUP BY a HAVING count(DISTINCT b) >= 2)"""
+
+LINK_REENTERED_ANIMALS_SQL = f"WITH RECURSIVE {_LINKS_SQL_CTES}\nSELECT * FROM links"
+
+# Each animal's latest merged row, with the number of distinct ids and of complete rows.
+MERGE_LINKED_ANIMALS_SQL = f"""WITH RECURSIVE {_LINKS_SQL_CTES},
+merged AS (SELECT coalesce(l.group_id, c.animal_id) AS id, c.* FROM clean_rows c LEFT JOIN links l USING (animal_id)
+           WHERE c.animal_id IS NOT NULL)
+SELECT id AS animal_id, name, birth_date, animal_type, breed, color,
+       (SELECT count(DISTINCT m.animal_id) FROM merged m WHERE m.id = s.id) AS merged_ids,
+       (SELECT count(*) FROM merged m WHERE m.id = s.id AND {" AND ".join(f"m.{c} IS NOT NULL" for c in FACT_REQUIRED)}) AS outcome_count
+FROM merged s
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY outcome_date DESC NULLS LAST, name NULLS LAST, birth_date NULLS LAST,
+                           animal_type NULLS LAST, breed NULLS LAST, color NULLS LAST) = 1"""

@@ -124,12 +124,13 @@ def audit_star(tables: dict[str, DataFrame]) -> dict[str, int]:
 def refresh_warehouse(feed: DataFrame, location: str) -> DataFrame:
     """Rebuild all seven tables under ``location``; returns (table_name, row_count) per table."""
     with intermediate_tables(feed.sparkSession), VersionedTables(feed.sparkSession, location).start_run() as run:
-        _refresh(feed, run)
+        write_star(clean_outcomes(feed), run)
     return table_counts(feed.sparkSession, location)
 
 
-def _refresh(feed: DataFrame, run: Run) -> None:
-    staged = run.write("outcomes", clean_outcomes(feed))
+def write_star(outcomes: DataFrame, run: Run) -> None:
+    """Write the seven tables and the five reports of clean outcomes, audited, as part of a run."""
+    staged = run.write("outcomes", outcomes)
     keyed, animals = run_together([
         lambda: keyed_dimensions(staged),
         lambda: cut_lineage(dim_animal(staged), "animals"),
@@ -140,7 +141,11 @@ def _refresh(feed: DataFrame, run: Run) -> None:
         raise AuditFailure(f"star tables not written, audit failures: {problems}")
 
     written = run_together([(lambda n=name: run.write(n, star[n])) for name in STAR_TABLES])
-    wh = Warehouse(staged, stored=dict(zip(STAR_TABLES, written)))
+    write_reports(Warehouse(staged, stored=dict(zip(STAR_TABLES, written))), run)
+
+
+def write_reports(wh: Warehouse, run: Run) -> None:
+    staged = wh.outcomes
     outside = null_violations(staged, FACT_REQUIRED).agg(F.count(F.lit(1)).alias("staged_rows_outside_fact"))
     outputs = {**{n: report(wh) for n, report in FIVE_REPORTS.items()}, "staged_rows_outside_fact": outside}
     run_together([(lambda n=name, df=df: run.write(n, df)) for name, df in outputs.items()])

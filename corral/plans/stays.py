@@ -101,6 +101,29 @@ def intake_to_outcome_report(stays: DataFrame) -> DataFrame:
     return groups.select("intake_type", "outcome_type", "stay_count", share.alias("share"), "median_days")
 
 
+def stay_survival(stays: DataFrame) -> DataFrame:
+    """Share of stays still going on after any number of days, per intake type (Kaplan-Meier).
+
+    A stay without an outcome counts for as long as the animal is known to have been there: until
+    its next intake or, without one, the last date of any stay. The running sums and products
+    see one row for each type and length, not one for each stay.
+    """
+    last_date = stays.agg(F.max(F.greatest("intake_date", "outcome_date"))).scalar()
+    seen_until = F.coalesce("outcome_date", "next_intake_date", last_date)
+    lengths = stays.groupBy("intake_type", F.datediff(seen_until, "intake_date").alias("days")).agg(
+        F.count("outcome_date").alias("ended"), F.count(F.lit(1)).alias("seen")
+    )
+    by_days = Window.partitionBy("intake_type").orderBy("days")
+    at_risk = F.sum("seen").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    stay_on = (F.col("at_risk") - F.col("ended")) / F.col("at_risk")
+    so_far = by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        lengths.withColumn("at_risk", at_risk)
+        .where("ended > 0")
+        .select("intake_type", "days", "ended", "at_risk", F.product(stay_on).over(so_far).alias("share_in_care"))
+    )
+
+
 # --- The same stays in DuckDB SQL, found by comparing every intake with every outcome. -------
 
 STAYS_SQL_CTES = f"""{CLEAN_ROWS_SQL_CTES},
@@ -145,3 +168,17 @@ SELECT s.intake_type, s.outcome_type, count(*) AS stay_count, count(*) / any_val
 FROM stays s JOIN (SELECT intake_type, count(*) AS n FROM stays GROUP BY ALL) t
   ON s.intake_type IS NOT DISTINCT FROM t.intake_type
 GROUP BY s.intake_type, s.outcome_type"""
+
+STAY_SURVIVAL_SQL = f"""WITH {STAYS_SQL_CTES},
+lengths AS (
+  SELECT intake_type, outcome_date IS NOT NULL AS has_ended,
+         CAST(coalesce(outcome_date, next_intake_date, (SELECT greatest(max(intake_date), max(outcome_date)) FROM stays))
+              - intake_date AS INTEGER) AS days
+  FROM stays),
+ends AS (
+  SELECT e.intake_type, e.days, count(*) AS ended,
+         (SELECT count(*) FROM lengths l WHERE l.intake_type IS NOT DISTINCT FROM e.intake_type AND l.days >= e.days) AS at_risk
+  FROM lengths e WHERE has_ended GROUP BY e.intake_type, e.days)
+SELECT intake_type, days, ended, at_risk,
+       product(1 - ended / at_risk) OVER (PARTITION BY intake_type ORDER BY days) AS share_in_care
+FROM ends"""

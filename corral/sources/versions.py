@@ -44,6 +44,13 @@ class VersionedTables:
             raise ValueError(f"no table {table} has been published at {self._location}")
         return self._open(table, folders[table])
 
+    def read_parts(self, table: str) -> DataFrame:
+        """Everything published under ``table/...``, as one table that grows by a part with each run."""
+        parts = [folder for name, folder in self.folders().items() if name.startswith(f"{table}/")]
+        if not parts:
+            raise ValueError(f"no part of {table} has been published at {self._location}")
+        return self._spark.read.parquet(*[table_path(self._location, folder) for folder in parts])
+
     def _open(self, table: str, folder: str) -> DataFrame:
         reader = self._spark.read
         if table in TABLE_TYPES:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from corral import jobs
-from corral.plans import activity, cleaning, cube, drift, feed_quality, linkage, refresh, registry, reports, specimens, stays, warehouse
+from corral.plans import activity, cleaning, cube, deliveries, drift, feed_quality, linkage, refresh, registry, reports, specimens, stays, warehouse, withdrawal
 from corral.sources import feed as feed_source
 from corral.sources import tables
 from corral.streaming import feed_stream
@@ -80,6 +80,10 @@ CASES = {
     "length_of_stay": (jobs.length_of_stay, stays.LENGTH_OF_STAY_SQL),
     "daily_shelter_population": (jobs.daily_shelter_population, stays.DAILY_SHELTER_POPULATION_SQL),
     "intake_to_outcome_report": (jobs.intake_to_outcome_report, stays.INTAKE_TO_OUTCOME_REPORT_SQL),
+    "stay_survival": (jobs.stay_survival, stays.STAY_SURVIVAL_SQL),
+    "standardize_deliveries": (jobs.standardize_deliveries, deliveries.STANDARDIZE_DELIVERIES_SQL),
+    "merge_linked_animals": (jobs.merge_linked_animals, linkage.MERGE_LINKED_ANIMALS_SQL),
+    "withdraw_feed_files": (jobs.withdraw_feed_files, withdrawal.WITHDRAW_FEED_FILES_SQL),
     "dim_animal_history": (jobs.dim_animal_history, drift.DIM_ANIMAL_HISTORY_SQL),
     "registry_drift": (jobs.registry_drift, drift.REGISTRY_DRIFT_SQL),
     "outcome_cube": (jobs.outcome_cube, cube.OUTCOME_CUBE_SQL),
