@@ -564,16 +564,13 @@ def stream_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_stream.run_to_end(
         feed_stream.stream_type_counts(_feed_stream(spark, data_dir), f"{base}/counts", f"{base}/checkpoint")
     )
-    return spark.read.parquet(f"{base}/counts")
+    return feed_stream.type_counts(spark, f"{base}/counts")
 
 
 def stream_upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the registry merged with every animal seen so far."""
     base = scratch_path(spark, "stream_upsert_registry")
-    registry_table = _table(spark, data_dir, "animal_registry")
     feed_stream.run_to_end(
-        feed_stream.stream_upsert_registry(
-            _feed_stream(spark, data_dir), registry_table, f"{base}/registry", f"{base}/checkpoint"
-        )
+        feed_stream.stream_upsert_registry(_feed_stream(spark, data_dir), f"{base}/animals", f"{base}/checkpoint")
     )
-    return spark.read.parquet(f"{base}/registry")
+    return feed_stream.streamed_registry(_table(spark, data_dir, "animal_registry"), f"{base}/animals")

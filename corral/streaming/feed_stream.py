@@ -19,11 +19,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from corral.functions.tokens import null_tokens
 from corral.operators.dedup import preference_struct
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES, NO_OUTCOME, clean_outcomes, sql_null_token_value
-from corral.plans.registry import REGISTRY_COLUMNS, UPSERT_ANIMAL_REGISTRY_SQL, merge_registry
+from corral.plans.registry import ATTRIBUTES, UPSERT_ANIMAL_REGISTRY_SQL, merge_registry
 from corral.plans.reports import ANIMALS_BY_TYPE_SQL
 from corral.plans.stays import STAYS_SQL_CTES, clean_intakes
 from corral.plans.warehouse import FACT_REQUIRED, SURVIVOR_PREFS
 from corral.session import file_system
+from corral.sources.schemas import TABLE_TYPES
 from corral.streaming import state_functions
 
 cloudpickle.register_pickle_by_value(state_functions)
@@ -96,10 +97,8 @@ def stream_daily_outcomes(
     """Daily on-time counts, each day closed 30 days after it ends; late lines set aside in a side table.
 
     A line is late if it arrived when its day was closed, by its own two dates, so files may be
-    read in any order. Late lines are appended to ``late_path``. Counts are kept for every day
-    and stored at ``result_path`` after each micro-batch, with ``closed`` true once any line has
-    arrived after the day's close. The table has one row for each day, and a stop while it is
-    written is repaired by the restart, which repeats that micro-batch.
+    read in any order. Late lines are appended to ``late_path``. Each micro-batch adds the days it
+    touched, as they now stand, to ``result_path``; ``daily_outcomes`` reads that table.
     """
     lines = _daily_lines(feed)
     late = lines.where(F.col("received_at") >= F.col("close_at")).select("outcome_date", "received_at")
@@ -110,12 +109,8 @@ def stream_daily_outcomes(
     on_time = F.count(F.when(F.col("received_at") < F.col("close_at"), 1))
     days = lines.groupBy("outcome_date", "close_at").agg(on_time.alias("outcome_count"), F.max("received_at").alias("last_arrival"))
 
-    def write(batch: DataFrame, _: int) -> None:
-        latest = F.max("last_arrival").over(Window.partitionBy())  # over one row for each day
-        table = batch.select("outcome_date", "outcome_count", (latest >= F.col("close_at")).alias("closed"))
-        table.where("outcome_count > 0").write.mode("overwrite").parquet(result_path)
-
-    return [late_q, _start(days.writeStream.outputMode("complete").foreachBatch(write), f"{checkpoint}/on_time", available_now)]
+    counts = _start(days.drop("close_at").writeStream.outputMode("update").foreachBatch(_add_changes(result_path)), f"{checkpoint}/on_time", available_now)
+    return [late_q, counts]
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -124,9 +119,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if system.exists(place) else spark.createDataFrame([], schema)
 
 
+def daily_outcomes(spark: SparkSession, result_path: str) -> DataFrame:
+    """On-time lines per outcome date; ``closed`` once any line has arrived 30 days after the day's end."""
+    days = latest_state(spark, result_path, "outcome_date date, outcome_count long, last_arrival timestamp_ntz", "outcome_date")
+    latest = F.max("last_arrival").over(Window.partitionBy())  # over one row for each day
+    closed = latest >= F.date_add("outcome_date", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz")
+    return days.select("outcome_date", "outcome_count", closed.alias("closed")).where("outcome_count > 0")
+
+
 def daily_outcomes_snapshot(spark: SparkSession, result_path: str, late_path: str) -> DataFrame:
     """Per outcome date: on-time lines of closed and open days, and late lines (from the side table)."""
-    on_time = _read_or_empty(spark, result_path, "outcome_date date, outcome_count long").select("outcome_date", "outcome_count")
+    on_time = daily_outcomes(spark, result_path).drop("closed")
     late = _read_or_empty(spark, late_path, "outcome_date date, received_at timestamp_ntz")
     late_counts = late.groupBy("outcome_date").agg(F.count(F.lit(1)).alias("late_count"))
     return on_time.join(late_counts, "outcome_date", "full_outer").fillna(0, ["outcome_count", "late_count"])
@@ -212,8 +215,8 @@ def stream_type_counts(feed: DataFrame, result_path: str, checkpoint: str, avail
     """Distinct animals with a real outcome per surviving animal type, kept current.
 
     Per animal the state holds the preference-ordered best row and whether any of
-    its lines is a counted fact; after each micro-batch the per-type counts are
-    recomputed from the complete per-animal table and replace ``result_path``.
+    its lines is a counted fact. Each micro-batch adds the animals it touched to
+    ``result_path``; ``type_counts`` reads the report from there.
     """
     clean = clean_outcomes(feed).where(F.col("animal_id").isNotNull())
     fact = F.lit(True)
@@ -224,34 +227,33 @@ def stream_type_counts(feed: DataFrame, result_path: str, checkpoint: str, avail
         F.min(_survivor_struct()).alias("best"), F.max(counted).alias("counted")
     )
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        animals = batch.where(F.col("counted") == 1).select(F.col("best.animal_type").alias("animal_type"))
-        counts = animals.groupBy("animal_type").agg(F.count("animal_type").alias("animal_count"))
-        counts.write.mode("overwrite").parquet(result_path)
+    animals = per_animal.select("animal_id", F.col("best.animal_type").alias("animal_type"), "counted")
+    return _start(animals.writeStream.outputMode("update").foreachBatch(_add_changes(result_path)), checkpoint, available_now)
 
-    return _start(per_animal.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
+def type_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """Animals with a real outcome per type, as of the last micro-batch."""
+    animals = latest_state(spark, result_path, "animal_id string, animal_type string, counted int")
+    return animals.where("counted = 1").groupBy("animal_type").agg(F.count("animal_type").alias("animal_count"))
 
-def stream_upsert_registry(
-    feed: DataFrame, registry: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Registry merged with every animal seen so far, rewritten after each micro-batch.
 
-    The state store keeps each animal's surviving attributes and latest arrival;
-    the merge with the stored registry is the same one the batch upsert uses.
+def stream_upsert_registry(feed: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the attributes that the registry takes from the feed current as lines arrive.
+
+    The state store keeps each animal's surviving attributes and latest arrival. Each micro-batch
+    adds the animals it touched to ``result_path``; ``streamed_registry`` merges them into a registry.
     """
     clean = clean_outcomes(feed, keep=("received_at",)).where(F.col("animal_id").isNotNull())
     per_animal = clean.groupBy("animal_id").agg(
         F.min(_survivor_struct()).alias("best"), F.max("received_at").alias("updated_at")
     )
+    animals = per_animal.select("animal_id", *[f"best.{c}" for c in ATTRIBUTES], "updated_at")
+    return _start(animals.writeStream.outputMode("update").foreachBatch(_add_changes(result_path)), checkpoint, available_now)
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        seen = batch.select(
-            "animal_id", "best.name", "best.birth_date", "best.animal_type", "best.breed", "best.color", "updated_at"
-        ).select(*REGISTRY_COLUMNS)
-        merge_registry(registry, seen).write.mode("overwrite").parquet(result_path)
 
-    return _start(per_animal.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+def streamed_registry(registry: DataFrame, result_path: str) -> DataFrame:
+    """The registry merged with every animal seen so far, by the same rule as the batch merge."""
+    return merge_registry(registry, latest_state(registry.sparkSession, result_path, TABLE_TYPES["animal_registry"]))
 
 
 # --- alerts ---------------------------------------------------------------------------------

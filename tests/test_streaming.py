@@ -75,7 +75,7 @@ def _daily_counts_case(spark, scratch):
     fs.run_to_end(*fs.stream_daily_outcomes(stream, *paths))
     snap = {r.outcome_date: (r.outcome_count, r.late_count) for r in fs.daily_outcomes_snapshot(spark, *paths[:2]).collect()}
     assert snap == {dt.date(2021, 5, 1): (2, 1), dt.date(2021, 3, 10): (0, 1)}
-    closed = [r.outcome_date for r in spark.read.parquet(paths[0]).where("closed").collect()]
+    closed = [r.outcome_date for r in fs.daily_outcomes(spark, paths[0]).where("closed").collect()]
     assert closed == [dt.date(2021, 5, 1)]  # once a line had arrived after June 1
 
 
@@ -108,7 +108,7 @@ def test_state_jobs_match_batch(spark, scratch):
     counts = os.path.join(scratch, "counts")
     fs.run_to_end(fs.stream_type_counts(stream(), counts, os.path.join(scratch, "c1")))
     batch = reports.animals_by_type(build_warehouse(clean_outcomes(all_rows)))
-    assert sorted(map(tuple, spark.read.parquet(counts).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    assert sorted(map(tuple, fs.type_counts(spark, counts).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
     alerts = os.path.join(scratch, "alerts")
     fs.run_to_end(fs.stream_repeat_alerts(stream(), alerts, os.path.join(scratch, "c2")))
@@ -127,9 +127,9 @@ def test_state_jobs_match_batch(spark, scratch):
         "animal_id string, name string, birth_date date, animal_type string, breed string, color string, updated_at timestamp_ntz",
     )
     merged_path = os.path.join(scratch, "registry")
-    fs.run_to_end(fs.stream_upsert_registry(stream(), reg, merged_path, os.path.join(scratch, "c4")))
+    fs.run_to_end(fs.stream_upsert_registry(stream(), merged_path, os.path.join(scratch, "c4")))
     want = registry_plans.upsert_animal_registry(reg, all_rows)
-    got = spark.read.parquet(merged_path)
+    got = fs.streamed_registry(reg, merged_path)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.where("animal_id = 'A1'").first().name == "Old"  # the registry row is newer
     assert got.where(F.col("animal_id") == "A2").first().name is None  # the feed row wins
