@@ -1,16 +1,23 @@
 """License scan: find known license notices in documents.
 
 MinHash bands over overlapping windows of five-word shingles retrieve the notices a document
-may hold. A notice's own windows are taken at every place, a document's at every eighth, so
-a window inside a whole copy equals one of the notice's and all bands agree; a window of
-which a quarter differs still agrees in one of the four with a probability of 98 %. Notices
-too short for a full window are retrieved by each of their shingles, and those of fewer than
-five words are one shingle of their own length. The shingles that a notice shares with the
-words around are then counted exactly. All of it is DataFrame expressions.
+may hold. A notice's own windows are taken at every place.
+
+* Long notices have windows of 16 shingles, in a document one at every eighth place. A window
+  inside a whole copy equals one of the notice's and all four bands agree; a window of which a
+  quarter differs still agrees in one of them with a probability of 98 %.
+* Shorter notices have the longest window of 8, 4, 2 or 1 shingles that any copy with four fifths
+  of them must hold unchanged. Documents have such windows at every place, so one band always
+  agrees. A notice of fewer than five words is one shingle of its own length, and its least hash.
+
+The shingles that a notice shares with the words around are then counted exactly. All of it
+is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +26,7 @@ from corral.llm.text import PUNCTUATION, bind, words
 SHINGLE = 5
 WINDOW, STEP = 16, 8  # shingles
 BANDS = 4
+SHORT_WINDOWS = (1, 2, 4, 8)  # shingles
 LEAST_SHARED = 0.8
 
 # Notices by which texts and source files state their license.
@@ -90,19 +98,37 @@ def _min_hashes(shingles: Column, band: int, step: int) -> Column:
     )
 
 
-def _notice_keys(notices: DataFrame) -> DataFrame:
-    """Each notice's shingles with the keys that retrieve it and the place each key stands for."""
+def _with_short_windows(texts: DataFrame, sizes: Sequence[int] = SHORT_WINDOWS) -> DataFrame:
+    """Add ``w1``, ``w2``, ...: the least hash of the window that starts at each shingle, from two of half the size."""
+    texts = texts.withColumn("w1", F.transform("shingles", lambda s: F.xxhash64(s, F.lit(0))))
+    for size in sizes[1:]:
+        half = size // 2
+        texts = texts.withColumn(f"w{size}", F.transform(f"w{half}", lambda h, i: F.least(h, F.get(f"w{half}", i + half))))
+    return texts
+
+
+def _notice_keys(notices: DataFrame, least_shared: float) -> DataFrame:
+    """Each notice's shingles with the keys that retrieve it and the place each key stands for.
+
+    ``window`` is the size of the windows behind the keys, 0 for a notice of fewer than five words.
+    """
     hashes, shingles = F.col("words"), _shingles(F.col("words"))
     for n in range(1, SHINGLE):
         shingles = F.when(F.size(hashes) == n, _short_shingles(hashes, n)).otherwise(shingles)
     read = notices.select("license", _word_hashes(F.col("text")).alias("words"))
-    read = read.select("license", F.least(F.size(hashes), F.lit(SHINGLE)).alias("width"), shingles.alias("notice")).where(F.size("notice") > 0)
+    read = read.select("license", F.least(F.size(hashes), F.lit(SHINGLE)).alias("width"), shingles.alias("shingles")).where(F.size("shingles") > 0)
+    size = F.size("shingles")
     at = lambda keys: F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("offset")))
-    long = F.size("notice") >= WINDOW + STEP - 1
-    windows = F.concat(*[at(_min_hashes(F.col("notice"), band, 1)) for band in range(BANDS)])
-    keys = F.when(long, windows).otherwise(at(F.col("notice")))
-    columns = ["license", "notice", "width"]
-    return read.select(*columns, long.alias("long"), F.explode(keys).alias("k")).select(*columns, "long", "k.*")
+    window, keys = F.lit(1), at(F.col("w1"))
+    for w in SHORT_WINDOWS[1:]:
+        fits = F.ceil(size * least_shared) >= w
+        window, keys = F.when(fits, w).otherwise(window), F.when(fits, at(F.slice(f"w{w}", F.lit(1), F.greatest(size - (w - 1), F.lit(0))))).otherwise(keys)
+    long, few_words = size >= WINDOW + STEP - 1, F.col("width") < SHINGLE
+    bands = F.concat(*[at(_min_hashes(F.col("shingles"), band, 1)) for band in range(BANDS)])
+    window = F.when(few_words, 0).when(long, WINDOW).otherwise(window)
+    keys = F.when(few_words, at(F.col("shingles"))).when(long, bands).otherwise(keys)
+    columns = ["license", F.col("shingles").alias("notice"), "width"]
+    return _with_short_windows(read).select(*columns, window.alias("window"), F.explode(keys).alias("k")).select("license", "notice", "width", "window", "k.*")
 
 
 def find_notices(docs: DataFrame, notices: DataFrame, least_shared: float = LEAST_SHARED) -> DataFrame:
@@ -112,23 +138,24 @@ def find_notices(docs: DataFrame, notices: DataFrame, least_shared: float = LEAS
     largest part of a notice's distinct shingles found in one place, ``least_shared`` or more;
     a notice of fewer than five words is found whole or not at all. NULL texts hold none.
     """
-    listed = _notice_keys(notices).collect()
-    known = docs.sparkSession.createDataFrame(listed, "license string, notice array<bigint>, width int, long boolean, key bigint, offset int")
+    listed = _notice_keys(notices, least_shared).distinct().collect()
+    known = docs.sparkSession.createDataFrame(listed, "license string, notice array<bigint>, width int, window int, key bigint, offset int")
     longest = max((len(r.notice) for r in listed), default=0)
-    window_keys, shingle_keys = ({r.key for r in listed if r.width == SHINGLE and r.long == long} for long in (True, False))
+    wanted = {window: sorted({r.key for r in listed if r.window == window}) for window in {r.window for r in listed}}
     shingles = F.col("shingles")
 
-    def hits(keys: Column, wanted: set[int], step: int) -> Column:
+    def hits(keys: Column, window: int, step: int) -> Column:
         def hit(key: Column, i: Column) -> Column:
             first = F.greatest(i * step - 2 * longest, F.lit(0))
             around = F.slice(shingles, first + 1, F.lit(4 * longest))
             return F.struct(key.alias("key"), (i * step - first).alias("at"), around.alias("around"))
 
-        return F.array_compact(F.transform(keys, lambda k, i: F.when(k.isin(list(wanted)), hit(k, i))))
+        return F.array_compact(F.transform(keys, lambda k, i: F.when(k.isin(wanted[window]), hit(k, i))))
 
-    found = [hits(shingles, shingle_keys, 1)] if shingle_keys else []
-    if window_keys:
-        found += [hits(_min_hashes(shingles, band, STEP), window_keys, STEP) for band in range(BANDS)]
+    short = [w for w in SHORT_WINDOWS if w in wanted]
+    found = [hits(F.col(f"w{w}"), w, 1) for w in short]
+    if WINDOW in wanted:
+        found += [hits(_min_hashes(shingles, band, STEP), WINDOW, STEP) for band in range(BANDS)]
     for n in sorted({r.width for r in listed} - {SHINGLE}):
         short_keys = [r.key for r in listed if r.width == n]
         whole = F.filter(_short_shingles(F.col("words"), n), _is_one_of(short_keys))
@@ -136,7 +163,10 @@ def find_notices(docs: DataFrame, notices: DataFrame, least_shared: float = LEAS
     if not found:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("shared")).limit(0)
     read = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
-    places = read.select("doc_id", "words", _shingles(F.col("words")).alias("shingles")).select("doc_id", F.explode(F.concat(*found)).alias("hit"))
+    read = read.select("doc_id", "words", _shingles(F.col("words")).alias("shingles"))
+    if short:
+        read = _with_short_windows(read, [w for w in SHORT_WINDOWS if w <= max(short)])
+    places = read.select("doc_id", F.explode(F.concat(*found)).alias("hit"))
     # A copy may have a few words more than the notice.
     size = F.size("notice")
     first = F.greatest(F.col("at") - F.col("offset") - F.floor(size / 4).cast("int"), F.lit(0))
