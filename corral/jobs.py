@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corral.plans import activity, approximate, cube, deliveries, drift, feed_quality, linkage, models, registry, reports, specimens, stays
+from corral.plans import activity, approximate, cube, deliveries, drift, feed_quality, forecast, linkage, models, registry, reports, specimens, stays
 from corral.plans import cleaning, incremental, refresh, warehouse, withdrawal
 from corral.session import checkpoint_root, scratch_path
 from corral.sources import delimited, feed as feed_source, tables
@@ -324,6 +324,11 @@ def stay_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.stay_survival(_stays(spark, data_dir))
 
 
+def forecast_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly intakes per animal type: forecasts for a past year beside its counts, and for the year to come."""
+    return forecast.forecast_intakes(_table(spark, data_dir, "intake_feed"))
+
+
 # --- feed checks ------------------------------------------------------------------------------
 
 def audit_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
