@@ -34,6 +34,10 @@ FIRST_SEEN = "animal_id string, first_received_at timestamp_ntz, first_batch_id
 # Days after the end of an outcome date until its daily count is closed.
 CLOSE_AFTER_DAYS = 30
 
+# Animals are dealt to this many groups, each with one state, since a call for every animal would
+# take longer than all else. A stream keeps the number it was started with.
+ALERT_GROUPS = 1 << 14
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Ask the file system that holds the path, which need not be a local one."""
@@ -267,8 +271,9 @@ def stream_repeat_alerts(feed: DataFrame, alerts_path: str, checkpoint: str, ava
     lines = clean.where(counting).select("animal_id", "received_at")
     # An animal with many lines, such as the placeholder id, sends two of each batch to its state.
     lines = lines.mapInPandas(state_functions.first_two_per_animal, "animal_id string, received_at timestamp_ntz")
-    alerts = lines.groupBy("animal_id").applyInPandasWithState(
-        state_functions.second_counting_line, "animal_id string, alert_received_at timestamp_ntz", "seen long",
+    lines = lines.withColumn("animals", F.pmod(F.xxhash64("animal_id"), F.lit(ALERT_GROUPS)))
+    alerts = lines.groupBy("animals").applyInPandasWithState(
+        state_functions.second_counting_lines, "animal_id string, alert_received_at timestamp_ntz", "seen string",
         "append", GroupStateTimeout.NoTimeout,
     )
     return _start(alerts.writeStream.format("parquet").option("path", alerts_path).outputMode("append"), checkpoint, available_now)

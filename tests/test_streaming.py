@@ -176,3 +176,15 @@ def test_alerts_are_raised_once_across_restarts(spark, scratch):
     second = run()
     assert [a for a, _ in second] == ["A1", "A7"]
     assert dict(second)["A1"] == rows[1][13] + dt.timedelta(days=3)
+
+
+def test_alerts_keep_one_state_for_many_animals(spark, scratch, monkeypatch):
+    monkeypatch.setattr(fs, "ALERT_GROUPS", 4)
+    rows = [(f"B{i}", *edge_rows()[0][1:]) for i in range(60)]  # ids made up for the test
+    landing = os.path.join(scratch, "landing")
+    land(spark, landing, rows + rows[:7], "f1")
+    stream = fs.read_feed_stream(spark, landing + "/*", schema=spark.createDataFrame([], FEED_SCHEMA).schema)
+    query = fs.stream_repeat_alerts(stream, os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt"))
+    fs.run_to_end(query)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 4
+    assert {r.animal_id for r in spark.read.parquet(os.path.join(scratch, "alerts")).collect()} == {f"B{i}" for i in range(7)}
