@@ -12,6 +12,7 @@ from corral.plans.warehouse import WAREHOUSE_SQL_CTES, Warehouse
 from corral.session import cut_lineage
 
 CUBE: tuple[str, ...] = ("outcome_year", "animal_type", "outcome_type")
+ANIMALS_PER_TASK = 1 << 17  # four bitmaps for each cell
 MEASURES: tuple[str, ...] = ("legs", "mass_g", "body_temp_c", "lifespan_years", "constant", "lone")
 
 
@@ -27,17 +28,26 @@ def outcome_cube(wh: Warehouse) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n")),
         "cube-animals",
     )
-    numbers = number_rows(cut_lineage(per_animal.select("animal_id").distinct(), "cube-ids"), "number", ["animal_id"])
+    ids = cut_lineage(per_animal.select("animal_id").distinct(), "cube-ids")
+    numbers = number_rows(ids, "number", ["animal_id"])
+    # All bitmaps of a bucket are made and merged in one task. They are mostly zeros, whose compressed
+    # size says little of the memory they take, so the number of tasks follows that of the animals.
+    tasks = ids.count() // ANIMALS_PER_TASK + 1
     cells = (
         per_animal.join(numbers, "animal_id")
-        .groupBy(*CUBE, F.bitmap_bucket_number("number").alias("bucket"))
-        .agg(F.sum("n").alias("n"), F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("animals"))
+        .select(*CUBE, "n", F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("place"))
+        .repartition(tasks, "bucket")
+        .groupBy("bucket", *CUBE)
+        .agg(F.sum("n").alias("n"), F.bitmap_construct_agg("place").alias("animals"))
     )
     subtotals = [columns for size in range(len(CUBE) + 1) for columns in combinations(CUBE, size)]
-    merged = cells.groupingSets([[*map(F.col, columns), F.col("bucket")] for columns in subtotals], *CUBE, "bucket").agg(
-        F.sum("n").alias("n"), F.bitmap_count(F.bitmap_or_agg("animals")).alias("animals")
+    kept = [F.struct(*[(F.col(c) if c in columns else F.lit(None)).alias(c) for c in CUBE]) for columns in subtotals]
+    merged = (
+        cells.select("bucket", "n", "animals", F.explode(F.array(*kept)).alias("cell"))
+        .groupBy("bucket", "cell")
+        .agg(F.sum("n").alias("n"), F.bitmap_count(F.bitmap_or_agg("animals")).alias("animals"))
     )
-    return merged.groupBy(*CUBE).agg(F.sum("n").alias("outcome_count"), F.sum("animals").alias("animal_count"))
+    return merged.groupBy("cell").agg(F.sum("n").alias("outcome_count"), F.sum("animals").alias("animal_count")).select("cell.*", "outcome_count", "animal_count")
 
 
 def measure_correlations(measures: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 from corral import jobs
+from corral.plans import cube
 
 
 def plan_text(df):
@@ -61,3 +62,10 @@ def test_per_animal_aggregations_reduce_before_the_shuffle(spark, data_root):
         # rows reach the first exchange on animal_id already reduced: through an aggregate or a group limit
         below = " ".join(lines[exchanges[0] + 1: exchanges[0] + 3])
         assert "Aggregate" in below or "WindowGroupLimit" in below, (job.__name__, below)
+
+
+def test_bitmaps_are_merged_where_they_are_made(spark, data_root, monkeypatch):
+    monkeypatch.setattr(cube, "ANIMALS_PER_TASK", 100)
+    text = plan_text(jobs.outcome_cube(spark, os.path.join(data_root, "sf0.001")))
+    assert "hashpartitioning(bucket" in text and "REPARTITION_BY_NUM" in text
+    assert "hashpartitioning(bucket#" in text.split("bitmap_construct_agg")[-1] and ", cell#" not in text.split("hashpartitioning(bucket")[1].split(")")[0]
