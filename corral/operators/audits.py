@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,16 +48,17 @@ PROFILE: tuple[str, ...] = ("row_count", "null_count", "distinct_count")
 def profile_columns(df: DataFrame) -> DataFrame:
     """Rows, NULLs and exact distinct values of every column, listed also for a table without rows.
 
-    Columns are unpivoted to (column, value) and reduced per distinct pair on the
-    map side, so the distinct counts cost one shuffle for all columns together.
+    Each column is counted on its own, so a task holds the distinct values of one column at a
+    time, and stored tables are read one column at a time too.
     """
-    names = df.columns
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in names])
-    values = as_text.unpivot([], names, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    profile = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-    )
-    listed = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
-    return listed.join(profile, "column_name", "left").select("column_name", *PROFILE).fillna(0, list(PROFILE))
+
+    def profile(column: str) -> DataFrame:
+        values = df.select(F.col(column).cast("string").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+        return values.agg(
+            total("n").alias("row_count"),
+            total(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        ).select(F.lit(column).alias("column_name"), *PROFILE)
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))

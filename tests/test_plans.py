@@ -69,3 +69,8 @@ def test_bitmaps_are_merged_where_they_are_made(spark, data_root, monkeypatch):
     text = plan_text(jobs.outcome_cube(spark, os.path.join(data_root, "sf0.001")))
     assert "hashpartitioning(bucket" in text and "REPARTITION_BY_NUM" in text
     assert "hashpartitioning(bucket#" in text.split("bitmap_construct_agg")[-1] and ", cell#" not in text.split("hashpartitioning(bucket")[1].split(")")[0]
+
+
+def test_profile_counts_one_column_at_a_time(spark, data_root):
+    text = plan_text(jobs.column_null_profile(spark, os.path.join(data_root, "sf0.001")))
+    assert "Expand" not in text and "ReadSchema: struct<breed:string>" in text
