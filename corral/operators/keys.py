@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corral.session import cut_lineage
@@ -34,3 +34,12 @@ def number_rows(df: DataFrame, name: str, order_by: Sequence[str], partitions: i
     place = F.col("_place") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     # One row for each partition, a number that the session's settings bound.
     return stored.join(F.broadcast(before), "_part").select((F.col("_before") + place + 1).alias(name), *df.columns)
+
+
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for the values of several columns, to group equal rows without moving them.
+
+    NULL does not change a hash, so where the NULLs are is hashed as well.
+    """
+    values = [F.col(c) for c in columns]
+    return F.struct(*[F.xxhash64(F.lit(i), *values, *[v.isNull() for v in values]).alias(f"h{i}") for i in range(2)])

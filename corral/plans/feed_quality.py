@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corral.functions.dates import parse_written_date
 from corral.functions.tokens import null_tokens
 from corral.operators.audits import foreign_key_violations, null_counts, primary_key_violations, profile_columns
+from corral.operators.keys import row_fingerprint
 from corral.plans.cleaning import (
     CLEAN_ROWS_SQL_CTES,
     clean_outcomes,
@@ -187,7 +188,7 @@ def feed_batch_quality(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     file or an event holding many lines never meets in one task.
     """
     checked = feed_problems(feed).select(
-        "batch_id", *FEED_COLUMNS, "received_at",
+        "batch_id", row_fingerprint(FEED_COLUMNS).alias("event"), "received_at",
         (F.size("problems") > 0).cast("long").alias("quarantined"),
         F.datediff(F.to_date("received_at"), parse_written_date(null_tokens("date_time"))).alias("delay"),
     )
@@ -196,11 +197,11 @@ def feed_batch_quality(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
         F.sum("quarantined").alias("quarantined_lines"),
         F.sum((F.col("delay") > late_after_days).cast("long")).alias("late_lines"),
     )
-    per_event_file = checked.groupBy(*FEED_COLUMNS, "batch_id").agg(
+    per_event_file = checked.groupBy("event", "batch_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_here")
     )
     # One row per (event, file): the window over an event spans only the files that hold it.
-    first = Window.partitionBy(*FEED_COLUMNS)
+    first = Window.partitionBy("event")
     ranked = per_event_file.withColumn(
         "is_first_file",
         F.struct("first_here", "batch_id") == F.min(F.struct("first_here", "batch_id")).over(first),

@@ -74,3 +74,8 @@ def test_bitmaps_are_merged_where_they_are_made(spark, data_root, monkeypatch):
 def test_profile_counts_one_column_at_a_time(spark, data_root):
     text = plan_text(jobs.column_null_profile(spark, os.path.join(data_root, "sf0.001")))
     assert "Expand" not in text and "ReadSchema: struct<breed:string>" in text
+
+
+def test_events_are_grouped_by_fingerprint(spark, data_root):
+    text = plan_text(jobs.feed_batch_quality(spark, os.path.join(data_root, "sf0.001")))
+    assert "hashpartitioning(event" in text and "hashpartitioning(animal_id" not in text
