@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corral.operators.keys import row_fingerprint
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.feed_quality import RECONCILE_FEED_BATCHES_SQL
 from corral.plans.refresh import SURROGATE_KEYS, write_reports
@@ -67,9 +68,10 @@ def _changes(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """Row counts of two states of a table and of their differences, repeated rows counted, own keys ignored."""
     values = [c for c in before.columns if c != SURROGATE_KEYS.get(table)]
     count = lambda old, new: [F.lit(old).cast("long").alias("old"), F.lit(new).cast("long").alias("new")]
-    both = before.select(*values, *count(1, 0)).unionAll(after.select(*values, *count(0, 1)))
+    row = row_fingerprint(values).alias("row")
+    both = before.select(row, *count(1, 0)).unionAll(after.select(row, *count(0, 1)))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0))
-    return both.groupBy(*values).agg(F.sum("old").alias("old"), F.sum("new").alias("new")).agg(
+    return both.groupBy("row").agg(F.sum("old").alias("old"), F.sum("new").alias("new")).agg(
         total("old").alias("rows_before"),
         total("new").alias("rows_after"),
         total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("rows_removed"),
