@@ -38,7 +38,7 @@ from corral.plans.warehouse import (
     natural_keys,
     number_keys,
 )
-from corral.session import cut_lineage, file_system, intermediate_tables, table_path
+from corral.session import cut_lineage, file_system, intermediate_tables, run_together, table_path
 from corral.sources.schemas import TABLE_TYPES
 
 LOG = "loaded_batches"
@@ -114,8 +114,21 @@ def _load_new_batches(feed: DataFrame, location: str) -> int:
     if new_ids.isEmpty():
         return 0
     run, attempt = last + 1, uuid.uuid4().hex
-    fresh = cut_lineage(clean_outcomes(feed.join(new_ids, "batch_id", "left_semi")))
-    _write_attempt(fresh, location, "outcomes", attempt)
+    _write_attempt(clean_outcomes(feed.join(new_ids, "batch_id", "left_semi")), location, "outcomes", attempt)
+    fresh = spark.read.schema(TABLE_SCHEMAS["outcomes"]).parquet(f"{table_path(location, 'outcomes')}/attempt={attempt}")
+
+    # The animals depend on no key, so they are written while the dimensions and facts are.
+    run_together([lambda: _write_animals(fresh, location, last, attempt), lambda: _write_keyed(fresh, location, attempt)])
+
+    # Commit: recording the batch ids makes everything written for this run visible. They go into
+    # one file, which appears as a whole, so that a stop never commits only some of them.
+    _write_attempt(new_ids.withColumn("run", F.lit(run)).coalesce(1), location, LOG, attempt)
+    return run
+
+
+def _write_keyed(fresh: DataFrame, location: str, attempt: str) -> None:
+    """Add the dimension rows that the fresh outcomes need, and their facts."""
+    spark = fresh.sparkSession
 
     existing = {name: _committed(spark, location, name) for name in DIMENSION_KEYS}
     dims = {}
@@ -123,9 +136,20 @@ def _load_new_batches(feed: DataFrame, location: str) -> int:
         _write_attempt(added, location, name, attempt)
         dims[name] = existing[name].unionByName(added)
 
+    new_facts = fact_rows(fresh, dims)
+    existing_facts = _committed(spark, location, "fct_outcome")
+    start = existing_facts.agg(F.coalesce(F.max("outcome_id"), F.lit(0))).first()[0] if existing_facts is not None else 0
+    numbered = number_rows(new_facts, "outcome_id", FACT_ORDER).withColumn(
+        "outcome_id", F.col("outcome_id") + F.lit(start)
+    )
+    _write_attempt(numbered, location, "fct_outcome", attempt)
+
+
+def _write_animals(fresh: DataFrame, location: str, last: int, attempt: str) -> None:
+    """Write all animals anew: the survivors of the last run and of the fresh outcomes."""
     previous = None
     if last:
-        previous = _committed(spark, location, "dim_animal", last)
+        previous = _committed(fresh.sparkSession, location, "dim_animal", last)
     candidates = fresh.where(F.col("animal_id").isNotNull()).select(*ANIMAL_COLUMNS, "outcome_date")
     if previous is not None:
         candidates = candidates.unionByName(
@@ -134,19 +158,6 @@ def _load_new_batches(feed: DataFrame, location: str) -> int:
     survivors = first_per_key(candidates, ["animal_id"], SURVIVOR_PREFS, ANIMAL_COLUMNS[1:] + ["outcome_date"])
     _write_attempt(survivors.withColumnRenamed("outcome_date", "survivor_outcome_date"), location, "dim_animal", attempt)
 
-    new_facts = fact_rows(fresh, dims)
-    existing_facts = _committed(spark, location, "fct_outcome")
-    start = existing_facts.agg(F.coalesce(F.max("outcome_id"), F.lit(0))).first()[0] if existing_facts is not None else 0
-    numbered = number_rows(new_facts, "outcome_id", FACT_ORDER).withColumn(
-        "outcome_id", F.col("outcome_id") + F.lit(start)
-    )
-    _write_attempt(numbered, location, "fct_outcome", attempt)
-
-    # Commit: recording the batch ids makes everything written for this run visible. They go into
-    # one file, which appears as a whole, so that a stop never commits only some of them.
-    _write_attempt(new_ids.withColumn("run", F.lit(run)).coalesce(1), location, LOG, attempt)
-    return run
-
 
 def incremental_table_counts(spark: SparkSession, location: str) -> DataFrame:
     wh = read_incremental_warehouse(spark, location)

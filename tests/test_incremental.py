@@ -3,6 +3,7 @@ import pytest
 from corral.plans import incremental
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import build_warehouse
+from corral.session import cut_lineage
 from tests.edge_feed import FEED_SCHEMA, edge_rows
 
 
@@ -78,3 +79,10 @@ def test_stopped_run_leaves_no_facts_when_the_next_one_has_none(spark, scratch,
     incremental.load_new_batches(feed.where("batch_id > 1"), scratch)
     facts = build_warehouse(clean_outcomes(feed.where("batch_id > 1"))).fct_outcome.count()
     assert incremental.read_incremental_warehouse(spark, scratch).fct_outcome.count() == facts
+
+
+def test_outcomes_are_written_once(spark, scratch, monkeypatch):
+    stored = []
+    monkeypatch.setattr(incremental, "cut_lineage", lambda df, *name: stored.append(df.columns) or cut_lineage(df, *name))
+    incremental.load_new_batches(feed_in_batches(spark), scratch)
+    assert stored and not any("breed" in columns for columns in stored)
