@@ -31,6 +31,7 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "lineSep": "\n",
 }
+ROWS_PER_FILE = 500_000
 # On read, an unquoted empty field must become NULL and a quoted one ``""`` the empty
 # string. The parser hands unquoted empties over as ``nullValue`` and quoted ones as
 # ``emptyValue``, so ``nullValue`` is set to a character that never occurs in text.
@@ -86,9 +87,12 @@ def _first_lines(spark: SparkSession, location: str) -> Iterator[tuple[str, str]
         reader.close()
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with part files holding ``df`` (no row index)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the folder at ``path`` with part files holding ``df`` (no row index).
+
+    A file that may hold quoted line breaks is read by one task, so none gets more than ``rows_per_file`` rows.
+    """
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True) -> DataFrame:

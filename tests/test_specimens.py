@@ -62,3 +62,10 @@ def test_csv_keeps_nulls_quotes_and_padding(spark, scratch):
     write_csv(df, scratch + "/t")
     back = read_csv(spark, scratch + "/t", schema=df.schema)
     assert back.collect() == df.collect()
+
+
+def test_delimited_files_are_bounded(spark, scratch):
+    write_csv(spark.range(10).coalesce(1), scratch + "/t", rows_per_file=4)
+    rows = read_csv(spark, scratch + "/t", "id long").select("id", "_metadata.file_name")
+    assert sorted(r["count"] for r in rows.groupBy("file_name").count().collect()) == [2, 4, 4]
+    assert sorted(r.id for r in rows.collect()) == list(range(10))
