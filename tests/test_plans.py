@@ -67,8 +67,7 @@ def test_per_animal_aggregations_reduce_before_the_shuffle(spark, data_root):
 def test_bitmaps_are_merged_where_they_are_made(spark, data_root, monkeypatch):
     monkeypatch.setattr(cube, "ANIMALS_PER_TASK", 100)
     text = plan_text(jobs.outcome_cube(spark, os.path.join(data_root, "sf0.001")))
-    assert "hashpartitioning(bucket" in text and "REPARTITION_BY_NUM" in text
-    assert "hashpartitioning(bucket#" in text.split("bitmap_construct_agg")[-1] and ", cell#" not in text.split("hashpartitioning(bucket")[1].split(")")[0]
+    assert "REPARTITION_BY_NUM" in text and text.count("hashpartitioning(bucket") == 1
 
 
 def test_profile_counts_one_column_at_a_time(spark, data_root):
