@@ -1,7 +1,7 @@
 """Line dedup: remove lines that repeat others, exactly or within a few edits.
 
-Copies are found by fingerprint. For the rest, each line is cut into one segment more than the
-edits allowed, so that of two near lines at least one segment of the shorter one is whole in the
+Copies are found by fingerprint. For the rest, each line has one segment more than the edits
+allowed, so that of two near lines at least one segment of the shorter one is whole in the
 longer one. Lengths fall into classes, each with its own segments. A line looks up the segments
 of its own and the next lower class, at the few places to which edits may have moved them. What
 is found with nearly the same length and letters is verified by a banded bit-parallel edit
@@ -34,6 +34,7 @@ _WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 _KEYS_PIECE, _SEGMENTS_PIECE = 1 << 18, 1 << 20  # bytes of text worked on at a time
 _REMEMBERED = 1 << 20  # lines that a task does not index again
 _FIRST_BLOCK = 50  # lines, about
+_TOGETHER = 5_000  # entries of one segment that a task compares with others; more are spread
 
 
 def within_edits(a: str | bytes, b: str | bytes, most: int) -> bool:
@@ -89,16 +90,16 @@ class _Lines:
         self._stretches = Stretches(_BYTES[data])
         self.keys = self.fingerprints(self.first, self.size)
 
-    def letters(self, rows: np.ndarray) -> np.ndarray:
+    def letters(self) -> np.ndarray:
         """For each line, how often its characters occur, in 32 groups by their first byte and modulo 4.
 
         Each count takes two bits, coded so that counts one apart differ in one bit. So an edit
         changes two bits at most.
         """
-        size = self.size[rows]
-        place = np.repeat(self.first[rows] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        groups = (self._data[self._chars[:-1]] & 31)[place] + np.repeat(np.arange(len(rows)) * 32, size)
-        counts = np.bincount(groups, minlength=32 * len(rows)).reshape(-1, 32) % 4
+        size = self.size
+        place = np.repeat(self.first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        groups = (self._data[self._chars[:-1]] & 31)[place] + np.repeat(np.arange(len(size)) * 32, size)
+        counts = np.bincount(groups, minlength=32 * len(size)).reshape(-1, 32) % 4
         return np.bitwise_or.reduce((counts ^ counts >> 1) << np.arange(0, 64, 2), axis=1)
 
     def fingerprints(self, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -132,9 +133,11 @@ def edits_allowed(size: int, least: int = LEAST_CHARS, most: int = MOST_EDITS) -
 def _segments(least: int, most: int):
     """Index entries of each distinct line: segments of its own class, and where those of a shorter near line may be.
 
-    Let part i, counted from 0, be the first one before which there are no more edits than
-    parts. It is whole then, and there are exactly i edits before it and at most edits - i after
-    it. So it has moved by i places at most, and to the left by no more than edits - i.
+    Half of the segments are counted from the line's start, the others from its end. Edits are
+    fewer than segments, so on one side they are too. There, let segment i, counted from 0, be the
+    first one up to whose end there are no more than i edits. It is whole then, and there are
+    exactly i edits before it and at most edits - i after it. So it has moved away from its side by i
+    places at most, and towards it by no more than edits - i.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,36 +148,45 @@ def _segments(least: int, most: int):
             distinct = distinct[[key not in seen for key in lines.keys[distinct].tolist()]]
             seen = set() if len(seen) > _REMEMBERED else seen
             seen.update(lines.keys[distinct].tolist())
-            letters = lines.letters(distinct)
             size = lines.size[distinct]
             found = []
             for low, high, edits in classes(least, most, int(size.max(initial=0))):
                 chosen = np.flatnonzero((size >= low) & (size <= high + edits))
                 width = low // (edits + 1)
                 for part in range(edits + 1):
-                    for moved in range(-min(part, edits - part), part + 1):
-                        begin = part * width + moved
-                        holding = chosen[size[chosen] >= begin + width]
+                    from_end = part % 2
+                    i = part // 2
+                    for moved in range(-min(i, edits - i), i + 1):
+                        away = i * width + moved
+                        holding = chosen[size[chosen] >= away + width]
+                        begin = size[holding] - away - width if from_end else away
                         grams = lines.fingerprints(lines.first[distinct[holding]] + begin, width)
                         indexed = (size[holding] <= high) & (moved == 0)
                         found.append((mix(grams ^ np.uint64(low * 64 + part)), holding, indexed))
             if found:
                 gram, row, indexed = map(np.concatenate, zip(*found))
-                columns = [gram.view(np.int64), lines.keys[distinct[row]].view(np.int64), size[row].astype(np.int32), letters[row], indexed]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "line_key", "size", "letters", "indexed"])
+                columns = [gram.view(np.int64), lines.keys[distinct[row]].view(np.int64), indexed]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "line_key", "indexed"])
 
     return run
 
 
+_PICKED = "line_key long, line string, size int, letters long"
+
+
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, lines = [], []
+    """The wanted lines of each text, with what can be compared before their characters are."""
+    for batch in (piece for b in batches for piece in pieces(b, most=_SEGMENTS_PIECE)):
+        keys, picked = [], []
         for text, wanted in zip(batch["text"], batch["wanted"]):
             split = text.as_py().split("\n")
             for w in wanted.as_py():
                 keys.append(w["line_key"])
-                lines.append(split[w["number"]])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.string())], names=["line_key", "line"])
+                picked.append(split[w["number"]])
+        texts = pa.array(picked, pa.string())
+        lines = _Lines(texts)  # each of them has a word, so none is left out
+        columns = [pa.array(keys, pa.int64()), texts, *map(pa.array, (lines.size.astype(np.int32), lines.letters()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["line_key", "line", "size", "letters"])
 
 
 def _near(least: int, most: int):
@@ -202,25 +214,29 @@ def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> Da
     a block is settled, all that is near to its lines is gone, so in a family of near lines few
     are left to meet the next, larger block. The result is that of settling line by line.
     """
-    entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, size int, letters long, indexed boolean")
+    entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, indexed boolean")
     same = Window.partitionBy("gram")
     entries = entries.select(
-        "gram", F.struct("line_key", "size", "letters", "indexed").alias("own"),
+        "*", F.ceil(F.count(F.lit(1)).over(same) / _TOGETHER).cast("int").alias("slots"),
         (F.min("line_key").over(same) != F.max("line_key").over(same)).alias("shared"),
     )
     segments = cut_lineage(entries.where("shared").drop("shared").distinct(), "shared-segments")
 
     # The texts of all lines in question.
-    wanted = first.join(segments.select("own.line_key").distinct(), "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))
-    lines = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(_pick_lines, "line_key long, line string")
+    wanted = first.join(segments.select("line_key").distinct(), "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))
+    lines = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(_pick_lines, _PICKED)
     lines = cut_lineage(lines, "lines-in-question")
     side = lambda of: lines.select(F.col("line_key").alias(of), F.col("line").alias(f"line_{of}"))
 
+    own = F.struct("line_key", "indexed", "size", "letters").alias("own")
+    segments = segments.join(lines.drop("line"), "line_key").select("gram", "slots", own)
     share, all_gone = min(1.0, _FIRST_BLOCK / max(1, lines.count())), []
     while True:
         in_block = F.col("own.line_key") < int((share - 0.5) * 2**64) if share < 1 else F.lit(True)  # keys are spread evenly
-        block = segments.where(in_block).select("gram", F.col("own").alias("other"))
-        pairs = segments.join(block, "gram").where(_may_be_near(least, most)).select(F.col("own.line_key").alias("a"), F.col("other.line_key").alias("b"))
+        # A segment with many entries has its lines dealt over slots, each of which meets the whole block.
+        dealt = segments.withColumn("slot", F.pmod("own.line_key", "slots").cast("int"))
+        block = segments.where(in_block).select("gram", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"), F.col("own").alias("other"))
+        pairs = dealt.join(block, ["gram", "slot"]).where(_may_be_near(least, most)).select(F.col("own.line_key").alias("a"), F.col("other.line_key").alias("b"))
         pairs = cut_lineage(pairs.distinct(), "line-pairs")
         near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_near(least, most), "a long, b long")
         gone = _without_kept(cut_lineage(near, "near-lines"))

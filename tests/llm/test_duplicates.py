@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from corral.llm.lines import edits_allowed, remove_repeated_lines, within_edits
+from corral.llm.lines import _segments, edits_allowed, remove_repeated_lines, within_edits
 from corral.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 from corral.llm.passages import levels, remove_repeated_passages
 from corral.session import cut_lineage
@@ -153,6 +153,23 @@ def test_templated_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sizes["line-pairs"] < 40 * 4000
 
 
+def test_lines_are_looked_up_at_few_places(spark):
+    docs = spark.createDataFrame([("abcdefghij" * size,) for size in (3, 5, 9)], "text string")
+    entries = docs.mapInArrow(_segments(20, 3), "gram long, line_key long, indexed boolean")
+    assert sorted(r["count"] for r in entries.groupBy("line_key").count().collect()) == [2, 5, 8]
+
+
+def test_a_segment_of_many_lines_is_spread(spark, monkeypatch):
+    from corral.llm import lines as module
+
+    rng = random.Random(5)
+    lines = [f"every line begins with these very words, number {rng.randrange(10**6):06d}" for _ in range(300)]
+    lines = list(dict.fromkeys(lines))
+    together = _kept_lines(spark, lines)
+    monkeypatch.setattr(module, "_TOGETHER", 20)
+    assert len(together) < len(lines) and _kept_lines(spark, lines) == together
+
+
 def test_empty_tables(spark):
     none = frame(spark).limit(0)
     assert remove_repeated_passages(none).count() == remove_repeated_lines(none).count() == 0
