@@ -11,6 +11,7 @@ from corral.plans import reports
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.refresh import AuditFailure, audit_star, load_warehouse_from_files, refresh_warehouse, table_counts
 from corral.plans.warehouse import build_warehouse, natural_keys, query, read_warehouse
+from corral.sources.delimited import read_csv_by_header
 from corral.sources.feed import FILE_HEADERS
 from corral.sources.schemas import declared_types
 from corral.sources.versions import VersionedTables
@@ -199,3 +200,24 @@ def test_refresh_leaves_no_intermediate_tables(spark, scratch):
     refresh_warehouse(edge_feed(spark), scratch)
     after = set(os.listdir(root)) if os.path.isdir(root) else set()
     assert after == before
+
+
+def test_files_with_other_column_orders_are_read_in_one_scan(spark, scratch):
+    os.makedirs(f"{scratch}/files/later files")
+    texts = {"a.csv": 'x,"say ""y"""\n1,2\n', "later files/b.csv": 'say "y",x\n4,3\n', "c.csv": 'x,"say ""y"""\n5,\n'}
+    for name, text in texts.items():
+        with open(f"{scratch}/files/{name}", "w") as file:
+            file.write(text)
+    columns = {"x": "x", 'say "y"': "y"}
+    rows = read_csv_by_header(spark, f"{scratch}/files", columns)
+    assert sorted(map(tuple, rows.collect()), key=str) == [("1", "2"), ("3", "4"), ("5", None)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [c0") == 1
+
+    with open(f"{scratch}/files/later files/wide.csv", "w") as file:
+        file.write('z,x,"say ""y"""\n0,6,7\n')
+    assert read_csv_by_header(spark, f"{scratch}/files", columns).where("x = '6' AND y = '7' OR x = '3' AND y = '4'").count() == 2
+    for text in ("", "x,z\n1,2\n"):
+        with open(f"{scratch}/files/later files/wrong.csv", "w") as file:
+            file.write(text)
+        with pytest.raises(ValueError, match='later files/wrong.csv lacks required column.*say "y"'):
+            read_csv_by_header(spark, f"{scratch}/files", columns)
