@@ -31,6 +31,7 @@ LEAST_CHARS = 20
 MOST_EDITS = 3
 # Bytes of words; a line without any, such as a lone bracket or a rule, is layout and stays.
 _WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
+_INDEXED = np.uint64(1)  # the last bit of a line's key is free to mark its index entries
 _KEYS_PIECE, _SEGMENTS_PIECE = 1 << 18, 1 << 20  # bytes of text worked on at a time
 _REMEMBERED = 1 << 20  # lines that a task does not index again
 _FIRST_BLOCK = 50  # lines, about
@@ -88,7 +89,7 @@ class _Lines:
         self.text = np.searchsorted(ends, start[wanted], "right") - 1
         self.number = (np.searchsorted(breaks, start[wanted]) - np.searchsorted(breaks, ends[self.text])).astype(np.int32)
         self._stretches = Stretches(_BYTES[data])
-        self.keys = self.fingerprints(self.first, self.size)
+        self.keys = self.fingerprints(self.first, self.size) & ~_INDEXED
 
     def letters(self) -> np.ndarray:
         """For each line, how often its characters occur, in 32 groups by their first byte and modulo 4.
@@ -215,12 +216,17 @@ def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> Da
     are left to meet the next, larger block. The result is that of settling line by line.
     """
     entries = docs.select("text").mapInArrow(_segments(least, most), "gram long, line_key long, indexed boolean")
-    same = Window.partitionBy("gram")
-    entries = entries.select(
-        "*", F.ceil(F.count(F.lit(1)).over(same) / _TOGETHER).cast("int").alias("slots"),
-        (F.min("line_key").over(same) != F.max("line_key").over(same)).alias("shared"),
+    # There are many more entries than shared ones, so what is shuffled of each is two numbers.
+    entries = entries.select("gram", F.col("line_key").bitwiseOR(F.col("indexed").cast("long")).alias("entry"))
+    line_key, same = lambda entry: F.col(entry).bitwiseAND(F.lit(~int(_INDEXED))), Window.partitionBy("gram")
+    entries = entries.select("*", *[of("entry").over(same).alias(of.__name__) for of in (F.count, F.min, F.max)])
+    segments = entries.where(line_key("min") != line_key("max")).select(
+        "gram",
+        line_key("entry").alias("line_key"),
+        (line_key("entry") != F.col("entry")).alias("indexed"),
+        F.ceil(F.col("count") / _TOGETHER).cast("int").alias("slots"),
     )
-    segments = cut_lineage(entries.where("shared").drop("shared").distinct(), "shared-segments")
+    segments = cut_lineage(segments.distinct(), "shared-segments")
 
     # The texts of all lines in question.
     wanted = first.join(segments.select("line_key").distinct(), "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))

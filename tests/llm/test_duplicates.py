@@ -1,6 +1,7 @@
 """Duplicate passages, lines and documents against plain comparisons of every pair."""
 
 import random
+import re
 from collections import Counter
 
 from corral.llm.lines import _segments, edits_allowed, remove_repeated_lines, within_edits
@@ -159,6 +160,22 @@ def test_lines_are_looked_up_at_few_places(spark):
     assert sorted(r["count"] for r in entries.groupBy("line_key").count().collect()) == [2, 5, 8]
 
 
+def test_index_entries_are_shuffled_as_two_numbers(spark, monkeypatch):
+    from corral.llm import lines as module
+
+    plans = {}
+
+    def explained(df, purpose="stage"):
+        plans[purpose] = df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+        return cut_lineage(df, purpose)
+
+    monkeypatch.setattr(module, "cut_lineage", explained)
+    _kept_lines(spark, ["a line that is long enough to be compared"])
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]: \[gram#\w+, entry#", plans["shared-segments"]) == ["2"]
+
+
 def test_a_segment_of_many_lines_is_spread(spark, monkeypatch):
     from corral.llm import lines as module
 
