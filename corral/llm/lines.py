@@ -5,7 +5,8 @@ allowed, so that of two near lines at least one segment of the shorter one is wh
 longer one. Lengths fall into classes, each with its own segments. A line looks up the segments
 of its own and the next lower class, at the few places to which edits may have moved them. What
 is found with nearly the same length and letters is verified by a banded bit-parallel edit
-distance.
+distance. Where many lines share a segment, such pairs would far outnumber the lines, so there
+the join itself compares the texts.
 
 Of near lines the one with the smaller fingerprint has precedence. A line goes only if it is
 near one that stays, so no line vanishes with all that is like it.
@@ -36,6 +37,7 @@ _KEYS_PIECE, _SEGMENTS_PIECE = 1 << 18, 1 << 20  # bytes of text worked on at a
 _REMEMBERED = 1 << 20  # lines that a task does not index again
 _FIRST_BLOCK = 50  # lines, about
 _TOGETHER = 5_000  # entries of one segment that a task compares with others; more are spread
+_CROWD = 32  # entries of one segment from which on they carry their texts
 
 
 def within_edits(a: str | bytes, b: str | bytes, most: int) -> bool:
@@ -172,22 +174,23 @@ def _segments(least: int, most: int):
     return run
 
 
-_PICKED = "line_key long, line string, size int, letters long"
+_PICKED = "line_key long, line string, size int, letters long, crowded boolean"
 
 
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted lines of each text, with what can be compared before their characters are."""
     for batch in (piece for b in batches for piece in pieces(b, most=_SEGMENTS_PIECE)):
-        keys, picked = [], []
+        keys, picked, crowded = [], [], []
         for text, wanted in zip(batch["text"], batch["wanted"]):
             split = text.as_py().split("\n")
             for w in wanted.as_py():
                 keys.append(w["line_key"])
                 picked.append(split[w["number"]])
+                crowded.append(w["crowded"])
         texts = pa.array(picked, pa.string())
         lines = _Lines(texts)  # each of them has a word, so none is left out
-        columns = [pa.array(keys, pa.int64()), texts, *map(pa.array, (lines.size.astype(np.int32), lines.letters()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["line_key", "line", "size", "letters"])
+        columns = [pa.array(keys, pa.int64()), texts, *map(pa.array, (lines.size.astype(np.int32), lines.letters())), pa.array(crowded, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, names=["line_key", "line", "size", "letters", "crowded"])
 
 
 def _near(least: int, most: int):
@@ -201,11 +204,12 @@ def _near(least: int, most: int):
 
 
 def _may_be_near(least: int, most: int) -> str:
-    """Of two entries with one segment, whether their lines may be near."""
+    """Of two entries with one segment, whether their lines may be near; if they carry their texts, whether they are."""
     edits = " + ".join(["1", *[f"CAST(least(own.size, other.size) >= {least << i} AS INT)" for i in range(1, most)]])
     return f"""own.line_key > other.line_key AND (own.indexed OR other.indexed) AND abs(own.size - other.size) <= {edits}
         AND (own.indexed OR own.size >= other.size) AND (other.indexed OR other.size >= own.size)
-        AND bit_count(own.letters ^ other.letters) <= 2 * ({edits})"""
+        AND bit_count(own.letters ^ other.letters) <= 2 * ({edits})
+        AND (own.line IS NULL OR other.line IS NULL OR levenshtein(own.line, other.line, {most}) BETWEEN 0 AND {edits})"""
 
 
 def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> DataFrame:
@@ -225,17 +229,20 @@ def _near_copies(docs: DataFrame, first: DataFrame, least: int, most: int) -> Da
         line_key("entry").alias("line_key"),
         (line_key("entry") != F.col("entry")).alias("indexed"),
         F.ceil(F.col("count") / _TOGETHER).cast("int").alias("slots"),
+        (F.col("count") >= _CROWD).alias("crowded"),
     )
     segments = cut_lineage(segments.distinct(), "shared-segments")
 
     # The texts of all lines in question.
-    wanted = first.join(segments.select("line_key").distinct(), "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number")).alias("wanted"))
+    found = segments.groupBy("line_key").agg(F.bool_or("crowded").alias("crowded"))
+    wanted = first.join(found, "line_key").groupBy("row_key").agg(F.collect_list(F.struct("line_key", "number", "crowded")).alias("wanted"))
     lines = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(_pick_lines, _PICKED)
     lines = cut_lineage(lines, "lines-in-question")
     side = lambda of: lines.select(F.col("line_key").alias(of), F.col("line").alias(f"line_{of}"))
 
-    own = F.struct("line_key", "indexed", "size", "letters").alias("own")
-    segments = segments.join(lines.drop("line"), "line_key").select("gram", "slots", own)
+    carried = lines.select("line_key", "size", "letters", F.when(F.col("crowded"), F.col("line")).alias("line"))
+    own = F.struct("line_key", "indexed", "size", "letters", F.when(F.col("crowded"), F.col("line")).alias("line")).alias("own")
+    segments = segments.join(carried, "line_key").select("gram", "slots", own)
     share, all_gone = min(1.0, _FIRST_BLOCK / max(1, lines.count())), []
     while True:
         in_block = F.col("own.line_key") < int((share - 0.5) * 2**64) if share < 1 else F.lit(True)  # keys are spread evenly

@@ -154,6 +154,30 @@ def test_templated_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sizes["line-pairs"] < 40 * 4000
 
 
+def test_pairs_in_a_large_family_are_compared_at_once(spark, monkeypatch):
+    from corral.llm import lines as module
+
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)]
+
+    def with_two_more(places):
+        """The same letters in every line, at other places."""
+        return " ".join(w for i, word in enumerate(words) for w in (["whatever", word] if i in places else [word]))
+
+    family = list({with_two_more(rng.sample(range(60), 2)) for _ in range(300)})
+    near = [family[0] + "!", family[1] + "?"]
+    pairs = []
+
+    def counted(df, purpose="stage"):
+        stored = cut_lineage(df, purpose)
+        pairs.extend([stored.count()] if purpose == "line-pairs" else [])
+        return stored
+
+    monkeypatch.setattr(module, "cut_lineage", counted)
+    kept = _kept_lines(spark, family + near)
+    assert len(kept) == len(family) and len(near) <= sum(pairs) < 8 * len(family)
+
+
 def test_lines_are_looked_up_at_few_places(spark):
     docs = spark.createDataFrame([("abcdefghij" * size,) for size in (3, 5, 9)], "text string")
     entries = docs.mapInArrow(_segments(20, 3), "gram long, line_key long, indexed boolean")
