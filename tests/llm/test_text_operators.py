@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import encode_and_decode
 from corral.llm.byte_pairs import decode, encode
 from corral.llm.decontaminate import contamination, drop_contaminated
 from corral.llm.language import document_languages
@@ -92,6 +93,13 @@ def test_language_of_held_out_documents(spark, data_root):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_encoding_and_decoding_do_not_run_side_by_side(spark, data_root):
+    docs = spark.createDataFrame([(1, "a few words"), (2, None), (3, "")], "doc_id long, text string")
+    both = encode_and_decode(spark, docs, data_root)
+    assert both._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {(r.doc_id, r.text, r.decoded) for r in both.collect()} == {(1, "a few words", "a few words"), (2, None, ""), (3, "", "")}
+
+
 def test_notices(spark):
     text = NOTICES["MIT-text"].replace("restriction", "limits").upper()
     docs = [(1, f"{'x y z ' * 30}{text} end"), (2, text[:150]), (3, None), (4, "MIT"), (5, "It is released under the MIT license.")]
