@@ -43,3 +43,8 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     """
     values = [F.col(c) for c in columns]
     return F.struct(*[F.xxhash64(F.lit(i), *values, *[v.isNull() for v in values]).alias(f"h{i}") for i in range(2)])
+
+
+def bit_of(number: Column) -> Column:
+    """A long with one bit set: the place of ``number`` among the 64 numbers that share ``number >> 6``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int"))

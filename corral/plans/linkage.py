@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corral.operators.components import smallest_reachable
+from corral.operators.joins import split_by_lookup
 from corral.plans.cleaning import CLEAN_ROWS_SQL_CTES
 from corral.plans.refresh import write_star
 from corral.plans.warehouse import FACT_REQUIRED, read_warehouse
@@ -25,20 +26,30 @@ def signature_edges(clean: DataFrame) -> DataFrame:
     cond = F.col("animal_id").isNotNull()
     for c in SIGNATURE:
         cond = cond & F.col(c).isNotNull()
-    return clean.where(cond).select("animal_id", *SIGNATURE).distinct()
+    return clean.where(cond).select("animal_id", *SIGNATURE)
 
 
 def connected_ids(edges: DataFrame) -> DataFrame:
-    """(animal_id, label) where label is the smallest id connected to it through shared signatures."""
-    edges = cut_lineage(edges, "linkage-edges")
-    firsts = edges.groupBy(*SIGNATURE).agg(F.min("animal_id").alias("b"))
-    links = edges.join(firsts, list(SIGNATURE)).select(F.col("animal_id").alias("a"), "b")
+    """(animal_id, label) where label is the smallest id connected to it through shared signatures.
+
+    Most signatures belong to one id. Only rows of the others are looked up. Edges may repeat; they
+    are read more than once, so pass stored rows.
+    """
+    ids = edges.groupBy(*SIGNATURE).agg(F.min("animal_id").alias("b"), F.max("animal_id").alias("last"))
+    shared = cut_lineage(ids.where("b != last").drop("last"), "shared-signatures")
+    sharing, _ = split_by_lookup(edges, shared, SIGNATURE)
+    links = sharing.join(shared, list(SIGNATURE)).select(F.col("animal_id").alias("a"), "b")
     return smallest_reachable(links).withColumnRenamed("node", "animal_id")
 
 
 def link_reentered_animals(clean: DataFrame) -> DataFrame:
     """One row per id in a group of two or more: the group's smallest id and its size."""
-    labels = connected_ids(signature_edges(clean))
+    return linked_groups(cut_lineage(signature_edges(clean), "linkage-edges"))
+
+
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """``link_reentered_animals`` of stored edges."""
+    labels = connected_ids(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes.where(F.col("group_size") >= 2), "label")
@@ -51,15 +62,18 @@ def merge_linked_animals(clean: DataFrame, location: str) -> DataFrame:
 
     Publishes ``merged_ids`` (animal_id, group_id), which maps each id that was replaced, together
     with the seven tables. Returns every animal with its surviving attributes, the number of
-    ids it had and its number of facts. Lookups go by id; the mapping is stored first, so that Spark
+    ids it had and its number of facts. Few ids are replaced, so only rows that may hold one of
+    them are looked up; the others stay where they are. The mapping is stored first, so that Spark
     knows its size and can split an id that holds many rows.
     """
     spark = clean.sparkSession
     with intermediate_tables(spark), VersionedTables(spark, location).start_run() as run:
-        links = link_reentered_animals(clean).where("animal_id != group_id").select("animal_id", "group_id")
+        clean = cut_lineage(clean, "clean-rows")
+        links = linked_groups(signature_edges(clean)).where("animal_id != group_id").select("animal_id", "group_id")
         replaced = run.write("merged_ids", links)
-        merged = clean.join(replaced, "animal_id", "left").withColumn("animal_id", F.coalesce("group_id", "animal_id"))
-        write_star(merged.select(*clean.columns), run)
+        linked, others = split_by_lookup(clean, replaced, ["animal_id"])
+        merged = linked.join(replaced, "animal_id", "left").withColumn("animal_id", F.coalesce("group_id", "animal_id"))
+        write_star(merged.select(*clean.columns).unionByName(others), run)
     stored = read_warehouse(spark, location)
     others = replaced.groupBy(F.col("group_id").alias("animal_id")).agg(F.count(F.lit(1)).alias("others"))
     facts = stored.fct_outcome.groupBy("animal_id").agg(F.count(F.lit(1)).alias("facts"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corral.operators.audits import PROFILE, null_violations, profile_columns
+from corral.operators.keys import bit_of
 from corral.plans import reports
 from corral.plans.cleaning import clean_outcomes
 from corral.plans.warehouse import (
@@ -86,6 +87,22 @@ def _key_profile(df: DataFrame, natural: list[str] | None, surrogate: str | None
     return df.agg(*aggs)
 
 
+def _number_profile(df: DataFrame, surrogate: str) -> DataFrame:
+    """``_key_profile`` of a table with one key for each row: 64 neighbouring numbers are shuffled as one row of bits."""
+    key = F.col(surrogate)
+    groups = df.groupBy(F.shiftright(key, 6)).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_or(bit_of(key)).alias("bits"),
+        F.min(key).alias("first"), F.max(key).alias("last"),
+    )
+    return groups.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("key_distinct"),
+        F.sum(F.when(F.col("first").isNull(), F.col("rows"))).alias("key_nulls"),
+        F.min("first").alias("key_min"),
+        F.max("last").alias("key_max"),
+    )
+
+
 def audit_star(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Violation counts per rule over materialized star tables.
 
@@ -93,10 +110,13 @@ def audit_star(tables: dict[str, DataFrame]) -> dict[str, int]:
     1..n without NULLs or repeats; given that, a fact's foreign key is valid
     exactly when it lies in its dimension's range, so no join is needed.
     """
-    profiles = run_together([
-        (lambda n=name: _key_profile(tables[n], NATURAL_KEYS.get(n), SURROGATE_KEYS.get(n)).first().asDict())
-        for name in STAR_TABLES
-    ])
+
+    def profile(name: str) -> DataFrame:
+        if name == "fct_outcome":
+            return _number_profile(tables[name], SURROGATE_KEYS[name])
+        return _key_profile(tables[name], NATURAL_KEYS.get(name), SURROGATE_KEYS.get(name))
+
+    profiles = run_together([(lambda n=name: profile(n).first().asDict()) for name in STAR_TABLES])
     prof = dict(zip(STAR_TABLES, profiles))
     found: dict[str, int] = {}
     for name, p in prof.items():

@@ -1,6 +1,10 @@
 import datetime as dt
+import os
 import random
 
+from corral import jobs
+from corral.operators.joins import split_by_lookup
+from corral.plans import linkage
 from corral.plans.linkage import link_reentered_animals
 
 
@@ -57,3 +61,30 @@ def test_long_chain_is_one_group(spark):
     df = spark.createDataFrame(rows, "animal_id string, name string, birth_date date, breed string")
     got = {tuple(r)[1:] for r in link_reentered_animals(df).collect()}
     assert got == {("C000", 500)}
+
+
+def test_rows_without_an_entry_need_no_lookup(spark):
+    rows = spark.createDataFrame([(f"A{i % 1000}", i) for i in range(3000)] + [(None, 3000)], "id string, n int")
+    lookup = spark.createDataFrame([("A7",), ("A8",), ("other",), (None,)], "id string")
+    found, others = (sorted(map(tuple, part.collect()), key=lambda r: r[1]) for part in split_by_lookup(rows, lookup, ["id"]))
+    assert sorted(found + others, key=lambda r: r[1]) == [tuple(r) for r in rows.collect()]
+    assert {r[0] for r in found} >= {"A7", "A8"} and not {r[0] for r in others} & {"A7", "A8"}
+    assert len(others) > 2900
+
+
+def test_merging_shuffles_only_rows_that_may_be_replaced(spark, data_root, monkeypatch):
+    plans, write_star = [], linkage.write_star
+
+    def note_plan(outcomes, run):
+        plans.append(outcomes._jdf.queryExecution().executedPlan().toString().splitlines())
+        write_star(outcomes, run)
+
+    monkeypatch.setattr(linkage, "write_star", note_plan)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if many ids were replaced
+    try:
+        jobs.merge_linked_animals(spark, os.path.join(data_root, "sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    first = next(i for i, line in enumerate(plans[0]) if "Exchange hashpartitioning(animal_id" in line)
+    assert "_marks" in " ".join(plans[0][first + 1: first + 4])

@@ -113,6 +113,17 @@ def test_audit_catches_repeated_and_dangling_keys(edge_wh):
     assert found["fct_outcome.age_id_unmatched"] == 11
 
 
+def test_audit_counts_repeated_and_missing_fact_numbers(edge_wh):
+    tables = dict(edge_wh.tables())
+    number = F.col("outcome_id")
+    changed = F.when(number == 2, 1).when(number == 3, None).otherwise(number).cast("long")
+    tables["fct_outcome"] = tables["fct_outcome"].withColumn("outcome_id", changed)
+    found = audit_star(tables)
+    assert found["fct_outcome.outcome_id_repeats"] == 2  # NULL is no number of its own
+    assert found["fct_outcome.outcome_id_nulls"] == 1
+    assert found["fct_outcome.outcome_id_not_dense"] == 0
+
+
 def test_a_stopped_refresh_leaves_the_last_tables(spark, scratch, monkeypatch):
     import corral.plans.refresh as refresh
 
